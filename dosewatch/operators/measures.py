@@ -84,12 +84,13 @@ class _AllWards:
 # Drill-through ward parameter meaning every ward of the month.
 ALL_WARDS = _AllWards()
 
+# Row filter behind each drill-through measure.
 DRILL_FILTERS = {
-    "all": None,
-    "late": F.col("breach") == 1,
-    "on_time": F.col("first_dose_at").isNotNull() & (F.col("breach") == 0),
-    "not_administered": F.col("first_dose_at").isNull(),
-    "administered": F.col("first_dose_at").isNotNull(),
+    "all": lambda: None,
+    "late": lambda: F.col("breach") == 1,
+    "on_time": lambda: F.col("first_dose_at").isNotNull() & (F.col("breach") == 0),
+    "not_administered": lambda: F.col("first_dose_at").isNull(),
+    "administered": lambda: F.col("first_dose_at").isNotNull(),
 }
 
 
@@ -100,7 +101,7 @@ def drill(rows: DataFrame, measure: str, ward: str | None | _AllWards = ALL_WARD
     out = rows
     if not isinstance(ward, _AllWards):
         out = out.filter(null_safe_text_eq("admission_ward", ward))
-    cond = DRILL_FILTERS[measure]
+    cond = DRILL_FILTERS[measure]()
     return out if cond is None else out.filter(cond)
 
 

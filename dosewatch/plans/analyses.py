@@ -256,8 +256,8 @@ def summary_display(summary: DataFrame) -> DataFrame:
     'Trust', and rates as percentages with two decimals or a dash."""
 
     def pct(c: str):
-        rounded = F.round(F.col(c).cast("decimal(38,18)") * 100, 2)
-        return F.when(F.col(c).isNull(), F.lit("-")).otherwise(F.concat(F.format_string("%.2f", rounded), F.lit("%")))
+        rounded = F.round(F.col(c).cast("decimal(38,18)") * 100, 2).cast("decimal(38,2)")
+        return F.when(F.col(c).isNull(), F.lit("-")).otherwise(F.concat(rounded.cast("string"), F.lit("%")))
 
     return summary.select(
         "month",
