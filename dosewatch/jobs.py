@@ -356,3 +356,24 @@ def tail_rule_sensitivity(spark: SparkSession, location: str, start: TimeLike =
     strict = M.compliance_summary_of(D.first_dose_rows(s, start, end, rules))
     lax = M.compliance_summary_of(D.first_dose_rows(s, start, end, rules.lax()))
     return A.tail_rule_sensitivity(strict, lax)
+
+
+# The report ------------------------------------------------------------------
+
+
+def timeliness_detail(
+    spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The report's patient-level rows: first dose or undosed rows per cohort spell."""
+    from dosewatch.plans.report import timeliness_detail as detail
+
+    return detail(_sources(spark, location), start, end, rules)
+
+
+def compliance_summary(
+    spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The report: seven measures by admission ward and month over report rows."""
+    from dosewatch.plans.report import compliance_summary as summary, timeliness_detail as detail
+
+    return summary(detail(_sources(spark, location), start, end, rules))
