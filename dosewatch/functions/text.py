@@ -29,12 +29,15 @@ def folded_value(text: str) -> str:
 
 
 def text_eq(c: str | Column, text: str) -> Column:
-    """``c`` equals ``text`` ignoring case and trailing blanks (NULL is never equal)."""
-    return fold(c) == F.lit(folded_value(text))
+    """``c`` equals ``text`` ignoring case and trailing blanks (NULL is never equal).
+
+    The explicit NULL test lets the scan skip data holding no value at all.
+    """
+    return col(c).isNotNull() & (fold(c) == F.lit(folded_value(text)))
 
 
 def text_in(c: str | Column, texts: Iterable[str]) -> Column:
-    return fold(c).isin([folded_value(t) for t in texts])
+    return col(c).isNotNull() & fold(c).isin([folded_value(t) for t in texts])
 
 
 def text_contains(c: str | Column, text: str) -> Column:

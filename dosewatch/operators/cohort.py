@@ -60,7 +60,7 @@ def form_flags(form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     yes) and ``risk_yes`` (a VTE risk yes on any form)."""
     bleed, risk = is_bleeding_yes(rules), is_risk_yes(rules)
     return (
-        form_answers.filter(F.coalesce(bleed | risk, F.lit(False)))
+        form_answers.filter(bleed | risk)
         .groupBy("spell_id")
         .agg(
             F.max(F.coalesce(bleed, F.lit(False))).alias("bleeding"),

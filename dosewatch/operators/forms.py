@@ -120,7 +120,7 @@ def first_assessment(form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     ``answers`` counts every qualifying row.
     """
     return (
-        form_answers.filter(_true(is_assessment(rules)))
+        form_answers.filter(is_assessment(rules))
         .groupBy("spell_id")
         .agg(
             F.min("answered_at").alias("first_at"),
@@ -138,7 +138,7 @@ def first_assessment(form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 def risk_labels(form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per spell, each distinct VTE risk label recorded on any form."""
     return (
-        form_answers.filter(_true(is_risk_answer(rules)))
+        form_answers.filter(is_risk_answer(rules))
         .select("spell_id", risk_status(rules).alias("risk_status"))
         .distinct()
     )
@@ -148,7 +148,7 @@ def prescription_status(form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -
     """Per spell, each distinct (label, prescribed time, yes time) of its
     prescribing answers."""
     return (
-        form_answers.filter(_true(is_prescribing(rules)))
+        form_answers.filter(is_prescribing(rules))
         .select(
             "spell_id",
             prescription_label(rules).alias("prescription_status"),
@@ -169,7 +169,7 @@ def review_notes(form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     collection so repeated answers never reach the collecting task.
     """
     pairs = (
-        form_answers.filter(_true(is_review(rules)))
+        form_answers.filter(is_review(rules))
         .select("spell_id", "form", "section", "field", "value")
         .distinct()
         .select("spell_id", note_pair().alias("pair"))
@@ -184,7 +184,7 @@ def bleeding_exclusions(form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -
     """Spells a VTE form flagged with a bleeding risk; a later 'no' does not
     lift the exclusion."""
     return (
-        form_answers.filter(_true(is_bleeding_yes(rules)))
+        form_answers.filter(is_bleeding_yes(rules))
         .groupBy("spell_id")
         .agg(F.min("answered_at").alias("first_flagged_at"), F.count(F.lit(1)).alias("answers"))
     )

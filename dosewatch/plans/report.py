@@ -91,10 +91,12 @@ def report_spells(sources: Sources, start: TimeLike, end: TimeLike, rules: Rules
     )
 
 
-def _order_keys(sources: Sources, spells: DataFrame, rules: Rules) -> DataFrame:
-    """Per spell and order key: distinct order rows in it and shown spellings."""
+def _order_keys(sources: Sources, rules: Rules) -> DataFrame:
+    """Per spell and order key (drug, display line, dose time, placed on
+    time): distinct order rows in it and their smallest spellings."""
     orders = with_dose_time(distinct_order_rows(sources.med_orders.filter(drug_selected("drug", rules))), rules)
-    o = orders.join(spells.select("spell_id", "admitted_at"), "spell_id", "inner")
+    admitted = unique_spells(sources.spells).select("spell_id", "admitted_at")
+    o = orders.join(admitted, "spell_id", "inner")
     hours = clock_hours("admitted_at", "ordered_at")
     placed = F.when(hours <= rules.dose_limit_hours, F.lit(1)).when(hours > rules.dose_limit_hours, F.lit(0))
     return (
@@ -108,30 +110,23 @@ def _order_keys(sources: Sources, spells: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _risk_keys(sources: Sources, spells: DataFrame, rules: Rules) -> DataFrame:
-    """Per spell and surviving risk label: distinct risk rows with it.  A spell
-    without risk answers has one NULL label; short stays keep only 'VTE Risk'."""
-    rows = (
-        sources.form_answers.filter(_true(is_risk_answer(rules)))
+def _risk_keys(sources: Sources, rules: Rules) -> DataFrame:
+    """Per spell and risk label: distinct risk rows (compared ignoring case and
+    trailing blanks) giving it."""
+    return (
+        sources.form_answers.filter(is_risk_answer(rules))
         .select("spell_id", fold("form").alias("f"), fold("section").alias("s"), fold("field").alias("k"),
                 fold("value").alias("v"), risk_status(rules).alias("risk_status"))
         .distinct()
         .groupBy("spell_id", "risk_status")
         .agg(F.count(F.lit(1)).alias("n_risk"))
     )
-    has = rows.select("spell_id").distinct()
-    none = spells.select("spell_id").join(has, "spell_id", "left_anti").select(
-        "spell_id", F.lit(None).cast("string").alias("risk_status"), F.lit(1).cast("long").alias("n_risk")
-    )
-    both = rows.unionByName(none).join(spells.select("spell_id", "stay_ok"), "spell_id", "inner")
-    return both.filter(F.col("stay_ok") | _true(F.col("risk_status") == RISK_LABEL)).drop("stay_ok")
 
 
-def _prescribing_rows(sources: Sources, spells: DataFrame, rules: Rules) -> DataFrame:
-    """Per spell and (label, prescribed time, yes time): distinct prescribing rows.
-    A spell without prescribing answers has one all-NULL key."""
-    rows = (
-        sources.form_answers.filter(_true(is_prescribing(rules)))
+def _prescribing_keys(sources: Sources, rules: Rules) -> DataFrame:
+    """Per spell and (label, prescribed time, yes time): distinct prescribing rows."""
+    return (
+        sources.form_answers.filter(is_prescribing(rules))
         .select(
             "spell_id",
             fold("form").alias("f"), fold("section").alias("s"), fold("field").alias("k"), fold("value").alias("v"),
@@ -143,15 +138,6 @@ def _prescribing_rows(sources: Sources, spells: DataFrame, rules: Rules) -> Data
         .groupBy("spell_id", "prescription_status", "prescribed_at", "yes_at")
         .agg(F.count(F.lit(1)).alias("n_presc"))
     )
-    has = rows.select("spell_id").distinct()
-    none = spells.select("spell_id").join(has, "spell_id", "left_anti").select(
-        "spell_id",
-        F.lit(None).cast("string").alias("prescription_status"),
-        F.lit(None).cast("timestamp_ntz").alias("prescribed_at"),
-        F.lit(None).cast("timestamp_ntz").alias("yes_at"),
-        F.lit(1).cast("long").alias("n_presc"),
-    )
-    return rows.unionByName(none).join(spells.select("spell_id"), "spell_id", "left_semi")
 
 
 def _assessment(sources: Sources, rules: Rules) -> DataFrame:
@@ -159,7 +145,7 @@ def _assessment(sources: Sources, rules: Rules) -> DataFrame:
     assessment rows survive its first-assessment rule (all untimed ones, or
     the single earliest timed one)."""
     return (
-        sources.form_answers.filter(_true(is_assessment(rules)))
+        sources.form_answers.filter(is_assessment(rules))
         .groupBy("spell_id")
         .agg(F.min("answered_at").alias("t"), F.count_if(F.col("answered_at").isNull()).alias("u"))
         .select(
@@ -171,22 +157,24 @@ def _assessment(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
-def _ward_keys(sources: Sources, spells: DataFrame, rules: Rules) -> DataFrame:
-    w = sources.ward_stays.join(spells.select("spell_id"), "spell_id", "left_semi")
-    return w.groupBy("spell_id", fold("admission_ward").alias("adm_key"), fold("last_ward").alias("last_key")).agg(
+def _ward_keys(sources: Sources, rules: Rules) -> DataFrame:
+    """Per spell and folded (admission ward, last ward): rows, spellings, and
+    whether the last ward passes the ward rules."""
+    return sources.ward_stays.groupBy(
+        "spell_id", fold("admission_ward").alias("adm_key"), fold("last_ward").alias("last_key")
+    ).agg(
         F.count(F.lit(1)).alias("n_ward"),
         F.min("admission_ward").alias("admission_ward"),
         F.min("last_ward").alias("last_ward"),
     ).withColumn("ward_ok", ward_passes("last_ward", rules))
 
 
-def _notes(sources: Sources, spells: DataFrame, rules: Rules) -> DataFrame:
+def _notes(sources: Sources, rules: Rules) -> DataFrame:
     """Per spell with review answers, its sorted note pairs."""
     pairs = (
-        sources.form_answers.filter(_true(is_review(rules)))
+        sources.form_answers.filter(is_review(rules))
         .select("spell_id", "form", "section", "field", "value")
         .distinct()
-        .join(spells.select("spell_id"), "spell_id", "left_semi")
         .select("spell_id", note_pair().alias("pair"))
     )
     return pairs.groupBy("spell_id").agg(F.array_sort(F.collect_list("pair")).alias("pairs"))
@@ -198,79 +186,89 @@ def _repeat_notes(pairs: Column, times: Column) -> Column:
     return F.array_join(F.flatten(F.transform(p, lambda x: F.array_repeat(x, times.cast("int")))), ", ")
 
 
+def _ordered(*parts: Column, carry: tuple[str, ...]) -> Column:
+    """A struct ordering by ``parts`` (NULL first each) and carrying columns."""
+    return F.struct(
+        *[_nulls_first(c).alias(f"k{i}") for i, c in enumerate(parts)], *[F.col(c).alias(c) for c in carry]
+    )
+
+
 def timeliness_detail(
     sources: Sources, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The report query: per cohort spell its first prophylaxis dose, or one
-    row per undosed group, in the report's 24 typed columns."""
+    row per undosed group, in the report's 24 typed columns.
+
+    Every component is aggregated once over its whole table, keyed by spell;
+    the period and cohort restrict it only through joins on the spell id, so
+    each source is scanned a fixed number of times however many components
+    it feeds."""
     spells = report_spells(sources, start, end, rules)
-    okeys = _order_keys(sources, spells, rules)
-    rkeys = _risk_keys(sources, spells, rules)
-    prows = _prescribing_rows(sources, spells, rules)
-    wkeys = _ward_keys(sources, spells, rules)
-    assess = _assessment(sources, rules)
-    notes = _notes(sources, spells, rules)
-
-    per_order = okeys.groupBy("spell_id").agg(
-        F.count(F.lit(1)).alias("order_keys"),
-        F.count("dose_at").alias("dosed_keys"),
+    okeys = _order_keys(sources, rules)
+    rkeys = _risk_keys(sources, rules)
+    pkeys = _prescribing_keys(sources, rules)
+    wkeys = _ward_keys(sources, rules)
+
+    order_facts = okeys.groupBy("spell_id").agg(
+        F.count(F.lit(1)).alias("k_o"),
+        F.count("dose_at").alias("k_dosed"),
+        F.min(
+            _ordered(F.col("dose_at"), F.col("drug_key"), F.col("line_key"), F.col("order_on_time"),
+                     carry=("n_order", "drug", "display_line", "dose_at"))
+        ).alias("o"),
     )
     attrs = (
-        spells.join(per_order, "spell_id", "left")
-        .join(assess, "spell_id", "left")
-        .join(notes, "spell_id", "left")
-        .withColumn("dosed", _true((F.col("order_keys") > 0) & (F.col("order_keys") == F.col("dosed_keys"))))
+        spells.join(order_facts, "spell_id", "left")
+        .join(_assessment(sources, rules), "spell_id", "left")
+        .join(_notes(sources, rules), "spell_id", "left")
+        .withColumn("dosed", _true((F.col("k_o") > 0) & (F.col("k_o") == F.col("k_dosed"))))
         .withColumn("assessment_status", F.coalesce("assessment_status", F.lit(ASSESSMENT_NOT_DONE)))
         .withColumn("n_assess", F.coalesce("n_assess", F.lit(1).cast("long")))
-        .drop("order_keys", "dosed_keys", "stay_ok")
     )
-    dosed = _first_dose_rows(attrs.filter("dosed"), okeys, rkeys, prows, wkeys, rules.dose_limit_hours)
-    undosed = _undosed_rows(attrs.filter(~F.col("dosed")), okeys, rkeys, prows, wkeys)
+    dosed = _first_dose_rows(attrs.filter("dosed"), rkeys, pkeys, wkeys, rules.dose_limit_hours)
+    undosed = _undosed_rows(attrs.filter(~F.col("dosed")), okeys, rkeys, pkeys, wkeys)
     return dosed.unionByName(undosed).select(*DETAIL_COLUMNS)
 
 
-def _first_dose_rows(attrs, okeys, rkeys, prows, wkeys, limit_hours: int) -> DataFrame:
+def _surviving_risk(rows: DataFrame) -> DataFrame:
+    """Risk keys of the joined spells after the stay rule, with the NULL label
+    standing in for spells without risk answers."""
+    label = F.col("risk_status")
+    rows = rows.withColumn("n_risk", F.coalesce("n_risk", F.lit(1).cast("long")))
+    return rows.filter(F.col("stay_ok") | _true(label == RISK_LABEL))
+
+
+def _first_dose_rows(attrs, rkeys, pkeys, wkeys, limit_hours: int) -> DataFrame:
     """One row per dosed spell: its smallest group in report order."""
-    o = okeys.groupBy("spell_id").agg(
-        F.count(F.lit(1)).alias("k_o"),
-        F.min(
-            F.struct(
-                _nulls_first(F.col("dose_at")).alias("a"),
-                _nulls_first(F.col("drug_key")).alias("b"),
-                _nulls_first(F.col("line_key")).alias("c"),
-                _nulls_first(F.col("order_on_time")).alias("d"),
-                F.col("n_order"), F.col("drug"), F.col("display_line"), F.col("dose_at"),
-            )
-        ).alias("o"),
-    )
-    r = rkeys.groupBy("spell_id").agg(
-        F.count(F.lit(1)).alias("k_r"),
-        F.min(F.struct(_nulls_first(F.col("risk_status")).alias("a"), F.col("n_risk"), F.col("risk_status"))).alias("r"),
+    ids = attrs.select("spell_id", "stay_ok")
+    r = (
+        _surviving_risk(ids.join(rkeys, "spell_id", "left"))
+        .groupBy("spell_id")
+        .agg(F.count(F.lit(1)).alias("k_r"), F.min(_ordered(F.col("risk_status"), carry=("n_risk", "risk_status"))).alias("r"))
     )
-    p2 = prows.groupBy("spell_id", "prescription_status", "prescribed_at").agg(F.sum("n_presc").alias("n_presc"))
-    p = p2.groupBy("spell_id").agg(
-        F.count(F.lit(1)).alias("k_p"),
-        F.min(
-            F.struct(
-                _nulls_first(F.col("prescription_status")).alias("a"),
-                _nulls_first(F.col("prescribed_at")).alias("b"),
-                F.col("n_presc"), F.col("prescription_status"), F.col("prescribed_at"),
-            )
-        ).alias("p"),
+    p = (
+        pkeys.groupBy("spell_id", "prescription_status", "prescribed_at")
+        .agg(F.sum("n_presc").alias("n_presc"))
+        .groupBy("spell_id")
+        .agg(
+            F.count(F.lit(1)).alias("k_p"),
+            F.min(
+                _ordered(F.col("prescription_status"), F.col("prescribed_at"),
+                         carry=("n_presc", "prescription_status", "prescribed_at"))
+            ).alias("p"),
+        )
     )
     w = wkeys.groupBy("spell_id").agg(
         F.count(F.lit(1)).alias("k_w"),
         F.min(
-            F.struct(
-                _nulls_first(F.col("adm_key")).alias("a"),
-                _nulls_first(F.col("last_key")).alias("b"),
-                F.col("n_ward"), F.col("admission_ward"), F.col("last_ward"), F.col("ward_ok"),
-            )
+            _ordered(F.col("adm_key"), F.col("last_key"), carry=("n_ward", "admission_ward", "last_ward", "ward_ok"))
         ).alias("w"),
     )
-    j = attrs.join(o, "spell_id").join(r, "spell_id").join(p, "spell_id").join(w, "spell_id")
+    j = attrs.join(r, "spell_id").join(p, "spell_id", "left").join(w, "spell_id")
     j = j.filter(F.col("w.ward_ok"))
-    times = F.col("n_assess") * F.col("o.n_order") * F.col("r.n_risk") * F.col("p.n_presc") * F.col("w.n_ward")
+    n_presc = F.coalesce(F.col("p.n_presc"), F.lit(1))
+    times = F.col("n_assess") * F.col("o.n_order") * F.col("r.n_risk") * n_presc * F.col("w.n_ward")
+    groups = F.col("k_o") * F.col("k_r") * F.coalesce(F.col("k_p"), F.lit(1)) * F.col("k_w")
     hours = clock_hours("admitted_at", "o.dose_at")
     return j.select(
         "spell_id", "patient_id", "full_name", "admitted_at", "discharged_at", "decided_at",
@@ -283,7 +281,7 @@ def _first_dose_rows(attrs, okeys, rkeys, prows, wkeys, limit_hours: int) -> Dat
         F.col("o.drug").alias("drug"),
         F.col("o.display_line").alias("display_line"),
         F.lit(1).cast("long").alias("dose_seq"),
-        (F.col("k_o") * F.col("k_r") * F.col("k_p") * F.col("k_w")).cast("long").alias("dose_count"),
+        groups.cast("long").alias("dose_count"),
         F.col("o.dose_at").alias("effective_dose_at"),
         hours.alias("hours_to_dose"),
         F.when(hours > F.lit(limit_hours), 1).otherwise(0).alias("breach"),
@@ -294,30 +292,25 @@ def _first_dose_rows(attrs, okeys, rkeys, prows, wkeys, limit_hours: int) -> Dat
     ).withColumn("notes_clean", clean_notes(F.col("notes")))
 
 
-def _undosed_rows(attrs, okeys, rkeys, prows, wkeys) -> DataFrame:
+def _undosed_rows(attrs, okeys, rkeys, pkeys, wkeys) -> DataFrame:
     """One row per undosed group of each undosed spell, after the ward rules.
 
-    Order keys that differ only in placement timeliness collapse when their
-    rows are otherwise equal, as the report's final DISTINCT does."""
-    spell_ids = attrs.select("spell_id")
+    The product is built from the spell outward, smallest component first,
+    and has exactly one row per output row.  Order keys that differ only in
+    placement timeliness collapse when their rows are otherwise equal, as the
+    report's final DISTINCT does."""
     null_orders = (
         okeys.filter(F.col("dose_at").isNull())
-        .join(spell_ids, "spell_id", "left_semi")
         .groupBy("spell_id", "drug_key", "line_key", "n_order")
         .agg(F.min("drug").alias("drug"), F.min("display_line").alias("display_line"))
+        .drop("drug_key", "line_key")
     )
-    no_orders = spell_ids.join(okeys.select("spell_id").distinct(), "spell_id", "left_anti").select(
-        "spell_id",
-        F.lit(1).cast("long").alias("n_order"),
-        F.lit(None).cast("string").alias("drug"),
-        F.lit(None).cast("string").alias("display_line"),
+    base = attrs.drop("o").join(wkeys.filter("ward_ok"), "spell_id")
+    with_orders = base.join(null_orders, "spell_id", "left").withColumn(
+        "n_order", F.coalesce("n_order", F.lit(1).cast("long"))
     )
-    o = null_orders.select("spell_id", "n_order", "drug", "display_line").unionByName(no_orders)
-    w = wkeys.filter("ward_ok").join(spell_ids, "spell_id", "left_semi")
-    r = rkeys.join(spell_ids, "spell_id", "left_semi")
-    p = prows.join(spell_ids, "spell_id", "left_semi")
-    small = attrs.join(w, "spell_id").join(o, "spell_id").join(r, "spell_id")
-    j = small.join(p, "spell_id")
+    with_risk = _surviving_risk(with_orders.join(rkeys, "spell_id", "left"))
+    j = with_risk.join(pkeys, "spell_id", "left").withColumn("n_presc", F.coalesce("n_presc", F.lit(1).cast("long")))
     times = F.col("n_assess") * F.col("n_order") * F.col("n_risk") * F.col("n_presc") * F.col("n_ward")
     return j.select(
         "spell_id", "patient_id", "full_name", "admitted_at", "discharged_at", "decided_at",
