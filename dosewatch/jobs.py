@@ -377,3 +377,110 @@ def compliance_summary(
     from dosewatch.plans.report import compliance_summary as summary, timeliness_detail as detail
 
     return summary(detail(_sources(spark, location), start, end, rules))
+
+
+def month_matrix(
+    spark: SparkSession,
+    location: str,
+    months: list[str] | None = None,
+    start: TimeLike = None,
+    end: TimeLike = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Cross-tab of the report: a row per ward, a block of measures per month
+    (``YYYY-MM``; by default every month of the period)."""
+    from dosewatch.plans.incremental import _months_of
+    from dosewatch.plans.report import compliance_summary as summary, month_matrix as matrix, timeliness_detail as detail
+
+    s = summary(detail(_sources(spark, location), start, end, rules))
+    if months is None:
+        months = _months_of(s)
+    return matrix(s, months)
+
+
+def publish_detail(
+    spark: SparkSession,
+    location: str,
+    start: TimeLike = None,
+    end: TimeLike = None,
+    rules: Rules = DEFAULT_RULES,
+    store: str | None = None,
+) -> DataFrame:
+    """Publish the report rows as a month-partitioned table, replacing only
+    the months this run covers; returns the whole published table."""
+    from dosewatch.plans.incremental import publish_detail as publish
+    from dosewatch.plans.report import timeliness_detail as detail
+    from dosewatch.storage import store_path
+
+    rows = detail(_sources(spark, location), start, end, rules)
+    return publish(spark, rows, store or store_path(spark, "publish_detail", location))
+
+
+# Tables kept current ------------------------------------------------------------
+
+
+def _store(spark, job, location, store):
+    from dosewatch.storage import store_path
+
+    return store or store_path(spark, job, location)
+
+
+def current_spells(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Merge the spell extract into the current spell table, one row per spell."""
+    from dosewatch.plans.incremental import merge_latest
+
+    batch = read_source(spark, location, "spells")
+    return merge_latest(spark, _store(spark, "current_spells", location, store), batch, "spell_id", with_versions=False)
+
+
+def latest_form_answers(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Merge the form-answer feed into the current table, newest version per answer."""
+    from dosewatch.plans.incremental import merge_latest
+
+    batch = read_source(spark, location, "form_answers")
+    return merge_latest(spark, _store(spark, "latest_form_answers", location, store), batch, "answer_id")
+
+
+def latest_order_versions(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Merge the medication-order feed into the current table, newest version per order."""
+    from dosewatch.plans.incremental import merge_latest
+
+    batch = read_source(spark, location, "med_orders")
+    return merge_latest(spark, _store(spark, "latest_order_versions", location, store), batch, "order_id")
+
+
+def refresh_changed_months(
+    spark: SparkSession,
+    location: str,
+    start: TimeLike = None,
+    end: TimeLike = None,
+    rules: Rules = DEFAULT_RULES,
+    store: str | None = None,
+) -> DataFrame:
+    """Fold rows that arrived since the last run into the stored first-dose
+    table, recomputing only the admission months they touch."""
+    from dosewatch.plans.incremental import refresh_changed_months as refresh
+
+    return refresh(spark, _sources(spark, location), _store(spark, "refresh_changed_months", location, store),
+                   start, end, rules)
+
+
+def backfill_history(
+    spark: SparkSession,
+    location: str,
+    months_per_pass: int = 6,
+    rules: Rules = DEFAULT_RULES,
+    store: str | None = None,
+) -> DataFrame:
+    """Rebuild the spell summary month by month over the whole admission history."""
+    from dosewatch.plans.incremental import backfill_history as backfill
+
+    return backfill(spark, _sources(spark, location), _store(spark, "backfill_history", location, store),
+                    months_per_pass, rules)
+
+
+def quarantine_bad_rows(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Set aside unusable source rows with a reason; count them per table and reason."""
+    from dosewatch.plans.incremental import quarantine_bad_rows as quarantine
+
+    return quarantine(spark, _sources(spark, location), _store(spark, "quarantine_bad_rows", location, store))

@@ -1,11 +1,13 @@
-"""Writing results: whole-table replacement and month-partitioned publishing."""
+"""Writing results as versioned tables: whole-table replacement and
+month-partitioned publishing.  Nothing earlier is deleted; a new version
+becomes visible atomically when its manifest is committed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewatch.storage import store_path
+from dosewatch.storage import TableStore, store_path
 
 PERIOD_COLUMN = "period"
 
@@ -13,11 +15,11 @@ PERIOD_COLUMN = "period"
 def replace_table(
     spark: SparkSession, df: DataFrame, job: str, location: str, store: str | None = None
 ) -> DataFrame:
-    """Write ``df`` as the job's table, replacing any earlier copy whole, and
-    return the table as read back (which also cuts the lineage)."""
-    path = store or store_path(spark, job, location)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Write ``df`` as the job's table, replacing the earlier version whole,
+    and return the table as read back (which also cuts the lineage)."""
+    table = TableStore(spark, store or store_path(spark, job, location))
+    table.replace(df)
+    return table.read(df.schema)
 
 
 def period_key(month_col: str = "month"):
@@ -25,24 +27,8 @@ def period_key(month_col: str = "month"):
     return F.date_format(F.col(month_col), "yyyy-MM")
 
 
-def replace_months(df: DataFrame, path: str, month_col: str = "month") -> None:
-    """Write ``df`` partitioned by month, replacing only the months it holds.
-
-    Dynamic partition overwrite makes a rerun, or a restart after a failed
-    write, leave exactly one copy of each month it covers.
-    """
-    (
-        df.withColumn(PERIOD_COLUMN, period_key(month_col))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PERIOD_COLUMN)
-        .parquet(path)
-    )
-
-
-def read_months(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a month-partitioned table written by ``replace_months``."""
-    from pyspark.sql import types as T
-
-    full = T.StructType(list(schema.fields) + [T.StructField(PERIOD_COLUMN, T.StringType(), True)])
-    return spark.read.schema(full).parquet(path).drop(PERIOD_COLUMN)
+def replace_months(table: TableStore, df: DataFrame, months: list[str], meta: dict | None = None,
+                   month_col: str = "month") -> dict:
+    """Replace the listed months (``YYYY-MM``) of a month-partitioned table
+    with the rows of ``df``; other months stay as stored."""
+    return table.replace_partitions(df.withColumn(PERIOD_COLUMN, period_key(month_col)), PERIOD_COLUMN, months, meta)

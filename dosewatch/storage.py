@@ -29,8 +29,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def store_path(spark: SparkSession, job: str, location: str) -> str:
-    """The folder a job keeps its table in, for input read from ``location``."""
-    tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
+    """The folder a job keeps its table in, for input read from ``location``.
+
+    The library version is part of the name, so tables written under other
+    rules are never mixed with this version's."""
+    from dosewatch import __version__
+
+    tag = hashlib.sha1(f"{location.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/dosewatch/{job}/{tag}"
 
 
@@ -74,3 +79,108 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return str(data)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    return bool(fs.rename(s, d))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
+class TableStore:
+    """A table kept as immutable versions under one folder.
+
+    Every write goes to a new folder; a write becomes visible only when its
+    manifest is committed, as one small file renamed into place.  Readers
+    follow the newest manifest, so a stop mid-write leaves the previous
+    table intact, reruns never see half a write, and nothing is ever
+    deleted: superseded folders stay until an operator prunes them.
+
+    A manifest maps partition values to the folder holding them (``"*"`` for
+    an unpartitioned table) and carries free-form ``meta`` such as a
+    high-water mark or the last applied stream batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    # manifests ----------------------------------------------------------------
+
+    def _commits(self) -> list[str]:
+        return sorted(f for f in list_files(self.spark, f"{self.path}/_commits") if f.endswith(".json"))
+
+    def manifest(self) -> dict:
+        import json
+
+        commits = self._commits()
+        if not commits:
+            return {"version": 0, "parts": {}, "meta": {}}
+        return json.loads(read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
+
+    def _commit(self, parts: dict, meta: dict) -> dict:
+        import json
+        import uuid
+
+        version = self.manifest()["version"] + 1
+        body = {"version": version, "parts": parts, "meta": meta}
+        tmp = f"{self.path}/_commits/.{version:010d}-{uuid.uuid4().hex}.tmp"
+        write_text(self.spark, tmp, json.dumps(body, sort_keys=True))
+        if not rename(self.spark, tmp, f"{self.path}/_commits/{version:010d}.json"):
+            raise RuntimeError(f"another writer committed version {version} of {self.path} first")
+        return body
+
+    def _new_folder(self) -> str:
+        import uuid
+
+        return f"data-{self.manifest()['version'] + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    # writes -------------------------------------------------------------------
+
+    def replace(self, df, meta: dict | None = None) -> dict:
+        """Make ``df`` the whole table."""
+        folder = self._new_folder()
+        df.write.parquet(f"{self.path}/{folder}")
+        return self._commit({"*": folder}, {**self.manifest()["meta"], **(meta or {})})
+
+    def replace_partitions(self, df, column: str, values: list[str], meta: dict | None = None) -> dict:
+        """Replace the partitions ``values`` of ``column`` with the rows of
+        ``df`` (a listed value without rows becomes empty); other partitions
+        stay as they are."""
+        folder = self._new_folder()
+        df.write.partitionBy(column).parquet(f"{self.path}/{folder}")
+        current = self.manifest()
+        parts = {k: v for k, v in current["parts"].items() if k not in set(values)}
+        written = set(list_dirs(self.spark, f"{self.path}/{folder}"))
+        for value in values:
+            if f"{column}={value}" in written:
+                parts[value] = folder
+        return self._commit(parts, {**current["meta"], **(meta or {}), "partition_column": column})
+
+    def set_meta(self, **meta) -> dict:
+        current = self.manifest()
+        return self._commit(current["parts"], {**current["meta"], **meta})
+
+    # reads --------------------------------------------------------------------
+
+    def read(self, schema):
+        """The committed table with ``schema`` (partition column excluded)."""
+        m = self.manifest()
+        parts = m["parts"]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        if "*" in parts:
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{parts['*']}")
+        column = m["meta"]["partition_column"]
+        paths = [f"{self.path}/{folder}/{column}={value}" for value, folder in sorted(parts.items())]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def partitions(self) -> list[str]:
+        return sorted(k for k in self.manifest()["parts"] if k != "*")

@@ -29,9 +29,13 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() else round(v, 9)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time())
     try:
         if pd.isna(v):
             return None
