@@ -484,3 +484,41 @@ def quarantine_bad_rows(spark: SparkSession, location: str, store: str | None =
     from dosewatch.plans.incremental import quarantine_bad_rows as quarantine
 
     return quarantine(spark, _sources(spark, location), _store(spark, "quarantine_bad_rows", location, store))
+
+
+# Streams ---------------------------------------------------------------------
+
+
+def streaming_form_dedup(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Land the streamed form log once per distinct row, with arrival counts."""
+    from dosewatch.streaming.jobs import streaming_form_dedup as run
+
+    return run(spark, location, _store(spark, "streaming_form_dedup", location, store))
+
+
+def streaming_first_dose(spark: SparkSession, location: str, store: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each spell's earliest readable prophylaxis dose, kept current as orders stream in."""
+    from dosewatch.streaming.jobs import streaming_first_dose as run
+
+    return run(spark, location, _store(spark, "streaming_first_dose", location, store), rules)
+
+
+def streaming_breach_alerts(spark: SparkSession, location: str, store: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Alerts for adult admissions without a readable dose within the limit."""
+    from dosewatch.streaming.jobs import streaming_breach_alerts as run
+
+    return run(spark, location, _store(spark, "streaming_breach_alerts", location, store), rules)
+
+
+def streaming_compliance_counts(
+    spark: SparkSession,
+    location: str,
+    start: TimeLike = None,
+    end: TimeLike = None,
+    rules: Rules = DEFAULT_RULES,
+    store: str | None = None,
+) -> DataFrame:
+    """The spell-level summary kept current as the four feeds stream in."""
+    from dosewatch.streaming.jobs import streaming_compliance_counts as run
+
+    return run(spark, location, _store(spark, "streaming_compliance_counts", location, store), start, end, rules)
