@@ -522,3 +522,31 @@ def streaming_compliance_counts(
     from dosewatch.streaming.jobs import streaming_compliance_counts as run
 
     return run(spark, location, _store(spark, "streaming_compliance_counts", location, store), start, end, rules)
+
+
+# Learning from history -------------------------------------------------------------
+
+
+def breach_risk_model(
+    spark: SparkSession,
+    location: str,
+    holdout_months: int = 3,
+    start: TimeLike = None,
+    end: TimeLike = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Score the latest admissions with their risk of a late first dose,
+    learnt from the months before them."""
+    from dosewatch.plans.models import breach_risk_model as model
+
+    rows = _rows(spark, location, start, end, rules, keep=("age", "admission_method"))
+    return model(rows, holdout_months)
+
+
+def compliance_forecast(
+    spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Next month's on-time rate per ward, forecast from the monthly history."""
+    from dosewatch.plans.models import compliance_forecast as forecast
+
+    return forecast(_summary(spark, location, start, end, rules))
