@@ -38,9 +38,11 @@ from dosewatch.operators.cohort import form_flags, stay_crossed_midnight, unique
 from dosewatch.operators.forms import (
     clean_notes,
     is_assessment,
+    is_bleeding_yes,
     is_prescribing,
     is_review,
     is_risk_answer,
+    is_risk_yes,
     note_pair,
     prescribed_time,
     prescription_label,
@@ -65,14 +67,17 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def report_spells(sources: Sources, start: TimeLike, end: TimeLike, rules: Rules) -> DataFrame:
+def report_spells(
+    sources: Sources, start: TimeLike, end: TimeLike, rules: Rules, flags: DataFrame | None = None
+) -> DataFrame:
     """Spells that can yield report rows: admitted in the period, old enough,
     no bleeding risk, a long enough stay or a recorded risk, and at least one
     ward row (a spell without one has a NULL last ward and is excluded)."""
     spells = unique_spells(sources.spells.filter(within("admitted_at", start, end))).filter(
         F.col("age") >= rules.min_age
     )
-    flags = form_flags(sources.form_answers, rules)
+    if flags is None:
+        flags = form_flags(sources.form_answers, rules)
     with_ward = sources.ward_stays.select("spell_id").distinct()
     s = spells.join(flags, "spell_id", "left").join(with_ward, "spell_id", "left_semi")
     s = s.filter(~_true(F.col("bleeding"))).withColumn("stay_ok", stay_crossed_midnight(rules))
@@ -91,6 +96,59 @@ def report_spells(sources: Sources, start: TimeLike, end: TimeLike, rules: Rules
     )
 
 
+FORM_PARTS = ("bleeding", "risk_yes", "risk", "prescribing", "assessment", "note")
+
+
+def form_components(form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Everything the report needs from the form log, in one pass.
+
+    Each relevant answer is tagged with every part it feeds (bleeding flag,
+    risk-yes flag, risk label, prescribing answer, assessment, review note)
+    and its distinctness key; one partially aggregated group-by then keeps
+    one row per spell, part and key with the number of answers behind it.
+    The parts are read off this one result, so the log is scanned once."""
+    fa = F.col
+    folded = [fold("form"), fold("section"), fold("field"), fold("value")]
+    exact = [fa("form"), fa("section"), fa("field"), fa("value")]
+    none_s, none_t = F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")
+
+    def part(cond, kind, label=none_s, t1=none_t, t2=none_t, keys=(none_s,) * 4):
+        body = F.struct(
+            F.lit(kind).alias("kind"), label.alias("label"), t1.alias("t1"), t2.alias("t2"),
+            *[k.alias(f"k{i}") for i, k in enumerate(keys)],
+        )
+        return F.when(_true(cond), body)
+
+    parts = F.array(
+        part(is_bleeding_yes(rules), "bleeding"),
+        part(is_risk_yes(rules), "risk_yes"),
+        part(is_risk_answer(rules), "risk", label=risk_status(rules), keys=folded),
+        part(is_prescribing(rules), "prescribing", label=prescription_label(rules), t1=prescribed_time(rules),
+             t2=yes_time(), keys=folded),
+        part(is_assessment(rules), "assessment", t1=fa("answered_at")),
+        part(is_review(rules), "note", label=note_pair(), keys=exact),
+    )
+    relevant = (
+        is_bleeding_yes(rules) | is_risk_answer(rules) | is_prescribing(rules) | is_assessment(rules) | is_review(rules)
+    )
+    tagged = form_answers.filter(relevant).select("spell_id", F.explode(F.array_compact(parts)).alias("p"))
+    return tagged.groupBy("spell_id", "p.kind", "p.label", "p.t1", "p.t2", "p.k0", "p.k1", "p.k2", "p.k3").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def _part(components: DataFrame, kind: str) -> DataFrame:
+    return components.filter(F.col("kind") == kind)
+
+
+def flags_of(components: DataFrame) -> DataFrame:
+    """Per spell: bleeding-risk yes on a VTE form, VTE risk yes on any form."""
+    return components.filter(F.col("kind").isin("bleeding", "risk_yes")).groupBy("spell_id").agg(
+        F.max(F.col("kind") == "bleeding").alias("bleeding"),
+        F.max(F.col("kind") == "risk_yes").alias("risk_yes"),
+    )
+
+
 def _order_keys(sources: Sources, rules: Rules) -> DataFrame:
     """Per spell and order key (drug, display line, dose time, placed on
     time): distinct order rows in it and their smallest spellings."""
@@ -110,7 +168,42 @@ def _order_keys(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
-def _risk_keys(sources: Sources, rules: Rules) -> DataFrame:
+def _risk_keys(components: DataFrame) -> DataFrame:
+    """Per spell and risk label: distinct risk rows (compared ignoring case and
+    trailing blanks) giving it."""
+    return _part(components, "risk").groupBy("spell_id", F.col("label").alias("risk_status")).agg(
+        F.count(F.lit(1)).alias("n_risk")
+    )
+
+
+def _prescribing_keys(components: DataFrame) -> DataFrame:
+    """Per spell and (label, prescribed time, yes time): distinct prescribing rows."""
+    return _part(components, "prescribing").groupBy(
+        "spell_id",
+        F.col("label").alias("prescription_status"),
+        F.col("t1").alias("prescribed_at"),
+        F.col("t2").alias("yes_at"),
+    ).agg(F.count(F.lit(1)).alias("n_presc"))
+
+
+def _assessment(components: DataFrame) -> DataFrame:
+    """Per assessed spell: the assessment time the report shows and how many
+    assessment rows survive its first-assessment rule (all untimed ones, or
+    the single earliest timed one)."""
+    return (
+        _part(components, "assessment")
+        .groupBy("spell_id")
+        .agg(F.min("t1").alias("t"), F.sum(F.when(F.col("t1").isNull(), F.col("n")).otherwise(0)).alias("u"))
+        .select(
+            "spell_id",
+            F.lit(ASSESSMENT_DONE).alias("assessment_status"),
+            F.when(F.col("u") == 0, F.col("t")).alias("assessed_at"),
+            F.when(F.col("u") > 0, F.col("u")).otherwise(F.lit(1)).cast("long").alias("n_assess"),
+        )
+    )
+
+
+def _risk_keys_scan(sources: Sources, rules: Rules) -> DataFrame:
     """Per spell and risk label: distinct risk rows (compared ignoring case and
     trailing blanks) giving it."""
     return (
@@ -123,7 +216,7 @@ def _risk_keys(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
-def _prescribing_keys(sources: Sources, rules: Rules) -> DataFrame:
+def _prescribing_keys_scan(sources: Sources, rules: Rules) -> DataFrame:
     """Per spell and (label, prescribed time, yes time): distinct prescribing rows."""
     return (
         sources.form_answers.filter(is_prescribing(rules))
@@ -140,7 +233,7 @@ def _prescribing_keys(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
-def _assessment(sources: Sources, rules: Rules) -> DataFrame:
+def _assessment_scan(sources: Sources, rules: Rules) -> DataFrame:
     """Per assessed spell: the assessment time the report shows and how many
     assessment rows survive its first-assessment rule (all untimed ones, or
     the single earliest timed one)."""
@@ -157,6 +250,17 @@ def _assessment(sources: Sources, rules: Rules) -> DataFrame:
     )
 
 
+def _notes_scan(sources: Sources, rules: Rules) -> DataFrame:
+    """Per spell with review answers, its sorted note pairs."""
+    pairs = (
+        sources.form_answers.filter(is_review(rules))
+        .select("spell_id", "form", "section", "field", "value")
+        .distinct()
+        .select("spell_id", note_pair().alias("pair"))
+    )
+    return pairs.groupBy("spell_id").agg(F.array_sort(F.collect_list("pair")).alias("pairs"))
+
+
 def _ward_keys(sources: Sources, rules: Rules) -> DataFrame:
     """Per spell and folded (admission ward, last ward): rows, spellings, and
     whether the last ward passes the ward rules."""
@@ -169,15 +273,9 @@ def _ward_keys(sources: Sources, rules: Rules) -> DataFrame:
     ).withColumn("ward_ok", ward_passes("last_ward", rules))
 
 
-def _notes(sources: Sources, rules: Rules) -> DataFrame:
+def _notes(components: DataFrame) -> DataFrame:
     """Per spell with review answers, its sorted note pairs."""
-    pairs = (
-        sources.form_answers.filter(is_review(rules))
-        .select("spell_id", "form", "section", "field", "value")
-        .distinct()
-        .select("spell_id", note_pair().alias("pair"))
-    )
-    return pairs.groupBy("spell_id").agg(F.array_sort(F.collect_list("pair")).alias("pairs"))
+    return _part(components, "note").groupBy("spell_id").agg(F.array_sort(F.collect_list("label")).alias("pairs"))
 
 
 def _repeat_notes(pairs: Column, times: Column) -> Column:
@@ -194,19 +292,36 @@ def _ordered(*parts: Column, carry: tuple[str, ...]) -> Column:
 
 
 def timeliness_detail(
-    sources: Sources, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES
+    sources: Sources,
+    start: TimeLike = None,
+    end: TimeLike = None,
+    rules: Rules = DEFAULT_RULES,
+    single_pass: bool = False,
 ) -> DataFrame:
     """The report query: per cohort spell its first prophylaxis dose, or one
     row per undosed group, in the report's 24 typed columns.
 
+    ``single_pass`` reads the form log once for all its parts (see
+    ``form_components``) instead of once per part.  Where the log spans many
+    files that saves most of the reading; where each table is one small file,
+    separate scans run side by side and finish sooner.
+
     Every component is aggregated once over its whole table, keyed by spell;
     the period and cohort restrict it only through joins on the spell id, so
     each source is scanned a fixed number of times however many components
     it feeds."""
-    spells = report_spells(sources, start, end, rules)
+    if single_pass:
+        # Every part is read off the one-pass table; checkpointing it (to the
+        # session's shared checkpoint folder) computes it once for all of them.
+        components = form_components(sources.form_answers, rules).checkpoint()
+        spells = report_spells(sources, start, end, rules, flags_of(components))
+        rkeys, pkeys = _risk_keys(components), _prescribing_keys(components)
+        assessment, notes = _assessment(components), _notes(components)
+    else:
+        spells = report_spells(sources, start, end, rules)
+        rkeys, pkeys = _risk_keys_scan(sources, rules), _prescribing_keys_scan(sources, rules)
+        assessment, notes = _assessment_scan(sources, rules), _notes_scan(sources, rules)
     okeys = _order_keys(sources, rules)
-    rkeys = _risk_keys(sources, rules)
-    pkeys = _prescribing_keys(sources, rules)
     wkeys = _ward_keys(sources, rules)
 
     order_facts = okeys.groupBy("spell_id").agg(
@@ -219,8 +334,8 @@ def timeliness_detail(
     )
     attrs = (
         spells.join(order_facts, "spell_id", "left")
-        .join(_assessment(sources, rules), "spell_id", "left")
-        .join(_notes(sources, rules), "spell_id", "left")
+        .join(assessment, "spell_id", "left")
+        .join(notes, "spell_id", "left")
         .withColumn("dosed", _true((F.col("k_o") > 0) & (F.col("k_o") == F.col("k_dosed"))))
         .withColumn("assessment_status", F.coalesce("assessment_status", F.lit(ASSESSMENT_NOT_DONE)))
         .withColumn("n_assess", F.coalesce("n_assess", F.lit(1).cast("long")))
