@@ -6,13 +6,20 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at run time, splits skewed joins, and zoneless times stay
-# zoneless.
+# zoneless.  Scan splits and shuffle partitions aim at 256 MB tasks; set
+# ``spark.sql.shuffle.partitions`` to about the shuffled bytes / 256 MB for
+# the largest job (adaptive execution merges the small ones).  Streaming
+# state lives in RocksDB, since no lateness limit ever lets it shrink.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
