@@ -486,6 +486,13 @@ def quarantine_bad_rows(spark: SparkSession, location: str, store: str | None =
     return quarantine(spark, _sources(spark, location), _store(spark, "quarantine_bad_rows", location, store))
 
 
+def late_arrival_report(spark: SparkSession, location: str, late_hours: int = 24) -> DataFrame:
+    """Form answers and orders per arrival day: all, those over a day late, and untimed."""
+    from dosewatch.plans.incremental import late_arrival_report as report
+
+    return report(_sources(spark, location), late_hours)
+
+
 # Streams ---------------------------------------------------------------------
 
 

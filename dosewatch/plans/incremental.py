@@ -273,3 +273,31 @@ def publish_detail(spark: SparkSession, detail: DataFrame, store: str) -> DataFr
     if months:
         replace_months(table, typed, months)
     return table.read(DETAIL)
+
+
+# Each source table that records an event, with the column holding the event time.
+EVENT_TIME_COLUMNS = (("form_answers", "answered_at"), ("med_orders", "ordered_at"))
+
+
+def late_arrival_report(sources: Sources, late_hours: int = 24) -> DataFrame:
+    """Per source table and arrival day (the date of ``updated_at``): rows that
+    arrived, those that arrived more than ``late_hours`` after the event they
+    record, and those with no event time.  Repeated rows count each time.
+
+    Late rows are what make ``refresh_changed_months`` reopen closed months, so
+    this shows how far back each day's extract reaches.  Each table is grouped
+    on its own with map-side partial counts, so a day holding most of the rows
+    still sends one partial row per task to the shuffle; the two small results
+    are then unioned."""
+    late_after = F.expr(f"INTERVAL {int(late_hours)} HOURS")
+    parts = []
+    for name, event in EVENT_TIME_COLUMNS:
+        df = getattr(sources, name)
+        parts.append(
+            df.groupBy(F.lit(name).alias("table_name"), F.to_date("updated_at").alias("arrival_date")).agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col("updated_at") > F.col(event) + late_after).alias("late_rows"),
+                F.count_if(F.col(event).isNull()).alias("untimed_rows"),
+            )
+        )
+    return parts[0].unionByName(parts[1])

@@ -59,3 +59,42 @@ def test_backfill_resumes_and_equals_one_run(spark, scratch):
     result = backfill_history(spark, full, store, months_per_pass=7).toPandas()
     want = compliance_summary_of(first_dose_rows(full)).toPandas()[list(result.columns)]
     assert as_rows(result) == as_rows(want)
+
+
+def test_late_arrival_report_counts_by_arrival_day(spark):
+    """Made-up rows: an answer exactly 24 hours old on arrival is on time, one
+    second more is late, a row without an event time is untimed, a row with no
+    arrival stamp falls in the NULL day, and a repeated row counts twice."""
+    from dosewatch.plans.incremental import late_arrival_report
+    from helpers import sources, ts
+
+    def answer(i, at, arrived):
+        return dict(answer_id=i, spell_id="S1", form="F", section="S", field="x", value="v",
+                    answered_at=ts(at), updated_at=ts(arrived))
+
+    def order(i, at, arrived):
+        return dict(order_id=i, spell_id="S1", drug="Dalteparin", display_line="line", ordered_at=ts(at),
+                    order_status="Ordered", updated_at=ts(arrived))
+
+    src = sources(
+        spark,
+        form_answers=[
+            answer(1, "2025-06-10 08:00:00", "2025-06-11 08:00:00"),
+            answer(2, "2025-06-10 08:00:00", "2025-06-11 08:00:01"),
+            answer(2, "2025-06-10 08:00:00", "2025-06-11 08:00:01"),
+            answer(3, None, "2025-06-11 23:59:59"),
+            answer(4, "2025-06-10 08:00:00", None),
+        ],
+        med_orders=[
+            order(5, "2025-06-01 00:00:00", "2025-06-11 00:00:00"),
+            order(6, "2025-06-11 00:00:00", "2025-06-11 12:00:00"),
+        ],
+    )
+    got = {(r.table_name, r.arrival_date): (r.rows, r.late_rows, r.untimed_rows)
+           for r in late_arrival_report(src).collect()}
+    d = ts("2025-06-11 00:00:00").date()
+    assert got == {
+        ("form_answers", d): (4, 2, 1),
+        ("form_answers", None): (1, 0, 0),
+        ("med_orders", d): (2, 1, 0),
+    }
