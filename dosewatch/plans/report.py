@@ -58,6 +58,14 @@ from dosewatch.sources.schemas import DETAIL
 DETAIL_COLUMNS = [f.name for f in DETAIL.fields]
 
 
+def has_checkpoint_dir(spark) -> bool:
+    """Whether ``DataFrame.checkpoint`` has a folder to write to in this session."""
+    try:
+        return bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        return False
+
+
 def _nulls_first(c: Column) -> Column:
     """A struct that sorts NULL before every value, then by the value."""
     return F.struct(c.isNotNull().alias("known"), c.alias("v"))
@@ -296,20 +304,24 @@ def timeliness_detail(
     start: TimeLike = None,
     end: TimeLike = None,
     rules: Rules = DEFAULT_RULES,
-    single_pass: bool = False,
+    single_pass: bool | None = None,
 ) -> DataFrame:
     """The report query: per cohort spell its first prophylaxis dose, or one
     row per undosed group, in the report's 24 typed columns.
 
     ``single_pass`` reads the form log once for all its parts (see
-    ``form_components``) instead of once per part.  Where the log spans many
-    files that saves most of the reading; where each table is one small file,
-    separate scans run side by side and finish sooner.
+    ``form_components``) instead of once per part, and keeps the per-spell
+    parts in the session's checkpoint folder.  The log is the largest source,
+    so on a large extract this saves most of the reading.  By default it is on
+    whenever the session has a checkpoint folder; ``False`` scans the log once
+    per part, which needs no folder and on a few small files finishes sooner.
 
     Every component is aggregated once over its whole table, keyed by spell;
     the period and cohort restrict it only through joins on the spell id, so
     each source is scanned a fixed number of times however many components
     it feeds."""
+    if single_pass is None:
+        single_pass = has_checkpoint_dir(sources.form_answers.sparkSession)
     if single_pass:
         # Every part is read off the one-pass table; checkpointing it (to the
         # session's shared checkpoint folder) computes it once for all of them.
