@@ -58,6 +58,21 @@ from dosewatch.sources.schemas import DETAIL
 DETAIL_COLUMNS = [f.name for f in DETAIL.fields]
 
 
+# Form logs at least this large (as the optimizer estimates them) are read once
+# for all the report's parts; below it the log spans a few scan splits and
+# reading it once per part costs less than keeping the parts.
+SINGLE_PASS_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df`` (file sizes for a scan), or
+    None where the session cannot give one."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return None
+
+
 def has_checkpoint_dir(spark) -> bool:
     """Whether ``DataFrame.checkpoint`` has a folder to write to in this session."""
     try:
@@ -313,15 +328,19 @@ def timeliness_detail(
     ``form_components``) instead of once per part, and keeps the per-spell
     parts in the session's checkpoint folder.  The log is the largest source,
     so on a large extract this saves most of the reading.  By default it is on
-    whenever the session has a checkpoint folder; ``False`` scans the log once
-    per part, which needs no folder and on a few small files finishes sooner.
+    when the session has a checkpoint folder and the log is estimated at
+    ``SINGLE_PASS_MIN_BYTES`` or more; ``False`` scans the log once per part,
+    which needs no folder and on a small log finishes sooner.
 
     Every component is aggregated once over its whole table, keyed by spell;
     the period and cohort restrict it only through joins on the spell id, so
     each source is scanned a fixed number of times however many components
     it feeds."""
     if single_pass is None:
-        single_pass = has_checkpoint_dir(sources.form_answers.sparkSession)
+        size = estimated_bytes(sources.form_answers)
+        single_pass = has_checkpoint_dir(sources.form_answers.sparkSession) and (
+            size is None or size >= SINGLE_PASS_MIN_BYTES
+        )
     if single_pass:
         # Every part is read off the one-pass table; checkpointing it (to the
         # session's shared checkpoint folder) computes it once for all of them.
