@@ -210,12 +210,13 @@ def test_spell_first_dose_counts_spells(spark, cases):
     assert len(got) == 7
 
 
-def test_single_pass_over_the_form_log_gives_the_same_rows(spark, cases):
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_single_pass_over_the_form_log_gives_the_same_rows(spark, cases, data_set):
     from conftest import data_dir
     from dosewatch.sources.files import scan_sources
     from helpers import as_rows
 
-    src = scan_sources(spark, data_dir("sf0.01"))
+    src = scan_sources(spark, data_dir(data_set))
     a = timeliness_detail(src).toPandas()
     b = timeliness_detail(src, single_pass=True).toPandas()
     assert len(a) > 0 and as_rows(a) == as_rows(b)
