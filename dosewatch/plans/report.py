@@ -94,15 +94,16 @@ def report_spells(
     sources: Sources, start: TimeLike, end: TimeLike, rules: Rules, flags: DataFrame | None = None
 ) -> DataFrame:
     """Spells that can yield report rows: admitted in the period, old enough,
-    no bleeding risk, a long enough stay or a recorded risk, and at least one
-    ward row (a spell without one has a NULL last ward and is excluded)."""
+    no bleeding risk, and a long enough stay or a recorded risk.  A spell also
+    needs a ward row (without one its last ward is NULL and excluded); both
+    row builders join the ward keys on the spell id, which drops it there
+    without a separate pass over the ward stays."""
     spells = unique_spells(sources.spells.filter(within("admitted_at", start, end))).filter(
         F.col("age") >= rules.min_age
     )
     if flags is None:
         flags = form_flags(sources.form_answers, rules)
-    with_ward = sources.ward_stays.select("spell_id").distinct()
-    s = spells.join(flags, "spell_id", "left").join(with_ward, "spell_id", "left_semi")
+    s = spells.join(flags, "spell_id", "left")
     s = s.filter(~_true(F.col("bleeding"))).withColumn("stay_ok", stay_crossed_midnight(rules))
     s = s.filter(F.col("stay_ok") | _true(F.col("risk_yes")))
     patients = sources.patients.select("patient_id", "full_name", "born_at")
