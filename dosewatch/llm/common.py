@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosewatch.storage import checkpoint_root
@@ -38,3 +38,14 @@ def held_out(doc_id: Column) -> Column:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def chosen(df: DataFrame, rows: int, *per: str) -> DataFrame:
+    """Ids of at most ``rows`` documents (for each value of ``per``, if given),
+    chosen by a hash of the id, so the same ones on every run.  For fitting
+    models on samples of bounded size."""
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    if not per:
+        return df.select("doc_id").orderBy(*order).limit(rows)
+    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    return df.select("doc_id", *per).withColumn("place", place).where(F.col("place") <= rows).select("doc_id")

@@ -12,8 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewatch.llm import byte_bpe, exact_dedup, packing
-from dosewatch.llm.common import read_table, staged
+from dosewatch.llm import byte_bpe, exact_dedup, langid, packing, toxicity, url_rules, warc
+from dosewatch.llm.common import held_out, read_table, scratch_path, staged
+
+#: The curated address rules of the page filter.
+URL_RULES = [
+    url_rules.UrlRule("allow", "org/"),
+    url_rules.UrlRule("block", "example.org/es/"),
+    url_rules.UrlRule("block", "example.org/en/1"),
+    url_rules.UrlRule("allow", "com/fr/"),
+    url_rules.UrlRule("block", "com/de/"),
+]
 
 
 def _tokenizer_file(name: str, folder: str | None) -> str:
@@ -48,3 +57,31 @@ def sequence_packing(spark: SparkSession, location: str) -> DataFrame:
 def exact_copies(spark: SparkSession, location: str) -> DataFrame:
     """Groups of documents with equal texts, and which one of each stays."""
     return exact_dedup.copy_groups(read_table(spark, location, "documents"))
+
+
+def page_archives(spark: SparkSession, location: str) -> DataFrame:
+    """Archives every page, reads the archives back and lists their records."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, location, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document, by models learnt from four fifths of them."""
+    docs = read_table(spark, location, "documents")
+    models = langid.train(docs.where(~held_out(F.col("doc_id"))))
+    return langid.identify_languages(docs, models).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def page_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    return url_rules.judge_urls(read_table(spark, location, "pages"), URL_RULES)
+
+
+def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labels of four fifths."""
+    docs = read_table(spark, location, "documents")
+    labels = read_table(spark, location, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.score_toxicity(docs, toxicity.train(docs, labels)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
