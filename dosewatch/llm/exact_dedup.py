@@ -33,8 +33,10 @@ def text_digests(docs: DataFrame) -> DataFrame:
 def frequent_digests(digests: DataFrame) -> DataFrame:
     """Digests that may be frequent, from Misra-Gries sketches merged in two steps."""
     sketch = f"approx_top_k_accumulate(digest, {TRACKED})"
+    # The second step has a key, always 0, since sketches of partitions without
+    # rows can't be combined.
     merged = (digests.groupBy(F.pmod(F.spark_partition_id(), F.lit(64)).alias("part")).agg(F.expr(sketch).alias("sketch"))
-              .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")))
+              .groupBy((F.col("part") * 0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")))
     return merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {FREQUENT}))")).select(F.col("item").alias("digest"))
 
 
