@@ -105,7 +105,11 @@ class BytePairCodec:
     def _chunk(self, chunk: str) -> bytes:
         packed = self._older.get(chunk)
         if packed is None:
-            packed = array("i", [i for piece in self._split.findall(chunk) for i in self.merge(piece.encode())]).tobytes()
+            pieces = self._split.findall(chunk)
+            if len(pieces) == 1:
+                packed = array("i", self.merge(chunk.encode())).tobytes()
+            else:
+                packed = b"".join([self._memo.get(p) or self._chunk(p) for p in pieces])
         if len(chunk) <= MEMO_KEY:
             if len(self._memo) >= MEMO_ENTRIES:
                 self._older = dict(self._memo)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewatch.llm import byte_bpe, exact_dedup, langid, packing, toxicity, url_rules, warc
+from dosewatch.llm import byte_bpe, exact_dedup, langid, near_dedup, packing, toxicity, url_rules, warc
 from dosewatch.llm.common import held_out, read_table, scratch_path, staged
 
 #: The curated address rules of the page filter.
@@ -85,3 +85,8 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
     labels = read_table(spark, location, "labels").where(~held_out(F.col("doc_id")))
     return toxicity.score_toxicity(docs, toxicity.train(docs, labels)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that share four fifths of their word pairs, directly or by way of others."""
+    return near_dedup.near_duplicates(read_table(spark, location, "documents"), words=2, percent=80)

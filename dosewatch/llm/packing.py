@@ -14,6 +14,7 @@ repeat a document are packed once each.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,8 +26,10 @@ from tokenizers import Tokenizer
 
 from dosewatch.llm.common import shuffle_partitions
 
-#: Chunks whose ids each task remembers, and the longest of them in characters.
-MEMO_ENTRIES, MEMO_KEY = 500_000, 48
+#: Words, and strings between blanks, whose ids a task remembers.
+MEMO_ENTRIES = 400_000
+#: Marks that often follow a word.
+MARKS = frozenset(".,;:!?")
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
@@ -38,20 +41,35 @@ class WordTokens:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
-        self._memo: dict[str, bytes] = {"": b""}
+        self._chunks: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+
+    def _encode_new(self, chunks: set[str]) -> None:
+        """Puts the ids of ``chunks`` into the memo.  Letters never merge with a
+        mark after them and the vocabulary has no capitals, so a word is encoded
+        once for all its forms."""
+        parts = {}
+        for chunk in chunks:
+            word, mark = (chunk[:-1], chunk[-1]) if chunk[-1:] in MARKS else (chunk, "")
+            if not word.isalpha():
+                word, mark = chunk, ""
+            parts[chunk] = word.lower() if word.isascii() else word, mark
+        if len(self._words) > MEMO_ENTRIES:
+            self._words.clear()
+        words = self._words
+        new = list({p for pair in parts.values() for p in pair if p not in words})
+        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        words.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, found))
+        self._chunks.update((c, words[word] + words[mark]) for c, (word, mark) in parts.items())
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
+        """Unsigned 32-bit ids of each text, little-endian."""
+        if len(self._chunks) > MEMO_ENTRIES:
+            self._chunks.clear()
+        memo = self._chunks
         chunks = [(t or "").split(" ") for t in texts]
-        if len(self._memo) > MEMO_ENTRIES:
-            self._memo = {"": b""}
-        memo = self._memo
-        new = list({c for one in chunks for c in one if c not in memo})
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {c: np.array(e.ids, "<u4").tobytes() for c, e in zip(new, found)}
-        out = [b"".join([memo[c] if c in memo else ids[c] for c in one]) for one in chunks]
-        memo.update((c, i) for c, i in ids.items() if len(c) <= MEMO_KEY)
-        return out
+        self._encode_new({c for one in chunks for c in one if c not in memo})
+        return [b"".join([memo[c] for c in one]) for one in chunks]
 
 
 @functools.lru_cache(maxsize=2)
