@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewatch.llm import byte_bpe, exact_dedup, langid, near_dedup, packing, toxicity, url_rules, warc
+from dosewatch.llm import byte_bpe, exact_dedup, langid, near_dedup, packing, passage_dedup, toxicity, url_rules, warc
 from dosewatch.llm.common import held_out, read_table, scratch_path, staged
 
 #: The curated address rules of the page filter.
@@ -90,3 +90,9 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
 def near_copies(spark: SparkSession, location: str) -> DataFrame:
     """Documents that share four fifths of their word pairs, directly or by way of others."""
     return near_dedup.near_duplicates(read_table(spark, location, "documents"), words=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones hold."""
+    return passage_dedup.cut_repeats(read_table(spark, location, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
