@@ -3,7 +3,7 @@
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts in a
 document with a smaller ``doc_id``.  Three steps find all such strings:
 
-1. Each string of that length has an anchor, the 16-byte part of the smallest
+1. Each string of that length has an anchor, the 24-byte part of the smallest
    hash in it, so equal strings meet at equal anchors.  Neighbouring strings with
    one anchor form a piece.  Where an earlier document has the same piece, all of
    it goes.
@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 from dosewatch.llm.common import shuffle_partitions, staged
 
 #: Bytes that count as a passage, and bytes of an anchor.
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 24
 #: Text whose pieces one task matches, and text that is suffix-sorted at a time.
 MATCH_BYTES, SORT_BYTES = 1 << 25, 1 << 16
 #: Text that is scanned for anchors at a time.
@@ -64,6 +65,22 @@ def sort_suffixes(text: list[int]) -> list[int]:
     end = n
     while end:
         first = group[order[end - 1]]
+        if end - first == 1:  # most groups: no need to sort or count
+            i = order[first]
+            j = i - 1
+            while j >= 0 and group[j] >= first:
+                j = smaller[j]
+            smaller[i] = j
+            end = first
+            if j >= 0:
+                old = group[j]
+                last = stop[old] - 1
+                if last > old:
+                    at, other = place[j], order[last]
+                    order[at], order[last] = other, j
+                    place[other], place[j] = at, last
+                    stop[old], stop[last], group[j] = last, last + 1, last
+            continue
         followers: dict[int, int] = {}
         for i in (sorted(order[first:end]) if end - first > 1 else order[first:end]):
             j = i - 1
@@ -126,17 +143,17 @@ def find_pieces(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     found = []
     for low in range(0, max(len(joined) - LENGTH + 1, 0), SCAN_BYTES):
         block = joined[low:low + SCAN_BYTES + LENGTH - 1]
-        hashes, factor = _BYTE_CODES[block], _MIX
+        eights, factor = _BYTE_CODES[block], _MIX
         with np.errstate(over="ignore"):
-            for step in (1, 2, 4, 8):
-                hashes = hashes[:-step] * factor + hashes[step:]
+            for step in (1, 2, 4):
+                eights = eights[:-step] * factor + eights[step:]
                 factor = factor * factor
-        hashes = _mixed(hashes)
+            hashes = _mixed((eights[:-16] * factor + eights[8:-8]) * factor + eights[16:])
         # The smallest hash of each string, the first among equals: its place is
         # in the lowest bits.
         bits = np.uint64((1 << 23) - 1)
         least = (hashes & ~bits) | np.arange(len(hashes), dtype=np.uint64)
-        for step in (1, 2, 4, 8, 16, 3):  # 35 anchors begin in each string
+        for step in (1, 2, 4, 8, 11):  # 27 anchors begin in each string
             least = np.minimum(least[:-step], least[step:])
         inside = np.flatnonzero(owner[low:low + len(least)] == owner[low + LENGTH - 1:low + LENGTH - 1 + len(least)])
         if not len(inside):
@@ -166,6 +183,30 @@ def _split_repeats(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries[new], entries[entries["doc"] > earliest]
 
 
+def _packed(entries: np.ndarray) -> bytes:
+    """Entries compressed column by column and, within these, byte by byte, since
+    most of their bytes are zero."""
+    return zstandard.compress(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_ENTRY.itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(_ENTRY)[:, 0]
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed UTF-8 ``body`` of each text, for shuffles."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                bodies = [zstandard.compress((t or "").encode(), 3) for t in batch.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bodies, pa.binary())], names=["doc_id", "body"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, body binary")
+
+
 def _spans(entries: np.ndarray, open_: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(entries[c]) for c in ("doc", "start", "stop")]
@@ -188,10 +229,10 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
                 bucket = (first["anchor"] % np.uint64(buckets)).astype(np.int64)
                 first = first[np.argsort(bucket, kind="stable")]
                 ends = np.cumsum(np.bincount(bucket, minlength=buckets)) if len(first) else []
-                rows = [(k, False, b"".join(first[c][a:b].tobytes() for c in _ENTRY.names))
+                rows = [(k, False, _packed(first[a:b]))
                         for k, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
                 if len(repeats):
-                    rows.append((at % buckets, True, b"".join(repeats[c].tobytes() for c in _ENTRY.names)))
+                    rows.append((at % buckets, True, _packed(repeats)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.bool_(), pa.binary()))],
                     names=["bucket", "settled", "entries"])
@@ -200,10 +241,7 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
         waiting = []
         for batch in batches:
             for settled, packed in zip(batch.column("settled").to_pylist(), batch.column("entries").to_pylist()):
-                columns = np.frombuffer(packed, "<u8").reshape(len(_ENTRY.names), -1)
-                entries = np.empty(columns.shape[1], _ENTRY)
-                for name, column in zip(_ENTRY.names, columns):
-                    entries[name] = column.view(_ENTRY[name])
+                entries = _unpacked(packed)
                 if settled:
                     yield _spans(entries, False)
                 else:
@@ -243,7 +281,7 @@ def shared_edges(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 rows = [(p["anchor"], r["doc_id"], p["start"], text[p["start"]:p["stop"]])
-                        for r in whole.slice(at, 256).to_pylist() for text in [r["text"].encode()] for p in r["pieces"]]
+                        for r in whole.slice(at, 256).to_pylist() for text in [zstandard.decompress(r["body"])] for p in r["pieces"]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
                     zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["anchor", "doc_id", "start", "piece"])
 
@@ -269,7 +307,7 @@ def shared_edges(docs: DataFrame, pieces: DataFrame) -> DataFrame:
             yield compare(rows)
 
     by_doc = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("pieces"))
-    return (docs.select("doc_id", "text").dropDuplicates(["doc_id"]).join(by_doc, "doc_id")
+    return (packed_texts(docs).join(by_doc, "doc_id")
             .mapInArrow(cut, "anchor long, doc_id long, start long, piece binary")
             .repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(sort, "doc_id long, start long, stop long"))
@@ -299,7 +337,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             for at in range(0, whole.num_rows, 256):
                 rows = []
                 for r in whole.slice(at, 256).to_pylist():
-                    text, runs = (r["text"] or "").encode(), _merged(r["spans"] or [])
+                    text, runs = zstandard.decompress(r["body"]), _merged(r["spans"] or [])
                     edges = [0, *[x for run in runs for x in run], len(text)]
                     kept = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])])
                     rows.append((r["doc_id"], len(text), len(text) - len(kept), len(runs), kept))
@@ -307,7 +345,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                     [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(),) * 4 + (pa.binary(),))],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
+    return packed_texts(docs).join(spans, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
