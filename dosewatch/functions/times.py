@@ -124,5 +124,5 @@ def dose_time(line: str | Column, strict_tail: bool = True) -> Column:
     stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     ok = (F.length(found) >= 18) & (month > 0) & (hour < 24) & (minute < 60) & (second < 60)
     if strict_tail:
-        ok = ok & part(19, 2).rlike("^ *$")
+        ok = ok & (F.trim(part(19, 2)) == "")
     return F.when(ok, stamp)

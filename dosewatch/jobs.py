@@ -391,8 +391,9 @@ def month_matrix(
     (``YYYY-MM``; by default every month of the period)."""
     from dosewatch.plans.incremental import _months_of
     from dosewatch.plans.report import compliance_summary as summary, month_matrix as matrix, timeliness_detail as detail
+    from dosewatch.storage import stored_once
 
-    s = summary(detail(_sources(spark, location), start, end, rules))
+    s = stored_once(summary(detail(_sources(spark, location), start, end, rules)), "summary")
     if months is None:
         months = _months_of(s)
     return matrix(s, months)
@@ -406,23 +407,22 @@ def publish_detail(
     rules: Rules = DEFAULT_RULES,
     store: str | None = None,
 ) -> DataFrame:
-    """Publish the report rows as a month-partitioned table, replacing only
-    the months this run covers; returns the whole published table."""
-    from dosewatch.plans.incremental import publish_detail as publish
+    """Publish the report rows as a month-partitioned table, replacing the whole
+    months that the period touches; returns the whole published table."""
+    from dosewatch.plans.incremental import publish_detail as publish, whole_months
     from dosewatch.plans.report import timeliness_detail as detail
-    from dosewatch.storage import store_path
 
-    rows = detail(_sources(spark, location), start, end, rules)
-    return publish(spark, rows, store or store_path(spark, "publish_detail", location))
+    rows = detail(_sources(spark, location), *whole_months(start, end), rules)
+    return publish(spark, rows, _store(spark, "publish_detail", location, store, rules), start, end)
 
 
 # Tables kept current ------------------------------------------------------------
 
 
-def _store(spark, job, location, store):
+def _store(spark, job, location, store, rules=None):
     from dosewatch.storage import store_path
 
-    return store or store_path(spark, job, location)
+    return store or store_path(spark, job, location, rules)
 
 
 def current_spells(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
@@ -461,7 +461,7 @@ def refresh_changed_months(
     table, recomputing only the admission months they touch."""
     from dosewatch.plans.incremental import refresh_changed_months as refresh
 
-    return refresh(spark, _sources(spark, location), _store(spark, "refresh_changed_months", location, store),
+    return refresh(spark, _sources(spark, location), _store(spark, "refresh_changed_months", location, store, rules),
                    start, end, rules)
 
 
@@ -475,7 +475,7 @@ def backfill_history(
     """Rebuild the spell summary month by month over the whole admission history."""
     from dosewatch.plans.incremental import backfill_history as backfill
 
-    return backfill(spark, _sources(spark, location), _store(spark, "backfill_history", location, store),
+    return backfill(spark, _sources(spark, location), _store(spark, "backfill_history", location, store, rules),
                     months_per_pass, rules)
 
 
@@ -507,14 +507,14 @@ def streaming_first_dose(spark: SparkSession, location: str, store: str | None =
     """Each spell's earliest readable prophylaxis dose, kept current as orders stream in."""
     from dosewatch.streaming.jobs import streaming_first_dose as run
 
-    return run(spark, location, _store(spark, "streaming_first_dose", location, store), rules)
+    return run(spark, location, _store(spark, "streaming_first_dose", location, store, rules), rules)
 
 
 def streaming_breach_alerts(spark: SparkSession, location: str, store: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Alerts for adult admissions without a readable dose within the limit."""
     from dosewatch.streaming.jobs import streaming_breach_alerts as run
 
-    return run(spark, location, _store(spark, "streaming_breach_alerts", location, store), rules)
+    return run(spark, location, _store(spark, "streaming_breach_alerts", location, store, rules), rules)
 
 
 def streaming_compliance_counts(
@@ -528,7 +528,7 @@ def streaming_compliance_counts(
     """The spell-level summary kept current as the four feeds stream in."""
     from dosewatch.streaming.jobs import streaming_compliance_counts as run
 
-    return run(spark, location, _store(spark, "streaming_compliance_counts", location, store), start, end, rules)
+    return run(spark, location, _store(spark, "streaming_compliance_counts", location, store, rules), start, end, rules)
 
 
 # Learning from history -------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +20,9 @@ from dosewatch.operators.doses import FIRST_DOSE_COLUMNS, first_dose_rows
 from dosewatch.operators.measures import compliance_summary_of
 from dosewatch.rules import DEFAULT_RULES, Rules
 from dosewatch.sources.files import Sources
-from dosewatch.sources.schemas import SOURCE_SCHEMAS, SPELL_FIRST_DOSE, SUMMARY
+from dosewatch.sources.schemas import DETAIL, SOURCE_SCHEMAS, SPELL_FIRST_DOSE, SUMMARY
 from dosewatch.sources.sinks import replace_months
-from dosewatch.storage import TableStore
+from dosewatch.storage import TableStore, stored_once
 
 
 # Latest version per key -----------------------------------------------------------
@@ -83,8 +83,22 @@ def _months_of(df: DataFrame, column: str = "month") -> list[str]:
     return sorted(r[0] for r in df.select(F.date_format(column, "yyyy-MM")).distinct().collect() if r[0])
 
 
-def _month_filter(months: list[str]):
-    return F.date_format("admitted_at", "yyyy-MM").isin(months)
+def _month_filter(months: list[str]) -> Column:
+    """Admitted in one of ``months``, as ranges of the time itself, which reach
+    the scan; neighbouring months share a range."""
+    ranges: list[list[str]] = []
+    for month in sorted(months):
+        year, number = map(int, month.split("-"))
+        after = f"{year + number // 12:04d}-{number % 12 + 1:02d}"
+        if ranges and ranges[-1][1] == month:
+            ranges[-1][1] = after
+        else:
+            ranges.append([month, after])
+    wanted = F.lit(False)
+    for first, after in ranges:
+        low, high = (F.lit(f"{m}-01 00:00:00").cast("timestamp_ntz") for m in (first, after))
+        wanted = wanted | ((F.col("admitted_at") >= low) & (F.col("admitted_at") < high))
+    return wanted
 
 
 def refresh_changed_months(
@@ -101,14 +115,15 @@ def refresh_changed_months(
     Rows updated after the stored mark name spells; every admission month of
     such a spell is recomputed from all input rows and replaces that month
     in the store, and the new mark is committed with the same manifest.
-    The first run (no mark) computes every month of the period.
+    The first run (no mark) computes every month.  The store always holds whole
+    months of all history; ``start`` and ``end`` choose what is returned, so
+    the result doesn't depend on the periods of earlier runs.
     """
     table = TableStore(spark, store)
     mark = table.manifest()["meta"].get("mark")
     new_mark = _latest_update(sources)
-    in_period = sources.spells.filter(within("admitted_at", start, end))
     if mark is None:
-        months = _months_of(in_period.select(month_start("admitted_at").alias("month")))
+        months = _months_of(sources.spells.select(month_start("admitted_at").alias("month")))
     else:
         after = F.col("updated_at") > F.lit(mark).cast("timestamp_ntz")
         touched = (
@@ -118,7 +133,7 @@ def refresh_changed_months(
             .filter(F.col("spell_id").isNotNull())
             .distinct()
         )
-        now = in_period.join(touched, "spell_id", "left_semi").select(month_start("admitted_at").alias("month"))
+        now = sources.spells.join(touched, "spell_id", "left_semi").select(month_start("admitted_at").alias("month"))
         before = table.read(SPELL_FIRST_DOSE).join(touched, "spell_id", "left_semi").select("month")
         months = _months_of(now.unionByName(before))
     if months:
@@ -129,7 +144,7 @@ def refresh_changed_months(
             form_answers=sources.form_answers,
             med_orders=sources.med_orders,
         )
-        rows = first_dose_rows(month_sources, start, end, rules)
+        rows = first_dose_rows(month_sources, rules=rules)
         replace_months(table, rows, months, {"mark": new_mark})
     elif new_mark != mark:
         table.set_meta(mark=new_mark)
@@ -159,13 +174,15 @@ def backfill_history(
 
     A month is complete once the manifest that names its partition is
     committed, which happens only after its rows are written; a restart
-    reads the manifest and skips those months.  A spell's result never
+    of a run that stopped midway reads the manifest and skips those months.
+    A call after a finished run starts again, so it sees rows that came since.  A spell's result never
     depends on other spells, so each pass filters the spells to its months
     and every month equals the single run over the whole span."""
     table = TableStore(spark, store)
     bounds = sources.spells.agg(F.min("admitted_at"), F.max("admitted_at")).first()
     if bounds[0] is not None:
-        done = set(table.manifest()["meta"].get("complete", []))
+        meta = table.manifest()["meta"]
+        done = set() if meta.get("finished") else set(meta.get("complete", []))
         pending = [m for m in _month_range(bounds[0], bounds[1]) if m not in done]
         for i in range(0, len(pending), months_per_pass):
             chunk = pending[i:i + months_per_pass]
@@ -178,7 +195,7 @@ def backfill_history(
             )
             summary = compliance_summary_of(first_dose_rows(chunk_sources, rules=rules))
             done |= set(chunk)
-            replace_months(table, summary, chunk, {"complete": sorted(done)})
+            replace_months(table, summary, chunk, {"complete": sorted(done), "finished": i + months_per_pass >= len(pending)})
     return table.read(SUMMARY)
 
 
@@ -262,14 +279,28 @@ def read_clean(spark: SparkSession, store: str, name: str) -> DataFrame:
 # Publishing the report rows ----------------------------------------------------------------
 
 
-def publish_detail(spark: SparkSession, detail: DataFrame, store: str) -> DataFrame:
-    """Write report rows as a typed table partitioned by admission month,
-    replacing only the months they cover; return the whole published table."""
-    from dosewatch.sources.schemas import DETAIL
+def whole_months(start: TimeLike, end: TimeLike) -> tuple[_dt.datetime | None, _dt.datetime | None]:
+    """The period from the start of ``start``'s month to the last microsecond of ``end``'s."""
+    first, last = (None if t is None else _dt.datetime.fromisoformat(time_text(t)) for t in (start, end))
+    if first is not None:
+        first = _dt.datetime(first.year, first.month, 1)
+    if last is not None:
+        last = _dt.datetime(last.year + last.month // 12, last.month % 12 + 1, 1) - _dt.timedelta(microseconds=1)
+    return first, last
 
-    typed = detail.to(DETAIL)
+
+def publish_detail(
+    spark: SparkSession, detail: DataFrame, store: str, start: TimeLike = None, end: TimeLike = None
+) -> DataFrame:
+    """Write report rows as a typed table partitioned by admission month and
+    return the whole published table.  ``detail`` holds the rows of the whole
+    months from ``start`` to ``end``; these months are replaced, and those
+    without rows become empty."""
+    typed = stored_once(detail.to(DETAIL), "report-rows")
     table = TableStore(spark, store)
-    months = _months_of(typed)
+    first, last = (None if t is None else f"{t:%Y-%m}" for t in whole_months(start, end))
+    covered = {m for m in table.partitions() if (first is None or m >= first) and (last is None or m <= last)}
+    months = sorted(covered | set(_months_of(typed)))
     if months:
         replace_months(table, typed, months)
     return table.read(DETAIL)

@@ -54,33 +54,11 @@ from dosewatch.operators.orders import distinct_order_rows, drug_selected, with_
 from dosewatch.rules import ASSESSMENT_DONE, ASSESSMENT_NOT_DONE, DEFAULT_RULES, RISK_LABEL, Rules
 from dosewatch.sources.files import Sources
 from dosewatch.sources.schemas import DETAIL
+from dosewatch.storage import stored_once
 
 DETAIL_COLUMNS = [f.name for f in DETAIL.fields]
 
 
-# Form logs at least this large (as the optimizer estimates them) are read once
-# for all the report's parts; below it the log spans a few scan splits and
-# reading it once per part costs less than keeping the parts.
-SINGLE_PASS_MIN_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate for ``df`` (file sizes for a scan), or
-    None where the session cannot give one."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:
-        return None
-
-
-def has_checkpoint_dir(spark) -> bool:
-    """Whether ``DataFrame.checkpoint`` has a folder to write to in this session."""
-    try:
-        return bool(spark.sparkContext.getCheckpointDir())
-    except Exception:
-        return False
-
-
 def _nulls_first(c: Column) -> Column:
     """A struct that sorts NULL before every value, then by the value."""
     return F.struct(c.isNotNull().alias("known"), c.alias("v"))
@@ -226,64 +204,6 @@ def _assessment(components: DataFrame) -> DataFrame:
     )
 
 
-def _risk_keys_scan(sources: Sources, rules: Rules) -> DataFrame:
-    """Per spell and risk label: distinct risk rows (compared ignoring case and
-    trailing blanks) giving it."""
-    return (
-        sources.form_answers.filter(is_risk_answer(rules))
-        .select("spell_id", fold("form").alias("f"), fold("section").alias("s"), fold("field").alias("k"),
-                fold("value").alias("v"), risk_status(rules).alias("risk_status"))
-        .distinct()
-        .groupBy("spell_id", "risk_status")
-        .agg(F.count(F.lit(1)).alias("n_risk"))
-    )
-
-
-def _prescribing_keys_scan(sources: Sources, rules: Rules) -> DataFrame:
-    """Per spell and (label, prescribed time, yes time): distinct prescribing rows."""
-    return (
-        sources.form_answers.filter(is_prescribing(rules))
-        .select(
-            "spell_id",
-            fold("form").alias("f"), fold("section").alias("s"), fold("field").alias("k"), fold("value").alias("v"),
-            prescription_label(rules).alias("prescription_status"),
-            prescribed_time(rules).alias("prescribed_at"),
-            yes_time().alias("yes_at"),
-        )
-        .distinct()
-        .groupBy("spell_id", "prescription_status", "prescribed_at", "yes_at")
-        .agg(F.count(F.lit(1)).alias("n_presc"))
-    )
-
-
-def _assessment_scan(sources: Sources, rules: Rules) -> DataFrame:
-    """Per assessed spell: the assessment time the report shows and how many
-    assessment rows survive its first-assessment rule (all untimed ones, or
-    the single earliest timed one)."""
-    return (
-        sources.form_answers.filter(is_assessment(rules))
-        .groupBy("spell_id")
-        .agg(F.min("answered_at").alias("t"), F.count_if(F.col("answered_at").isNull()).alias("u"))
-        .select(
-            "spell_id",
-            F.lit(ASSESSMENT_DONE).alias("assessment_status"),
-            F.when(F.col("u") == 0, F.col("t")).alias("assessed_at"),
-            F.when(F.col("u") > 0, F.col("u")).otherwise(F.lit(1)).cast("long").alias("n_assess"),
-        )
-    )
-
-
-def _notes_scan(sources: Sources, rules: Rules) -> DataFrame:
-    """Per spell with review answers, its sorted note pairs."""
-    pairs = (
-        sources.form_answers.filter(is_review(rules))
-        .select("spell_id", "form", "section", "field", "value")
-        .distinct()
-        .select("spell_id", note_pair().alias("pair"))
-    )
-    return pairs.groupBy("spell_id").agg(F.array_sort(F.collect_list("pair")).alias("pairs"))
-
-
 def _ward_keys(sources: Sources, rules: Rules) -> DataFrame:
     """Per spell and folded (admission ward, last ward): rows, spellings, and
     whether the last ward passes the ward rules."""
@@ -319,39 +239,22 @@ def timeliness_detail(
     start: TimeLike = None,
     end: TimeLike = None,
     rules: Rules = DEFAULT_RULES,
-    single_pass: bool | None = None,
 ) -> DataFrame:
     """The report query: per cohort spell its first prophylaxis dose, or one
     row per undosed group, in the report's 24 typed columns.
 
-    ``single_pass`` reads the form log once for all its parts (see
-    ``form_components``) instead of once per part, and keeps the per-spell
-    parts in the session's checkpoint folder.  The log is the largest source,
-    so on a large extract this saves most of the reading.  By default it is on
-    when the session has a checkpoint folder and the log is estimated at
-    ``SINGLE_PASS_MIN_BYTES`` or more; ``False`` scans the log once per part,
-    which needs no folder and on a small log finishes sooner.
+    The form log, the largest source, is read once for all its parts (see
+    ``form_components``), and these much smaller per-spell parts are kept in the
+    session's checkpoint folder.
 
     Every component is aggregated once over its whole table, keyed by spell;
     the period and cohort restrict it only through joins on the spell id, so
     each source is scanned a fixed number of times however many components
     it feeds."""
-    if single_pass is None:
-        size = estimated_bytes(sources.form_answers)
-        single_pass = has_checkpoint_dir(sources.form_answers.sparkSession) and (
-            size is None or size >= SINGLE_PASS_MIN_BYTES
-        )
-    if single_pass:
-        # Every part is read off the one-pass table; checkpointing it (to the
-        # session's shared checkpoint folder) computes it once for all of them.
-        components = form_components(sources.form_answers, rules).checkpoint()
-        spells = report_spells(sources, start, end, rules, flags_of(components))
-        rkeys, pkeys = _risk_keys(components), _prescribing_keys(components)
-        assessment, notes = _assessment(components), _notes(components)
-    else:
-        spells = report_spells(sources, start, end, rules)
-        rkeys, pkeys = _risk_keys_scan(sources, rules), _prescribing_keys_scan(sources, rules)
-        assessment, notes = _assessment_scan(sources, rules), _notes_scan(sources, rules)
+    components = stored_once(form_components(sources.form_answers, rules), "form-parts")
+    spells = report_spells(sources, start, end, rules, flags_of(components))
+    rkeys, pkeys = _risk_keys(components), _prescribing_keys(components)
+    assessment, notes = _assessment(components), _notes(components)
     okeys = _order_keys(sources, rules)
     wkeys = _ward_keys(sources, rules)
 

@@ -10,8 +10,9 @@ stores.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StorageNotConfigured(RuntimeError):
@@ -28,14 +29,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def store_path(spark: SparkSession, job: str, location: str) -> str:
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint folder and read back,
+    so that steps which read it several times compute it once."""
+    path = f"{checkpoint_root(df.sparkSession)}/dosewatch/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_path(spark: SparkSession, job: str, location: str, rules: object = None) -> str:
     """The folder a job keeps its table in, for input read from ``location``.
 
-    The library version is part of the name, so tables written under other
-    rules are never mixed with this version's."""
+    The library version and the ``rules`` applied are part of the name, so
+    tables written under other rules are never read or extended."""
     from dosewatch import __version__
 
-    tag = hashlib.sha1(f"{location.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
+    tag = hashlib.sha1(f"{location.rstrip('/')}|{__version__}|{rules!r}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/dosewatch/{job}/{tag}"
 
 
@@ -127,8 +136,6 @@ class TableStore:
 
     def _commit(self, parts: dict, meta: dict) -> dict:
         import json
-        import uuid
-
         version = self.manifest()["version"] + 1
         body = {"version": version, "parts": parts, "meta": meta}
         tmp = f"{self.path}/_commits/.{version:010d}-{uuid.uuid4().hex}.tmp"
@@ -138,8 +145,6 @@ class TableStore:
         return body
 
     def _new_folder(self) -> str:
-        import uuid
-
         return f"data-{self.manifest()['version'] + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     # writes -------------------------------------------------------------------

@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dosewatch.functions.times import TimeLike, clock_hours
+from dosewatch.functions.times import TimeLike, clock_hours, within
 from dosewatch.operators.doses import first_dose_rows
 from dosewatch.operators.measures import compliance_summary_of
 from dosewatch.operators.orders import drug_selected, with_dose_time
 from dosewatch.plans.analyses import alert_time
-from dosewatch.plans.incremental import _months_of
+from dosewatch.plans.incremental import _month_filter, _months_of
 from dosewatch.rules import DEFAULT_RULES, Rules
 from dosewatch.sources.files import Sources
-from dosewatch.sources.schemas import SOURCE_SCHEMAS, SUMMARY
+from dosewatch.sources.schemas import SOURCE_SCHEMAS, SPELL_FIRST_DOSE
 from dosewatch.sources.sinks import replace_months
 from dosewatch.storage import TableStore
 
@@ -241,10 +241,11 @@ def streaming_compliance_counts(
     """Keep the spell-level summary current as spells, ward rows, answers and
     orders arrive.  The four feeds form one tagged stream; each batch lands
     its rows (as a partition named by the batch, so a replay rewrites the
-    same partition) and recomputes only the admission months of the spells
-    it names, from everything landed so far."""
+    same partition) and recomputes only the first doses of the admission
+    months of the spells it names, from everything landed so far.  The period
+    applies to what is returned, not to what is kept."""
     landing = {t: TableStore(spark, f"{store}/landing/{t}") for t in LIVE_TABLES}
-    summary = TableStore(spark, f"{store}/summary")
+    first_doses = TableStore(spark, f"{store}/first-doses")
     empty = {t: F.lit(None).cast(SOURCE_SCHEMAS[t]) for t in LIVE_TABLES}
     tagged = None
     for t in LIVE_TABLES:
@@ -269,15 +270,15 @@ def streaming_compliance_counts(
         )
         if months:
             month_sources = Sources(
-                spells=landed.spells.filter(F.date_format("admitted_at", "yyyy-MM").isin(months)),
+                spells=landed.spells.filter(_month_filter(months)),
                 patients=landed.patients, ward_stays=landed.ward_stays,
                 form_answers=landed.form_answers, med_orders=landed.med_orders,
             )
-            rows = compliance_summary_of(first_dose_rows(month_sources, start, end, rules))
-            replace_months(summary, rows, months, {"last_batch": batch_id})
+            rows = first_dose_rows(month_sources, rules=rules)
+            replace_months(first_doses, rows, months, {"last_batch": batch_id})
         else:
-            summary.set_meta(last_batch=batch_id)
+            first_doses.set_meta(last_batch=batch_id)
         batch.unpersist()
 
-    _run(tagged, f"{store}/checkpoint", _exactly_once(summary, apply), output_mode="append")
-    return summary.read(SUMMARY)
+    _run(tagged, f"{store}/checkpoint", _exactly_once(first_doses, apply), output_mode="append")
+    return compliance_summary_of(first_doses.read(SPELL_FIRST_DOSE).filter(within("admitted_at", start, end)))

@@ -16,6 +16,9 @@ LINES = [
     ("start 03/Mar/23 10:00:00 BST", None, dt.datetime(2023, 3, 3, 10, 0)),
     ("start 03/Mar/23 10:00:00.5", None, dt.datetime(2023, 3, 3, 10, 0)),
     ("start:03/Mar/23 10:00:00\t", None, dt.datetime(2023, 3, 3, 10, 0)),
+    ("start 03/Mar/23 10:00:00\n", None, dt.datetime(2023, 3, 3, 10, 0)),
+    ("start 03/Mar/23 10:00:00 \n", None, dt.datetime(2023, 3, 3, 10, 0)),
+    ("start 03/Mar/23 10:00:00\r\n", None, dt.datetime(2023, 3, 3, 10, 0)),
     ("start 03/Mar/23 10:00:00 x", None, dt.datetime(2023, 3, 3, 10, 0)),
     ("start 03/Mar/23 10:00:00  x", dt.datetime(2023, 3, 3, 10, 0), dt.datetime(2023, 3, 3, 10, 0)),
     ("start 03/Mar/23 10:00:00 ", dt.datetime(2023, 3, 3, 10, 0), dt.datetime(2023, 3, 3, 10, 0)),

@@ -210,25 +210,11 @@ def test_spell_first_dose_counts_spells(spark, cases):
     assert len(got) == 7
 
 
-@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
-def test_single_pass_over_the_form_log_gives_the_same_rows(spark, cases, data_set):
+def test_report_reads_the_form_log_once(spark):
+    """The parts of the log are stored before the report is planned, so its own
+    plan holds no scan of the log."""
     from conftest import data_dir
     from dosewatch.sources.files import scan_sources
-    from helpers import as_rows
 
-    src = scan_sources(spark, data_dir(data_set))
-    a = timeliness_detail(src).toPandas()
-    b = timeliness_detail(src, single_pass=True).toPandas()
-    assert len(a) > 0 and as_rows(a) == as_rows(b)
-
-
-def test_form_log_is_read_once_only_when_large(spark):
-    from conftest import data_dir
-    from dosewatch.plans import report
-    from dosewatch.sources.files import scan_sources
-
-    src = scan_sources(spark, data_dir("sf0.01"))
-    size = report.estimated_bytes(src.form_answers)
-    assert size is not None and 0 < size < report.SINGLE_PASS_MIN_BYTES
-    plan = report.timeliness_detail(src)._jdf.queryExecution().executedPlan().toString()
-    assert "form_answers" in plan
+    plan = timeliness_detail(scan_sources(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert "form-parts" in plan and "form_answers.parquet" not in plan

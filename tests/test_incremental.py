@@ -1,13 +1,23 @@
 """Tables kept current: merges are independent of batch order and replay,
 month refreshes catch up with late rows, and backfills resume."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from dosewatch import jobs
 from dosewatch.operators.doses import first_dose_rows
 from dosewatch.operators.measures import compliance_summary_of
-from dosewatch.plans.incremental import backfill_history, merge_latest, refresh_changed_months
+from dosewatch.plans.incremental import (
+    backfill_history,
+    merge_latest,
+    quarantine_bad_rows,
+    read_clean,
+    read_quarantine,
+    refresh_changed_months,
+)
 from dosewatch.sources.files import Sources, read_source, scan_sources
 from helpers import as_rows
 
@@ -61,6 +71,41 @@ def test_backfill_resumes_and_equals_one_run(spark, scratch):
     assert as_rows(result) == as_rows(want)
 
 
+def test_refresh_does_not_depend_on_earlier_periods(spark, scratch):
+    full = scan_sources(spark, data_dir("sf0.001"))
+    narrow, whole = ("2024-03-05", "2024-03-15"), (None, None)
+    for name, periods in (("a", (narrow, whole, narrow)), ("b", (whole, narrow, whole))):
+        for start, end in periods:
+            got = refresh_changed_months(spark, full, f"{scratch}/{name}", start, end)
+            assert as_rows(got.toPandas()) == as_rows(first_dose_rows(full, start, end).toPandas())
+
+
+def test_backfill_after_a_finished_run_sees_new_orders(spark, scratch):
+    full = scan_sources(spark, data_dir("sf0.001"))
+    before = replace(full, med_orders=full.med_orders.filter("ordered_at < '2023-09-01'"))
+    for sources in (before, full):
+        got = backfill_history(spark, sources, f"{scratch}/history").toPandas()
+        want = compliance_summary_of(first_dose_rows(sources)).toPandas()[list(got.columns)]
+        assert as_rows(got) == as_rows(want)
+
+
+def test_publishing_part_of_a_month_keeps_its_other_rows(spark, scratch):
+    loc = data_dir("sf0.001")
+    whole = jobs.publish_detail(spark, loc, store=f"{scratch}/report").toPandas()
+    part = jobs.publish_detail(spark, loc, "2024-03-05", "2024-03-10", store=f"{scratch}/report").toPandas()
+    assert len(whole) and as_rows(part) == as_rows(whole)
+
+
+def test_quarantine_keeps_every_row(spark, scratch):
+    full = scan_sources(spark, data_dir("odd"))
+    quarantine_bad_rows(spark, full, scratch)
+    for name in ("spells", "ward_stays", "med_orders"):
+        kept = read_clean(spark, scratch, name)
+        both = kept.unionByName(read_quarantine(spark, scratch, name).drop("reason"))
+        source = getattr(full, name)
+        assert both.count() == source.count() and both.exceptAll(source).isEmpty()
+
+
 def test_late_arrival_report_counts_by_arrival_day(spark):
     """Made-up rows: an answer exactly 24 hours old on arrival is on time, one
     second more is late, a row without an event time is untimed, a row with no
