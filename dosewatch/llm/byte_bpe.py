@@ -15,7 +15,6 @@ bounded size that affects speed only.
 from __future__ import annotations
 
 import base64
-import functools
 import re
 from array import array
 from collections.abc import Iterator
@@ -26,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from dosewatch.llm.common import remembered
+
 #: White space as the split pattern means it (Unicode's White_Space property).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of the rank files.
@@ -127,11 +128,6 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@functools.lru_cache(maxsize=2)
-def _codec(shared) -> BytePairCodec:
-    return BytePairCodec(shared.value)
-
-
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, name])
 
@@ -141,7 +137,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared)
+        codec = remembered(shared, lambda: BytePairCodec(shared.value))
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
@@ -159,7 +155,7 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared)
+        codec = remembered(shared, lambda: BytePairCodec(shared.value))
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)

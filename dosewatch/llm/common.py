@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosewatch.storage import checkpoint_root
 
+#: The key and the value that this Python worker holds on to.
+_held: list = []
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``name`` stored as Parquet under ``location``."""
@@ -36,6 +40,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def remembered(key: object, build: Callable[[], object]) -> object:
+    """What ``build`` gives, kept between the tasks of a Python worker until one
+    asks for another ``key``.  Workers are reused from job to job, so keeping
+    more would add up."""
+    if not _held or _held[0] != key:
+        _held.clear()
+        _held.extend((key, build()))
+    return _held[1]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

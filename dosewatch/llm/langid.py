@@ -13,7 +13,6 @@ rejected.  Texts of a few letters are never rejected for their cross-entropy.
 
 from __future__ import annotations
 
-import functools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dosewatch.llm.common import chosen
+from dosewatch.llm.common import chosen, remembered
 
 UNDETERMINED = "und"
 #: Longest n-gram; characters that stand for a word's start and end.
@@ -212,18 +211,13 @@ def train(labelled: DataFrame) -> CharacterModels:
     return models
 
 
-@functools.lru_cache(maxsize=2)
-def _identifier(shared) -> Identifier:
-    return Identifier(shared.value)
-
-
 def identify_languages(docs: DataFrame, models: CharacterModels) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1, how far the language leads),
     ``cross_entropy`` and ``rejected`` for every row of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identifier = _identifier(shared)
+        identifier = remembered(shared, lambda: Identifier(shared.value))
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)

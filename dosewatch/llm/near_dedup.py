@@ -19,7 +19,6 @@ Rows that repeat a document share its component.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -29,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewatch.llm.common import staged
+from dosewatch.llm.common import remembered, staged
 
 #: Minwise tokens per document, independent trees, levels that a node branches
 #: at a time and how often it does.  A pair of similarity 0.8 stays together in
@@ -85,16 +84,11 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     return (_mixed(least) >> np.uint64(48)).astype("<u2")
 
 
-@functools.lru_cache(maxsize=4)
-def _shingler(words: int) -> Shingler:
-    return Shingler(words)
-
-
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a digest of the whole set and its tokens."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = _shingler(words)
+        shingler = remembered(("shingles", words), lambda: Shingler(words))
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
@@ -164,7 +158,7 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
     """The ``pairs`` whose full sets share at least ``percent`` per cent of their union."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = _shingler(words)
+        shingler = remembered(("shingles", words), lambda: Shingler(words))
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([shingler(t).tobytes() for t in batch.column("text").to_pylist()], pa.binary())],

@@ -13,7 +13,6 @@ repeat a document are packed once each.
 
 from __future__ import annotations
 
-import functools
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dosewatch.llm.common import shuffle_partitions
+from dosewatch.llm.common import remembered, shuffle_partitions
 
 #: Words, and strings between blanks, whose ids a task remembers.
 MEMO_ENTRIES = 400_000
@@ -72,11 +71,6 @@ class WordTokens:
         return [b"".join([memo[c] for c in one]) for one in chunks]
 
 
-@functools.lru_cache(maxsize=2)
-def _tokens(shared) -> WordTokens:
-    return WordTokens(shared.value)
-
-
 def tokenised_pieces(docs: DataFrame, definition: str, size: int = 2048, closing_id: int = 1) -> DataFrame:
     """The ids of every whole text, followed by ``closing_id``, in pieces of at
     most ``size``: one row per piece with its document's ids before it
@@ -86,7 +80,7 @@ def tokenised_pieces(docs: DataFrame, definition: str, size: int = 2048, closing
     closing = np.array([closing_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(shared)
+        tokens = remembered(shared, lambda: WordTokens(shared.value))
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)

@@ -13,7 +13,6 @@ that shows no sign of toxicity.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewatch.llm.common import chosen
+from dosewatch.llm.common import chosen, remembered
 
 #: Labelled documents that are learnt from, and their longest text.
 SAMPLE_DOCS, SAMPLE_CHARS = 16_000, 20_000
@@ -134,18 +133,13 @@ def train(docs: DataFrame, labels: DataFrame) -> Detector:
     return fit_detector([r.text for r in rows], [r.toxic for r in rows])
 
 
-@functools.lru_cache(maxsize=2)
-def _detector(shared) -> Detector:
-    return shared.value
-
-
 def score_toxicity(docs: DataFrame, detector: Detector) -> DataFrame:
     """``doc_id`` and ``score`` (the probability that a text is toxic) for every
     row of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(detector)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = _detector(shared)
+        local = remembered(shared, lambda: shared.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
