@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class _Memo(dict):
+    """A dictionary that works out what it lacks."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        return self.find(key)
+
+
 class BytePairCodec:
     """Encodes and decodes with the byte-level vocabulary ``ranks``."""
 
@@ -55,7 +66,7 @@ class BytePairCodec:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(SPLIT)
-        self._memo: dict[str, bytes] = {}
+        self._memo = _Memo(self._chunk)
         self._older: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -110,7 +121,7 @@ class BytePairCodec:
             if len(pieces) == 1:
                 packed = array("i", self.merge(chunk.encode())).tobytes()
             else:
-                packed = b"".join([self._memo.get(p) or self._chunk(p) for p in pieces])
+                packed = b"".join(map(self._memo.__getitem__, pieces))
         if len(chunk) <= MEMO_KEY:
             if len(self._memo) >= MEMO_ENTRIES:
                 self._older = dict(self._memo)
@@ -120,8 +131,7 @@ class BytePairCodec:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text."""
-        memo, chunk = self._memo, self._chunk
-        return np.frombuffer(b"".join([memo.get(c) or chunk(c) for c in COARSE.findall(text or "")]), np.int32)
+        return np.frombuffer(b"".join(map(self._memo.__getitem__, COARSE.findall(text or ""))), np.int32)
 
     def decode(self, ids) -> bytes:
         """The bytes that ``ids`` stand for."""

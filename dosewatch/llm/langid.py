@@ -35,7 +35,7 @@ SAMPLE_DOCS, SAMPLE_CHARS = 400, 20_000
 #: has so many letters.
 SLACK, SURE_LETTERS = 1.15, 20
 #: Strings between white space that a task remembers the entropies of.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
 #: How fast the score falls as other languages come near.
 SHARPNESS = 8.0
 
@@ -168,10 +168,10 @@ class Identifier:
             self._forget()
         memo = self._memo
         chunks = [(t or "").split() for t in texts]
-        new = list({c for one in chunks for c in one if c not in memo})
+        new = list(set().union(*chunks).difference(memo))
         memo.update(zip(new, range(len(memo), len(memo) + len(new))))
         self._rows = np.concatenate([self._rows, self.models.entropies(new)])
-        return np.stack([self._rows[[memo[c] for c in one]].sum(0) if one else np.zeros(self._rows.shape[1])
+        return np.stack([self._rows[np.fromiter(map(memo.__getitem__, one), int, len(one))].sum(0) if one else np.zeros(self._rows.shape[1])
                          for one in chunks])
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:

@@ -38,7 +38,7 @@ TOKENS, TREES, LEVELS, STEPS = 128, 10, 3, 3
 #: Largest node whose members are all compared.
 SMALL_NODE = 32
 #: Words that a task remembers the hashes of.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
 
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 63, TOKENS, np.uint64) << np.uint64(1) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -63,7 +63,7 @@ class Shingler:
         memo = self._memo
         if len(memo) > MEMO_ENTRIES:
             memo.clear()
-        for w in {w for w in words if w not in memo}:
+        for w in set(words).difference(memo):
             memo[w] = xxhash.xxh3_64_intdigest(w)
         hashes = np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
         size = min(self.words, len(words))

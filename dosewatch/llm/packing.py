@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from dosewatch.llm.common import remembered, shuffle_partitions
 
 #: Words, and strings between blanks, whose ids a task remembers.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
 #: Marks that often follow a word.
 MARKS = frozenset(".,;:!?")
 
@@ -67,8 +67,8 @@ class WordTokens:
             self._chunks.clear()
         memo = self._chunks
         chunks = [(t or "").split(" ") for t in texts]
-        self._encode_new({c for one in chunks for c in one if c not in memo})
-        return [b"".join([memo[c] for c in one]) for one in chunks]
+        self._encode_new(set().union(*chunks).difference(memo))
+        return [b"".join(map(memo.__getitem__, one)) for one in chunks]
 
 
 def tokenised_pieces(docs: DataFrame, definition: str, size: int = 2048, closing_id: int = 1) -> DataFrame:

@@ -39,7 +39,7 @@ LENGTH, ANCHOR = 50, 24
 #: Text whose pieces one task matches, and text that is suffix-sorted at a time.
 MATCH_BYTES, SORT_BYTES = 1 << 25, 1 << 16
 #: Text that is scanned for anchors at a time.
-SCAN_BYTES = 1 << 22
+SCAN_BYTES = 1 << 20
 
 _ENTRY = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("stop", "<i8")])
 _BYTE_CODES = np.random.default_rng(50).integers(0, 1 << 63, 256, np.uint64)
@@ -222,8 +222,8 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 2048):
-                batch = whole.slice(at, 2048)
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
                 texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
                 first, repeats = _split_repeats(find_pieces(texts, batch.column("doc_id").to_numpy()))
                 bucket = (first["anchor"] % np.uint64(buckets)).astype(np.int64)
