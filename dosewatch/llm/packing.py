@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from dosewatch.llm.common import remembered, shuffle_partitions
 
 #: Words, and strings between blanks, whose ids a task remembers.
-MEMO_ENTRIES = 200_000
+MEMO_ENTRIES = 300_000
 #: Marks that often follow a word.
 MARKS = frozenset(".,;:!?")
 
