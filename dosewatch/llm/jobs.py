@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewatch.llm import byte_bpe, exact_dedup, langid, near_dedup, packing, passage_dedup, toxicity, url_rules, warc
+from dosewatch.llm import byte_bpe, code_search, exact_dedup, langid, near_dedup, packing, passage_dedup, toxicity, url_rules, warc
 from dosewatch.llm.common import held_out, read_table, scratch_path, staged
 
 #: The curated address rules of the page filter.
@@ -96,3 +96,11 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """What is left of each document without the passages that earlier ones hold."""
     return passage_dedup.cut_repeats(read_table(spark, location, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The ``k`` embeddings whose binary codes are nearest to those of every
+    embedding whose id is divisible by 100."""
+    vectors = read_table(spark, location, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    return code_search.nearest_codes(vectors, vectors.where("id % 100 = 0"), dimensions, k)

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dosewatch.llm import (byte_bpe, exact_dedup, langid, near_dedup, packing, passage_dedup, toxicity, url_rules, warc)
+from dosewatch.llm import (byte_bpe, code_search, exact_dedup, langid, near_dedup, packing, passage_dedup, toxicity, url_rules, warc)
 
 SCHEMA = "doc_id long, text string, digest string, keep_id long"  # two columns that operators use too
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -205,3 +205,18 @@ def test_addresses(spark):
     assert rows[4] == ("s.net", "/ads/1", None, "block")  # by what the judged addresses have in common
     assert rows[5:] == [("", "", None, "allow"), ("", "", None, "allow"), ("org", "", None, "allow")]
     assert url_rules.judge_urls(pages.where(F.lit(False)), rules).count() == 0
+
+
+def test_nearest_codes_match_brute_force(spark):
+    rnd = random.Random(8)
+    vectors = [[rnd.uniform(-1, 1) for _ in range(20)] for _ in range(60)]
+    vectors += [vectors[0]] * 5
+    frame = spark.createDataFrame([*enumerate(vectors), (900, None)], "id long, vector array<double>")
+    found = {}
+    for r in code_search.nearest_codes(frame, frame.where("id % 10 = 0"), 20, k=3).collect():
+        found.setdefault(r.query_id, []).append((r.distance, r.id))
+    assert len(found) == 7
+    for i, got in found.items():
+        near = sorted((sum((a > 0) != (b > 0) for a, b in zip(v, vectors[i])), j) for j, v in enumerate(vectors))
+        assert sorted(got) == near[:3]
+    assert code_search.nearest_codes(frame.where("id < 0"), frame.where("id < 0"), 20).count() == 0
