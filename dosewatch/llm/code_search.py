@@ -1,11 +1,11 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
 A vector's code has one bit per dimension, its sign.  Codes are cut into parts,
-about as long as the logarithm of their number so that few codes share a part's
-value, and indexed by each part.  Codes that differ in fewer than parts x (r + 1)
-bits agree up to r bits in some part, so looking up all values within r bits of
-each part of a query finds every one of them.  The radius r grows, for the codes
-that need it, until the k-th distance found is covered.
+so long that a handful of them share a part's value, and indexed by each part.
+All values within r bits of each part of a query are looked up, and r grows.  Of
+m parts, numbered from 0, two codes that differ in d bits or fewer have one, p, in
+which they differ in r bits with m r + p <= d, or there would be more than d in
+all.  So a search ends when no such r and p are left for the k-th distance found.
 
 Null vectors are neither found nor searched for; null dimensions count as zero.
 Ties go to the smallest id, and a query finds itself.  Of equal codes only the k
@@ -25,11 +25,14 @@ from dosewatch.llm.common import staged
 
 #: Longest part, in bits: its values are integers.
 LONGEST_PART = 30
+#: Codes that share a part's value, on average: to look a value up costs as much
+#: as to compare several codes.
+SHARING = 8
 
 
 def part_bits(codes: int, dimensions: int) -> int:
     """Bits of each part when ``codes`` of them are indexed."""
-    parts = max(round(dimensions / log2(codes + 2)), -(-dimensions // LONGEST_PART), 1)
+    parts = max(round(dimensions / log2(codes / SHARING + 2)), -(-dimensions // LONGEST_PART), 1)
     return -(-dimensions // parts)
 
 
@@ -64,6 +67,7 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, dimensions: int, k: in
     waiting, top = asked.select("wanted", F.lit(dimensions).alias("farthest")).distinct(), None
     for radius in range(width + 1):
         probes = (waiting.select("wanted", "farthest", F.posexplode("wanted").alias("part", "own"))
+                  .where(F.col("part") + parts * radius <= F.col("farthest"))
                   .withColumn("flip", F.explode(_flips(width, radius)))
                   .select("wanted", "farthest", "part", F.col("own").bitwiseXOR(F.col("flip")).alias("value")))
         # A code counts in the first of its nearest parts alone, so once in all
