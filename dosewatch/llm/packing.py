@@ -40,9 +40,25 @@ class WordTokens:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        vocabulary = self._tokenizer.get_vocab()
+        self._closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._chunks: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters.  Encodes them as one text, which takes half as
+        long, and parts it after each token that closes a word."""
+        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = 4 * (np.flatnonzero(self._closes_word[ids]) + 1)
+        if len(ends) != len(words):  # lower case has turned a letter into a letter and a mark
+            return self._encode_each(words)
+        joined, ends = ids.tobytes(), ends.tolist()
+        return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _encode_new(self, chunks: set[str]) -> None:
         """Puts the ids of ``chunks`` into the memo.  Letters never merge with a
         mark after them and the vocabulary has no capitals, so a word is encoded
@@ -56,9 +72,11 @@ class WordTokens:
         if len(self._words) > MEMO_ENTRIES:
             self._words.clear()
         words = self._words
-        new = list({p for pair in parts.values() for p in pair if p not in words})
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        words.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, found))
+        new = {p for pair in parts.values() for p in pair if p not in words}
+        letters = [p for p in new if p.isalpha()]
+        others = list(new.difference(letters))
+        words.update(zip(letters, self._encode_words(letters)))
+        words.update(zip(others, self._encode_each(others)))
         self._chunks.update((c, words[word] + words[mark]) for c, (word, mark) in parts.items())
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:

@@ -53,7 +53,9 @@ def test_byte_bpe_matches_the_public_library(spark, texts):
 def test_packing_places_every_token_once(spark, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
+    texts = [*texts, "İstanbul ILIK Ǆ ﬁne ß 한국 日本語 don't naïve nai\u0308ve x² <|endoftext|> a's ΟΔΟΣ."]
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
     pieces = packing.tokenised_pieces(docs(spark, texts), definition, size=256)
     rows = packing.pack(pieces, size=256).collect()
     found, sequences = {}, {}
