@@ -13,9 +13,12 @@ repeat a document are packed once each.
 
 from __future__ import annotations
 
-from array import array
+import re
+import sys
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +28,28 @@ from tokenizers import Tokenizer
 
 from dosewatch.llm.common import remembered, shuffle_partitions
 
-#: Words, and strings between blanks, whose ids a task remembers.
+#: Words whose ids a task remembers.
 MEMO_ENTRIES = 300_000
-#: Marks that often follow a word.
-MARKS = frozenset(".,;:!?")
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
+def _word_pattern(last: int) -> re.Pattern:
+    """What the tokenizer treats as one word: a contraction's end, letters, one
+    digit or other marks.  For texts whose characters go up to code ``last``."""
+    kinds = {"L": "", "N": "", " ": ""}
+    codes = range(last + 1)
+    for kind, run in groupby(codes, lambda i: " " if chr(i).isspace() and i not in range(28, 32) else unicodedata.category(chr(i))[0]):
+        if kind in kinds:
+            ends = list(run)
+            kinds[kind] += f"\\U{ends[0]:08x}-\\U{ends[-1]:08x}"
+    letters, digits, blanks = kinds.values()
+    return re.compile(f"'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[{letters}]+|[{digits}]|[^{letters}{digits}{blanks}]+")
+
+
 class WordTokens:
-    """Ids of whole texts by a tokenizer that drops white space, so that what
-    lies between blanks can be encoded once and remembered."""
+    """Ids of whole texts by a tokenizer that closes every word and drops white
+    space, so that each word can be encoded once and remembered."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -43,50 +57,39 @@ class WordTokens:
         vocabulary = self._tokenizer.get_vocab()
         self._closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._chunks: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._western, self._any = _word_pattern(255), _word_pattern(sys.maxunicode)
+        self._memo: dict[str, bytes] = {}
+
+    def _words(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self._any.findall(unicodedata.normalize("NFC", text))
+        return self._western.findall(text.lower())
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters.  Encodes them as one text, which takes half as
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        """Ids of each of ``words``.  Encodes them as one text, which takes half as
         long, and parts it after each token that closes a word."""
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
-        ends = 4 * (np.flatnonzero(self._closes_word[ids]) + 1)
-        if len(ends) != len(words):  # lower case has turned a letter into a letter and a mark
-            return self._encode_each(words)
-        joined, ends = ids.tobytes(), ends.tolist()
+        ids = self._encode(" ".join(words))
+        ends = (4 * (np.flatnonzero(self._closes_word[ids]) + 1)).tolist()
+        joined = ids.tobytes()
         return [joined[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_new(self, chunks: set[str]) -> None:
-        """Puts the ids of ``chunks`` into the memo.  Letters never merge with a
-        mark after them and the vocabulary has no capitals, so a word is encoded
-        once for all its forms."""
-        parts = {}
-        for chunk in chunks:
-            word, mark = (chunk[:-1], chunk[-1]) if chunk[-1:] in MARKS else (chunk, "")
-            if not word.isalpha():
-                word, mark = chunk, ""
-            parts[chunk] = word.lower() if word.isascii() else word, mark
-        if len(self._words) > MEMO_ENTRIES:
-            self._words.clear()
-        words = self._words
-        new = {p for pair in parts.values() for p in pair if p not in words}
-        letters = [p for p in new if p.isalpha()]
-        others = list(new.difference(letters))
-        words.update(zip(letters, self._encode_words(letters)))
-        words.update(zip(others, self._encode_each(others)))
-        self._chunks.update((c, words[word] + words[mark]) for c, (word, mark) in parts.items())
-
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Unsigned 32-bit ids of each text, little-endian."""
-        if len(self._chunks) > MEMO_ENTRIES:
-            self._chunks.clear()
-        memo = self._chunks
-        chunks = [(t or "").split(" ") for t in texts]
-        self._encode_new(set().union(*chunks).difference(memo))
-        return [b"".join(map(memo.__getitem__, one)) for one in chunks]
+        if len(self._memo) > MEMO_ENTRIES:
+            self._memo.clear()
+        memo = self._memo
+        # In lower case this letter becomes two characters, of different kinds, so
+        # what a word is shows only in the whole text.
+        whole = {k: self._encode(t).tobytes() for k, t in enumerate(texts) if t and "\u0130" in t}
+        words = [[] if k in whole else self._words(t or "") for k, t in enumerate(texts)]
+        new = list(set().union(*words).difference(memo))
+        memo.update(zip(new, self._encode_new(new), strict=True))
+        return [whole.get(k) or b"".join(map(memo.__getitem__, one)) for k, one in enumerate(words)]
 
 
 def tokenised_pieces(docs: DataFrame, definition: str, size: int = 2048, closing_id: int = 1) -> DataFrame:
@@ -100,8 +103,8 @@ def tokenised_pieces(docs: DataFrame, definition: str, size: int = 2048, closing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = remembered(shared, lambda: WordTokens(shared.value))
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
+            for at in range(0, whole.num_rows, 128):
+                batch = whole.slice(at, 128)
                 rows = []
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
                                        tokens.encode_batch(batch.column("text").to_pylist())):
