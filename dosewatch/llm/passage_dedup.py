@@ -8,8 +8,9 @@ document with a smaller ``doc_id``.  Three steps find all such strings:
    one anchor form a piece.  Where an earlier document has the same piece, all of
    it goes.
 2. The pieces left at an anchor differ, at the edges of what documents share.
-   Their texts are suffix-sorted together, and the strings in them that are
-   equal then lie side by side.
+   Of these, pieces that agree with no other around the anchor can't share a
+   string.  The texts of the rest are suffix-sorted together, and the strings in
+   them that are equal then lie side by side.
 3. The spans found are cut out of the whole texts.
 
 Suffixes are sorted by linear grouping: suffixes are grouped by their longest
@@ -22,6 +23,7 @@ Null texts count as empty.  Rows that repeat a ``doc_id`` count as one document.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,12 +38,16 @@ from dosewatch.llm.common import shuffle_partitions, staged
 
 #: Bytes that count as a passage, and bytes of an anchor.
 LENGTH, ANCHOR = 50, 24
+#: Each string has its anchor and at least so many bytes before and after it, for
+#: one of these: 0 to 5 before and so 21 or more after, 6 to 12 before, and so on.
+AROUND = ((0, 21), (6, 14), (13, 7), (20, 0))
 #: Text whose pieces one task matches, and text that is suffix-sorted at a time.
 MATCH_BYTES, SORT_BYTES = 1 << 25, 1 << 16
 #: Text that is scanned for anchors at a time.
 SCAN_BYTES = 1 << 20
 
-_ENTRY = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("stop", "<i8")])
+_ENTRY = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("stop", "<i8"),
+                   ("inset", "u1")])  # where the anchor is in the piece
 _BYTE_CODES = np.random.default_rng(50).integers(0, 1 << 63, 256, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -170,6 +176,7 @@ def find_pieces(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
         doc = owner[low + start]
         entries["doc"], entries["start"] = ids[doc], low + start - begins[doc]
         entries["stop"] = entries["start"] + size
+        entries["inset"] = place[new] - inside[new]
         found.append(entries)
     return np.concatenate(found) if found else np.empty(0, _ENTRY)
 
@@ -177,7 +184,13 @@ def find_pieces(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
 def _split_repeats(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first entry of each piece, in order of anchor, and those that a
     document before it makes superfluous."""
-    entries = entries[np.lexsort((entries["doc"], entries["digest"], entries["anchor"]))]
+    order = np.argsort(entries["anchor"])
+    anchor = entries["anchor"][order]
+    same = anchor[1:] == anchor[:-1]
+    shared = np.flatnonzero((np.r_[False, same] | np.r_[same, False])[:len(order)])  # few, so the full sort is short
+    some = entries[order[shared]]
+    order[shared] = order[shared][np.lexsort((some["doc"], some["digest"], some["anchor"]))]
+    entries = entries[order]
     new = np.r_[True, (entries["anchor"][1:] != entries["anchor"][:-1]) | (entries["digest"][1:] != entries["digest"][:-1])][:len(entries)]
     earliest = entries["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
     return entries[new], entries[entries["doc"] > earliest]
@@ -201,7 +214,7 @@ def packed_texts(docs: DataFrame) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
-                bodies = [zstandard.compress((t or "").encode(), 3) for t in batch.column("text").to_pylist()]
+                bodies = [zstandard.compress((t or "").encode(), 1) for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bodies, pa.binary())], names=["doc_id", "body"])
 
     return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, body binary")
@@ -209,9 +222,10 @@ def packed_texts(docs: DataFrame) -> DataFrame:
 
 def _spans(entries: np.ndarray, open_: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(entries[c]) for c in ("doc", "start", "stop")]
-        + [pa.array(entries["anchor"].view(np.int64) if open_ else [None] * len(entries), pa.int64())],
-        names=["doc_id", "start", "stop", "anchor"])
+        [pa.array(np.ascontiguousarray(entries[c])) for c in ("doc", "start", "stop")]
+        + [pa.array(entries["anchor"].astype(np.int64) if open_ else [None] * len(entries), pa.int64()),
+           pa.array(entries["inset"].astype(np.int32))],
+        names=["doc_id", "start", "stop", "anchor", "inset"])
 
 
 def repeated_pieces(docs: DataFrame) -> DataFrame:
@@ -253,7 +267,7 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
             yield _spans(first[np.r_[False, same] | np.r_[same, False]], True)
 
     return (docs.select("doc_id", "text").mapInArrow(deal, "bucket long, settled boolean, entries binary")
-            .repartition(buckets, "bucket").mapInArrow(match, "doc_id long, start long, stop long, anchor long"))
+            .repartition(buckets, "bucket").mapInArrow(match, "doc_id long, start long, stop long, anchor long, inset int"))
 
 
 def shared_strings(text: bytes, ends: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -274,18 +288,34 @@ def shared_strings(text: bytes, ends: np.ndarray, ids: np.ndarray) -> np.ndarray
     return order[doc > earliest]
 
 
+def may_share(pieces: list[tuple[bytes, int]]) -> list[bool]:
+    """Whether each piece, given with the place of its anchor, agrees with another
+    on what a shared string would have AROUND the anchor."""
+    agree = [False] * len(pieces)
+    for before, after in AROUND:
+        parts = [text[at - before:at + ANCHOR + after] if before <= at <= len(text) - ANCHOR - after else None
+                 for text, at in pieces]
+        times = Counter(parts)
+        times[None] = 0
+        agree = [known or times[part] > 1 for known, part in zip(agree, parts)]
+    return agree
+
+
 def shared_edges(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Spans within ``pieces`` that pieces of earlier documents at the same anchor share."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
-                rows = [(p["anchor"], r["doc_id"], p["start"], text[p["start"]:p["stop"]])
+                rows = [(p["anchor"], r["doc_id"], p["start"], text[p["start"]:p["stop"]], p["inset"])
                         for r in whole.slice(at, 256).to_pylist() for text in [zstandard.decompress(r["body"])] for p in r["pieces"]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
-                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["anchor", "doc_id", "start", "piece"])
+                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32()))], names=["anchor", "doc_id", "start", "piece", "inset"])
 
     def compare(rows: list[tuple]) -> pa.RecordBatch:
+        rows = [r for r, may in zip(rows, may_share([r[3:] for r in rows])) if may]
+        if not rows:
+            return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, names=["doc_id", "start", "stop"])
         text, ends = b"".join([r[3] for r in rows]), np.cumsum([len(r[3]) for r in rows])
         ids, starts = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
         at = shared_strings(text, ends, ids)
@@ -306,22 +336,21 @@ def shared_edges(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         if rows:
             yield compare(rows)
 
-    by_doc = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("pieces"))
+    by_doc = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "anchor", "inset")).alias("pieces"))
     return (packed_texts(docs).join(by_doc, "doc_id")
-            .mapInArrow(cut, "anchor long, doc_id long, start long, piece binary")
+            .mapInArrow(cut, "anchor long, doc_id long, start long, piece binary, inset int")
             .repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(sort, "doc_id long, start long, stop long"))
 
 
-def _merged(spans: list[dict]) -> list[tuple[int, int]]:
-    """``spans`` in order, those that touch or overlap joined."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(stop, out[-1][1])
-        else:
-            out.append((start, stop))
-    return out
+def _merged(start: np.ndarray, stop: np.ndarray) -> list[tuple[int, int]]:
+    """Spans in order, those that touch or overlap joined."""
+    if not len(start):
+        return []
+    order = np.argsort(start)
+    start, reach = start[order], np.maximum.accumulate(stop[order])
+    apart = start[1:] > reach[:-1]
+    return list(zip(start[np.r_[True, apart]].tolist(), reach[np.r_[apart, True]].tolist()))
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -336,11 +365,15 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 rows = []
-                for r in whole.slice(at, 256).to_pylist():
-                    text, runs = zstandard.decompress(r["body"]), _merged(r["spans"] or [])
+                batch = whole.slice(at, 256)
+                spans = batch.column("spans")
+                start, stop = (spans.values.field(k).to_numpy() for k in (0, 1))
+                limits = spans.offsets.to_pylist()
+                for doc_id, body, a, b in zip(batch.column("doc_id").to_pylist(), batch.column("body").to_pylist(), limits, limits[1:]):
+                    text, runs = zstandard.decompress(body), _merged(start[a:b], stop[a:b])
                     edges = [0, *[x for run in runs for x in run], len(text)]
                     kept = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])])
-                    rows.append((r["doc_id"], len(text), len(text) - len(kept), len(runs), kept))
+                    rows.append((doc_id, len(text), len(text) - len(kept), len(runs), kept))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(),) * 4 + (pa.binary(),))],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
