@@ -27,10 +27,9 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +45,7 @@ MATCH_BYTES, SORT_BYTES = 1 << 25, 1 << 16
 #: Text that is scanned for anchors at a time.
 SCAN_BYTES = 1 << 20
 
-_ENTRY = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("stop", "<i8"),
+_ENTRY = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("size", "u1"),
                    ("inset", "u1")])  # where the anchor is in the piece
 _BYTE_CODES = np.random.default_rng(50).integers(0, 1 << 63, 256, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -172,10 +171,10 @@ def find_pieces(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
         for offset in range(0, 2 * LENGTH, ANCHOR):  # covers the longest piece
             digest = _mixed(digest + hashes[start + np.minimum(offset, size - ANCHOR)])
         entries = np.empty(len(new), _ENTRY)
-        entries["anchor"], entries["digest"] = hashes[place[new]], digest
+        entries["anchor"], entries["digest"] = hashes[place[new]], digest >> np.uint64(16)  # zero bytes compress well
         doc = owner[low + start]
         entries["doc"], entries["start"] = ids[doc], low + start - begins[doc]
-        entries["stop"] = entries["start"] + size
+        entries["size"] = size
         entries["inset"] = place[new] - inside[new]
         found.append(entries)
     return np.concatenate(found) if found else np.empty(0, _ENTRY)
@@ -207,22 +206,26 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(columns.T).view(_ENTRY)[:, 0]
 
 
-def packed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the compressed UTF-8 ``body`` of each text, for shuffles."""
+def packed_texts(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``doc_id``, the compressed UTF-8 ``body`` of each text, for shuffles, and
+    what is ``carried`` along as one struct."""
+    given = docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *carried).alias("carried"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 bodies = [zstandard.compress((t or "").encode(), 1) for t in batch.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bodies, pa.binary())], names=["doc_id", "body"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bodies, pa.binary()), batch.column("carried")],
+                                                 names=["doc_id", "body", "carried"])
 
-    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, body binary")
+    return given.mapInArrow(pack, T.StructType([
+        T.StructField("doc_id", T.LongType()), T.StructField("body", T.BinaryType()), given.schema["carried"]]))
 
 
 def _spans(entries: np.ndarray, open_: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.ascontiguousarray(entries[c])) for c in ("doc", "start", "stop")]
+        [pa.array(np.ascontiguousarray(c)) for c in (entries["doc"], entries["start"], entries["start"] + entries["size"])]
         + [pa.array(entries["anchor"].astype(np.int64) if open_ else [None] * len(entries), pa.int64()),
            pa.array(entries["inset"].astype(np.int32))],
         names=["doc_id", "start", "stop", "anchor", "inset"])
@@ -353,9 +356,11 @@ def _merged(start: np.ndarray, stop: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(start[np.r_[True, apart]].tolist(), reach[np.r_[apart, True]].tolist()))
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, *carried: Column, whole_characters: bool = False) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (runs removed) and ``kept``, the bytes that are left."""
+    ``n_spans`` (runs removed), ``kept``, the bytes that are left, and the struct
+    ``carried``.  With ``whole_characters``, a character that loses part of its
+    bytes isn't kept."""
     found = staged(repeated_pieces(docs), "repeated-pieces")
     edges = shared_edges(docs, found.where("anchor is not null"))
     spans = (found.where("anchor is null").select("doc_id", "start", "stop").unionByName(edges)
@@ -373,26 +378,26 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                     text, runs = zstandard.decompress(body), _merged(start[a:b], stop[a:b])
                     edges = [0, *[x for run in runs for x in run], len(text)]
                     kept = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])])
+                    if whole_characters and runs:
+                        kept = kept.decode(errors="ignore").encode()
                     rows.append((doc_id, len(text), len(text) - len(kept), len(runs), kept))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(),) * 4 + (pa.binary(),))],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(),) * 4 + (pa.binary(),))] + [batch.column("carried")],
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
 
-    return packed_texts(docs).join(spans, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-
-
-@F.pandas_udf(T.StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """The characters whose bytes are all there."""
-    return kept.map(lambda b: b.decode(errors="ignore"))
+    texts = packed_texts(docs, *carried)
+    numbers = [T.StructField(c, T.LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")]
+    return texts.join(spans, "doc_id", "left").mapInArrow(
+        cut, T.StructType([*numbers, T.StructField("kept", T.BinaryType()), texts.schema["carried"]]))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text`` and ``n_chars``, if
     there is one, counted anew.  A character that loses part of its bytes goes."""
-    kept = cut_repeats(docs).where("n_removed > 0").select("doc_id", whole_characters("kept").alias("kept"))
-    rest = docs.join(kept.dropDuplicates(["doc_id"]).withColumnRenamed("kept", "text_kept_"), "doc_id", "left")
-    text = F.coalesce("text_kept_", "text")
-    counted = {"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return rest.withColumns({"text": text, **counted}).select(docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    kept = cut_repeats(docs, F.col("text").isNull().alias("no text"), F.struct(*others).alias("others"), whole_characters=True)
+    text = F.when(~F.col("carried")["no text"], F.col("kept").cast("string"))
+    found = {c: F.col("carried")["others"][c] for c in others} | {"text": text}
+    if "n_chars" in docs.columns:
+        found["n_chars"] = F.when(F.col("n_removed") > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(found["n_chars"])
+    return kept.select(*[found[c].alias(c) for c in docs.columns])

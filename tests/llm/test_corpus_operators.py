@@ -141,6 +141,8 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert passage_dedup.cut_repeats(docs(spark, [])).count() == 0
     left = passage_dedup.drop_repeated_passages(docs(spark, texts))
     assert left.columns == ["doc_id", "text", "digest", "keep_id"] and left.count() == len(texts)
+    whole = {i: None if texts[i] is None else kept.decode(errors="ignore") for i, (_, _, kept) in expected.items()}
+    assert {r.doc_id: r.text for r in left.collect()} == whole
 
 
 def test_archives_round_trip(spark, scratch):
