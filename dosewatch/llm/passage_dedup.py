@@ -23,7 +23,6 @@ Null texts count as empty.  Rows that repeat a ``doc_id`` count as one document.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -181,8 +180,8 @@ def find_pieces(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
 
 
 def _split_repeats(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first entry of each piece, in order of anchor, and those that a
-    document before it makes superfluous."""
+    """The entries of each piece in the earliest document that has it, in order of
+    anchor, and those in later documents."""
     order = np.argsort(entries["anchor"])
     anchor = entries["anchor"][order]
     same = anchor[1:] == anchor[:-1]
@@ -191,8 +190,19 @@ def _split_repeats(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order[shared] = order[shared][np.lexsort((some["doc"], some["digest"], some["anchor"]))]
     entries = entries[order]
     new = np.r_[True, (entries["anchor"][1:] != entries["anchor"][:-1]) | (entries["digest"][1:] != entries["digest"][:-1])][:len(entries)]
-    earliest = entries["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
-    return entries[new], entries[entries["doc"] > earliest]
+    later = entries["doc"] > entries["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
+    return entries[~later], entries[later]
+
+
+def _contested(entries: np.ndarray) -> np.ndarray:
+    """Those of ``entries``, in order of anchor, whose anchor several documents
+    have, each once."""
+    new = np.flatnonzero(np.r_[True, entries["anchor"][1:] != entries["anchor"][:-1]])
+    several = np.minimum.reduceat(entries["doc"], new) < np.maximum.reduceat(entries["doc"], new)
+    found = entries[np.repeat(several, np.diff(np.r_[new, len(entries)]))]
+    found = found[np.lexsort((found["start"], found["doc"]))]
+    again = (found["doc"][1:] == found["doc"][:-1]) & (found["start"][1:] == found["start"][:-1])  # rows may repeat a document
+    return found[np.r_[True, ~again][:len(found)]]
 
 
 def _packed(entries: np.ndarray) -> bytes:
@@ -266,8 +276,7 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
         if waiting:
             first, repeats = _split_repeats(np.concatenate(waiting))
             yield _spans(repeats, False)
-            same = first["anchor"][1:] == first["anchor"][:-1]
-            yield _spans(first[np.r_[False, same] | np.r_[same, False]], True)
+            yield _spans(_contested(first), True)
 
     return (docs.select("doc_id", "text").mapInArrow(deal, "bucket long, settled boolean, entries binary")
             .repartition(buckets, "bucket").mapInArrow(match, "doc_id long, start long, stop long, anchor long, inset int"))
@@ -291,16 +300,17 @@ def shared_strings(text: bytes, ends: np.ndarray, ids: np.ndarray) -> np.ndarray
     return order[doc > earliest]
 
 
-def may_share(pieces: list[tuple[bytes, int]]) -> list[bool]:
-    """Whether each piece, given with the place of its anchor, agrees with another
-    on what a shared string would have AROUND the anchor."""
+def may_share(pieces: list[tuple[int, bytes, int]]) -> list[bool]:
+    """Whether each piece, given with its document and the place of its anchor,
+    agrees with one of another document on what a shared string would have AROUND
+    the anchor."""
     agree = [False] * len(pieces)
     for before, after in AROUND:
         parts = [text[at - before:at + ANCHOR + after] if before <= at <= len(text) - ANCHOR - after else None
-                 for text, at in pieces]
-        times = Counter(parts)
-        times[None] = 0
-        agree = [known or times[part] > 1 for known, part in zip(agree, parts)]
+                 for _, text, at in pieces]
+        owners = dict(zip(parts, (doc for doc, _, _ in pieces)))
+        shared = {part for part, (doc, _, _) in zip(parts, pieces) if owners[part] != doc} - {None}
+        agree = [known or part in shared for known, part in zip(agree, parts)]
     return agree
 
 
@@ -316,7 +326,7 @@ def shared_edges(docs: DataFrame, pieces: DataFrame) -> DataFrame:
                     zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32()))], names=["anchor", "doc_id", "start", "piece", "inset"])
 
     def compare(rows: list[tuple]) -> pa.RecordBatch:
-        rows = [r for r, may in zip(rows, may_share([r[3:] for r in rows])) if may]
+        rows = [r for r, may in zip(rows, may_share([(r[1], *r[3:]) for r in rows])) if may]
         if not rows:
             return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, names=["doc_id", "start", "stop"])
         text, ends = b"".join([r[3] for r in rows]), np.cumsum([len(r[3]) for r in rows])

@@ -128,7 +128,8 @@ def test_suffix_order():
         assert passage_dedup.sort_suffixes(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_passages_match_brute_force(spark, texts):
+def without_repeats(texts):
+    """By brute force: bytes removed, runs removed and what is left of each text."""
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -136,6 +137,11 @@ def test_repeated_passages_match_brute_force(spark, texts):
         gone = {p + k for p, s in enumerate(strings) if s in seen for k in range(50)}
         seen.update(strings)
         expected[i] = (len(gone), sum(p - 1 not in gone for p in gone), bytes(b for p, b in enumerate(data) if p not in gone))
+    return expected
+
+
+def test_repeated_passages_match_brute_force(spark, texts):
+    expected = without_repeats(texts)
     rows = passage_dedup.cut_repeats(docs(spark, texts)).collect()
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
     assert passage_dedup.cut_repeats(docs(spark, [])).count() == 0
@@ -145,6 +151,17 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert {r.doc_id: r.text for r in left.collect()} == whole
 
 
+def test_every_occurrence_of_a_passage_goes(spark):
+    """Also if the earlier document is in another partition."""
+    rnd = random.Random(9)
+    line, edge = sentence(rnd, 30), sentence(rnd, 12)
+    texts = [f"{line} one {edge} {'-' * 90}",
+             f"{line} two {line} three {line} four {'-' * 200} five {'-' * 70}" + f" six {edge} seven" * 3]
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 2), "doc_id long, text string")
+    rows = passage_dedup.cut_repeats(apart).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == without_repeats(texts)
+
+
 def test_archives_round_trip(spark, scratch):
     html = [None, "", "short", "short", "é" * 600, "é" * 600, "é" * 600, *[f"<p>{k}</p>" * 200 for k in range(40)]]
     pages = spark.createDataFrame([(i, f"http://a.example/ {i}" if i else None, h) for i, h in enumerate(html)],
