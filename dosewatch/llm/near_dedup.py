@@ -7,11 +7,12 @@ class and are represented by their smallest ``doc_id`` from then on.
 Independent trees branch the classes: each node chooses one or two of the
 documents' minwise tokens, by a hash of its own path, and a document goes to the
 child of each token it has there.  That keeps similar pairs together at any
-depth while others part.  The members of small nodes are all compared.  Larger
-nodes branch again; those that stay large when the tree ends hold copies of one
-text, and their members are compared with the most central one, which is the
-member that the most such nodes share.  Every candidate pair is confirmed on the
-full sets before it links anything.
+depth while others part.  The members of small nodes are all compared.  In a
+larger node, all are compared with the most central one, which is the member that
+the most such nodes share.  If that doesn't link them all, as among texts that
+share a template, the others branch again, until no large node is left.  Members
+that are linked already aren't compared again.  Every candidate pair is confirmed
+on the full sets before it links anything.
 
 Null texts and texts without words have an empty set and are linked with nothing.
 Rows that repeat a document share its component.
@@ -20,23 +21,27 @@ Rows that repeat a document share its component.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewatch.llm.common import remembered, staged
 
-#: Minwise tokens per document, independent trees, levels that a node branches
-#: at a time and how often it does.  A pair of similarity 0.8 stays together in
-#: a tree's first small nodes with probability 0.64, so it escapes ten trees once
-#: in 30,000 times.
-TOKENS, TREES, LEVELS, STEPS = 128, 10, 3, 3
-#: Largest node whose members are all compared.
-SMALL_NODE = 32
+#: Minwise tokens per document, independent trees, and levels that a node branches
+#: at a time.  A pair of similarity 0.8 stays together for that many levels of a
+#: tree with probability 0.64, so it escapes ten trees once in 30,000 times.
+TOKENS, TREES, LEVELS = 128, 10, 3
+#: Where a tree starts.
+ROOT = "cast(tree as long) * 7919 + 1"
+#: Largest node whose members are all compared, at first and once it has branched
+#: again: then its members have much in common and part slowly.
+SMALL_NODE, SMALL_FAMILY = 32, 128
 #: Words that a task remembers the hashes of.
 MEMO_ENTRIES = 200_000
 
@@ -103,9 +108,21 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, set_digest binary, tokens binary")
 
 
+def trees_for(depth: int) -> int:
+    """Trees that a pair of similarity 0.8 escapes as rarely at ``depth`` levels as
+    it escapes TREES at the first LEVELS."""
+    parted, first = 0.0, 0.0
+    for level in range(1, depth + 1):
+        one = 0.2 + 0.8 * parted  # through one token: it differs, or they part below
+        parted = 0.75 * one + 0.25 * one * one
+        if level == LEVELS:
+            first = parted
+    return math.ceil(TREES * math.log(first) / math.log(parted))
+
+
 def branch(nodes: DataFrame) -> DataFrame:
     """The nodes that each row of ``nodes`` (``node``, ``id``, ``n_shingles``,
-    ``tokens``) reaches LEVELS further down."""
+    ``group``, ``tokens``) reaches LEVELS further down."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,40 +139,15 @@ def branch(nodes: DataFrame) -> DataFrame:
                 choice = _mixed(node + second) % np.uint64(TOKENS)
                 node = _mixed(_mixed(node) ^ (choice << np.uint64(16) | tokens[row, choice.astype(int)]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(node.view(np.int64)), batch.column("id").take(pa.array(row)), batch.column("n_shingles").take(pa.array(row))],
-                names=["node", "id", "n_shingles"])
-
-    return nodes.select("node", "id", "n_shingles", "tokens").mapInArrow(descend, "node long, id long, n_shingles long")
-
-
-def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ``classes`` (``id``, ``n_shingles``, ``tokens``) that may be similar."""
-    trees = F.explode(F.array(*[F.lit(t * 7919 + 1).cast("long") for t in range(TREES)]))
-    nodes = classes.withColumn("node", trees)
-    found = None
-    for step in range(STEPS):
-        members = staged(branch(nodes), "tree-nodes")
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        members = staged(members.join(sizes, "node"), "shared-nodes")
-        small = members.where(F.col("size") <= SMALL_NODE)
-        other = small.select("node", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))
-        alike = ((F.col("id") < F.col("b")) & (100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b")))
-        pairs = small.join(other, "node").where(alike).select(F.col("id").alias("a"), "b")
-        found = pairs if found is None else found.unionByName(pairs)
-        large = members.where(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
-            return found.distinct()
-        nodes = large.select("node", "id").distinct().join(classes, "id")
-    shared = large.select("node", "id").distinct()
-    central = shared.groupBy("id").agg(F.count("*").alias("nodes"))
-    hubs = (shared.join(central, "id").groupBy("node")
-            .agg(F.max(F.struct("nodes", (-F.col("id")).alias("least"))).alias("hub")).select("node", (-F.col("hub.least")).alias("hub")))
-    stars = shared.join(hubs, "node").where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    return found.unionByName(stars).distinct()
-
-
-def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets share at least ``percent`` per cent of their union."""
+                [pa.array(node.view(np.int64)), *[batch.column(c).take(pa.array(row)) for c in ("id", "n_shingles", "group")]],
+                names=["node", "id", "n_shingles", "group"])
+
+    return nodes.select("node", "id", "n_shingles", "group", "tokens").mapInArrow(
+        descend, "node long, id long, n_shingles long, group long")
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents with these ``ids`` (``doc_id``)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = remembered(("shingles", words), lambda: Shingler(words))
@@ -164,6 +156,13 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
                 [batch.column("doc_id"), pa.array([shingler(t).tobytes() for t in batch.column("text").to_pylist()], pa.binary())],
                 names=["doc_id", "shingles"])
 
+    return staged(docs.select("doc_id", "text").join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                  .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose full ``sets`` share at least ``percent`` per cent of their union."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -173,12 +172,94 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = staged(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
-    return (pairs.join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .select("a", "b", "x", "y").mapInArrow(confirm, "a long, b long"))
+    return staged(pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+                  .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+                  .select("a", "b", "x", "y").mapInArrow(confirm, "a long, b long"), "confirmed-links")
+
+
+def _alike(n: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar."""
+    return 100 * F.least(n, other) >= percent * F.greatest(n, other)
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The nodes of ``members`` that hold more than one group, with their ``size``."""
+    return (members.groupBy("node").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
+            .where("low < high").select("node", "size"))
+
+
+def compare_with_hubs(large: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links between the most central member of each node in ``large`` and the
+    others, and what is left to compare: the other members of nodes that these
+    links don't join, with their new ``group``."""
+    # Members of no group yet go first: the others have been compared with a hub.
+    central = large.groupBy("id").agg(F.count("*").alias("nodes"))
+    hubs = (large.join(central, "id").groupBy("node")
+            .agg(F.max(F.struct((F.col("group") == F.col("id")).alias("single"), "nodes", (-F.col("id")).alias("least"),
+                                F.col("group").alias("hub_group"), F.col("n_shingles").alias("n_hub"))).alias("hub"))
+            .select("node", (-F.col("hub.least")).alias("hub"), "hub.hub_group", "hub.n_hub"))
+    stars = staged(large.join(hubs, "node").where("id != hub")
+                   .withColumns({"a": F.least("id", "hub"), "b": F.greatest("id", "hub")}), "stars")
+    links = confirmed_links(stars.where((F.col("group") != F.col("hub_group")) & _alike("n_shingles", "n_hub", percent))
+                            .select("a", "b").distinct(), sets, percent)
+    rest = staged(stars.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").select(
+        "node", "id", F.when(F.col("linked"), F.col("hub_group")).otherwise(F.col("group")).alias("group")), "compared")
+    return links, rest.join(_undecided(rest).select("node"), "node", "left_semi")
+
+
+def _grouped(rows: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``rows`` with the ``group`` of each ``id``: the smallest id that ``links`` reach."""
+    if links is None:
+        return rows.withColumn("group", F.col("id"))
+    return rows.join(components(links), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+
+
+def similar_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a`` < ``b`` that join all similar ``classes`` (``id``, ``n_shingles``, ``tokens``).
+
+    Members of nodes have a ``group``: an id that links join them with, at first
+    their own."""
+    small, links, sets = [], [], []
+
+    def grow(nodes: DataFrame) -> list[DataFrame]:
+        """Adds the small nodes below ``nodes`` and the links of hubs.  Returns the
+        ids that had to branch again, with the ``trees`` that their depth takes."""
+        deep, depth = [], LEVELS
+        while True:
+            members = staged(branch(nodes), "tree-nodes")
+            members = staged(members.join(_undecided(members), "node").distinct(), "shared-nodes")
+            most = SMALL_NODE if depth == LEVELS else SMALL_FAMILY
+            small.append(members.where(F.col("size") <= most).select("node", "id", "n_shingles"))
+            large = members.where(F.col("size") > most)
+            if large.isEmpty():
+                return deep
+            if not sets:  # later large nodes hold no other documents
+                sets.append(shingle_sets(docs, large.select(F.col("id").alias("doc_id")), words))
+            found, rest = compare_with_hubs(large, sets[0], percent)
+            links.append(found)
+            rest = staged(rest, "open-nodes")
+            if rest.isEmpty():
+                return deep
+            depth += LEVELS
+            deep.append(rest.select("id", F.lit(trees_for(depth)).alias("trees")).distinct())
+            nodes = rest.join(classes, "id")
+
+    def joined(frames: list[DataFrame]) -> DataFrame | None:
+        return reduce(DataFrame.unionByName, frames) if frames else None
+
+    first = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    deep = joined(grow(_grouped(classes, None).withColumn("tree", first).withColumn("node", F.expr(ROOT))))
+    if deep is not None:  # pairs part more often further down, which more trees make up for
+        more = deep.groupBy("id").agg(F.max("trees").alias("trees")).select("id", F.explode(F.sequence(F.lit(TREES), F.col("trees") - 1)).alias("tree"))
+        grow(_grouped(classes, joined(links)).join(more, "id").withColumn("node", F.expr(ROOT)))
+    # What hubs have joined needs no more comparing.
+    members = _grouped(joined(small), joined(links))
+    other = members.select("node", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("group").alias("group_b"))
+    pairs = staged(members.join(other, "node")
+                   .where((F.col("id") < F.col("b")) & (F.col("group") != F.col("group_b")) & _alike("n_shingles", "n_b", percent))
+                   .select(F.col("id").alias("a"), "b").distinct(), "candidates")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    return joined([*links, confirmed_links(pairs, shingle_sets(docs, ids, words), percent)])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -207,8 +288,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = staged(sets.where("set_digest is not null").groupBy("set_digest")
                      .agg(F.min(F.struct("doc_id", "n_shingles", "tokens")).alias("first"))
                      .select("set_digest", F.col("first.doc_id").alias("id"), "first.n_shingles", "first.tokens"), "classes")
-    pairs = staged(candidate_pairs(classes.drop("set_digest"), percent), "candidates")
-    labels = components(confirmed_links(docs, pairs, words, percent))
+    labels = components(similar_links(docs, classes.drop("set_digest"), words, percent))
     of_class = staged(classes.select("set_digest", "id").join(labels, "id", "left")
                       .select("set_digest", F.coalesce("component", "id").alias("component_id")), "class-components")
     return sets.join(of_class, "set_digest", "left").select(

@@ -121,6 +121,21 @@ def test_near_copies_match_all_pairs(spark):
     assert near_dedup.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_near_copies_within_a_large_template_family(spark):
+    """Pairs are found among texts that share a template but aren't near copies."""
+    rnd = random.Random(11)
+    template, texts = [f"word{n}" for n in range(173)], []
+    for k in range(300):  # similar to the others by 0.76, and every second to the one before by 0.87
+        own = [f"own{k}x{n}" for n in range(27)]
+        texts += [" ".join([*template, *own]), " ".join([*template, *own[:13], *[f"new{k}x{n}" for n in range(14)]])]
+    rows = near_dedup.near_duplicates(docs(spark, texts), words=1).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_deeper_trees_are_more():
+    assert [near_dedup.trees_for(depth) for depth in (3, 6, 9)] == [10, 16, 22]
+
+
 def test_suffix_order():
     rnd = random.Random(3)
     for _ in range(2000):
