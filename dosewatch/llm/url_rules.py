@@ -24,8 +24,6 @@ ALLOW, BLOCK = "allow", "block"
 #: A combination counts if it and its verdict are in so large a share of the
 #: judged addresses, and its verdict holds for so large a share of its matches.
 SUPPORT, CONFIDENCE = 0.01, 0.8
-#: Combinations kept, the surest first.
-MOST_COMBINATIONS = 400
 
 
 @dataclass(frozen=True)
@@ -64,7 +62,7 @@ def learn_combinations(judged: DataFrame) -> list[tuple[frozenset, str]]:
     found = (FPGrowth(minSupport=SUPPORT, minConfidence=CONFIDENCE).fit(baskets).associationRules
              .where(F.col("consequent")[0].isin(ALLOW, BLOCK))
              .orderBy(F.desc("confidence"), F.desc("support"), F.size("antecedent"), F.array_join("antecedent", " "))
-             .select("antecedent", F.col("consequent")[0]).limit(MOST_COMBINATIONS).collect())
+             .select("antecedent", F.col("consequent")[0]).collect())
     kept: list[tuple[frozenset, str]] = []
     for tokens, verdict in ((frozenset(a), v) for a, v in found):
         if not any(surer <= tokens for surer, _ in kept):  # a surer part of it decides already

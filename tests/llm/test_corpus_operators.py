@@ -243,6 +243,12 @@ def test_addresses(spark):
     assert url_rules.judge_urls(pages.where(F.lit(False)), rules).count() == 0
 
 
+def test_many_combinations_crowd_out_no_other(spark):
+    judged = [([f"path:{k}" for k in range(10)], "block")] * 20 + [(["path:news"], "allow")] * 10
+    found = url_rules.learn_combinations(spark.createDataFrame(judged, "tokens array<string>, verdict string"))
+    assert set(found) == {(frozenset([f"path:{k}"]), "block") for k in range(10)} | {(frozenset(["path:news"]), "allow")}
+
+
 def test_nearest_codes_match_brute_force(spark):
     rnd = random.Random(8)
     vectors = [[rnd.uniform(-1, 1) for _ in range(20)] for _ in range(60)]
