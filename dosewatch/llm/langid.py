@@ -5,7 +5,8 @@ all languages lie side by side in arrays sorted by the hash of the n-gram, so
 one search finds them for every language.  A text gets the language whose
 model gives it the lowest cross-entropy per character, over its whole length.
 It is rejected if that exceeds the limit found for the language on labelled
-texts that the models have not seen.
+texts that the models have not seen; a language with too few texts to spare any
+has no limit.
 
 Null texts and texts without a letter get ``und`` with score 0 and are
 rejected.  Texts of a few letters are never rejected for their cross-entropy.
@@ -31,6 +32,8 @@ ORDER, START, END = 4, "\x02", "\x03"
 #: Labelled documents per language that the models are fitted on, and their
 #: longest text; a further quarter as many set the rejection limits.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 20_000
+#: Labelled documents that a language needs for a rejection limit.
+FEWEST_DOCS = 5
 #: A text is rejected at this multiple of the highest cross-entropy seen, if it
 #: has so many letters.
 SLACK, SURE_LETTERS = 1.15, 20
@@ -201,9 +204,12 @@ def train(labelled: DataFrame) -> CharacterModels:
         texts.setdefault(row.lang, []).append(row.text)
     if not texts:
         raise ValueError("no document has both a text and a language to learn from")
-    models = fit_models({lang: [t for k, t in enumerate(ts) if k % 5 or len(ts) < 5] for lang, ts in texts.items()})
+    models = fit_models({lang: [t for k, t in enumerate(ts) if k % 5 or len(ts) < FEWEST_DOCS] for lang, ts in texts.items()})
     limits = []
     for k, lang in enumerate(models.languages):
+        if len(texts[lang]) < FEWEST_DOCS:  # the model has seen them all
+            limits.append(np.inf)
+            continue
         totals = Identifier(models).totals(texts[lang][::5])
         sure = totals[totals[:, 0] >= SURE_LETTERS]
         limits.append(SLACK * (sure[:, k + 1] / sure[:, 0]).max() if len(sure) else np.inf)

@@ -215,6 +215,14 @@ def test_languages_are_told_apart(spark):
     assert found[900].rejected and found[901].rejected and found[902].rejected
 
 
+def test_rare_languages_keep_their_unseen_texts(spark):
+    rnd = random.Random(12)
+    rows = [(i, sentence(rnd, 30, "abcde"), "aa") for i in range(50)] + [(i, sentence(rnd, 6, "stuvwxyz"), "rare") for i in range(50, 70)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = langid.identify_languages(frame.where("doc_id >= 53"), langid.train(frame.where("doc_id < 53"))).collect()
+    assert {(r.lang_pred, r.rejected) for r in found} == {("rare", False)}
+
+
 def test_toxic_words_raise_the_score(spark):
     rnd = random.Random(6)
     rows = []  # "grumblewort" and "snarkfiend" stand for insults
