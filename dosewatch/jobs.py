@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewatch.functions.times import TimeLike, month_bounds, previous_month_bounds
+from dosewatch.operators import chart as CH
 from dosewatch.operators import cohort as C
 from dosewatch.operators import doses as D
 from dosewatch.operators import forms as FM
 from dosewatch.operators import measures as M
+from dosewatch.operators import moves as MV
 from dosewatch.operators import orders as O
 from dosewatch.plans import analyses as A
 from dosewatch.rules import DEFAULT_RULES, Rules
@@ -358,6 +360,55 @@ def tail_rule_sensitivity(spark: SparkSession, location: str, start: TimeLike =
     return A.tail_rule_sensitivity(strict, lax)
 
 
+# Ward moves and the drug chart ---------------------------------------------------
+
+
+def ward_transfer_timeline(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every stay of a spell in a ward, marking the one that held the patient when
+    the first dose fell due."""
+    return MV.ward_transfer_timeline(
+        read_source(spark, location, "spells"), read_source(spark, location, "ward_moves"), rules
+    )
+
+
+def ward_stay_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Spells whose row in the flattened ward table isn't what their moves give."""
+    return MV.ward_stay_reconciliation(
+        read_source(spark, location, "ward_stays"), read_source(spark, location, "ward_moves")
+    )
+
+
+def breach_responsibility(spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Late and missing first doses by admission ward and by the ward that held the
+    patient when the dose fell due."""
+    return MV.breach_responsibility(_rows(spark, location, start, end, rules), ward_transfer_timeline(spark, location, rules))
+
+
+def dose_administration_delay(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per spell, clock hours from its first prophylaxis order to the first dose
+    charted as given."""
+    return CH.dose_administration_delay(
+        read_source(spark, location, "med_orders"), read_source(spark, location, "administrations"), rules
+    )
+
+
+def missed_doses(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Prophylaxis doses due, given and missed per month and the ward that held the
+    patient at that moment."""
+    return CH.missed_doses(
+        read_source(spark, location, "med_orders"),
+        read_source(spark, location, "administrations"),
+        read_source(spark, location, "ward_moves"),
+        rules,
+    )
+
+
+def report_accuracy(spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How far dose times read from order text agree with the drug chart."""
+    delays = dose_administration_delay(spark, location, rules)
+    return CH.report_accuracy(_rows(spark, location, start, end, rules), delays, rules)
+
+
 # The report ------------------------------------------------------------------
 
 
@@ -379,6 +430,17 @@ def compliance_summary(
     return summary(detail(_sources(spark, location), start, end, rules))
 
 
+def sort_detail(
+    spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The report's rows numbered in the order it prints them, so that the order
+    survives storage."""
+    from dosewatch.plans.report import dose_times_shown, sort_detail as in_order
+
+    s = _sources(spark, location)
+    return in_order(dose_times_shown(D.first_dose_rows(s, start, end, rules), s.form_answers, rules), s.patients)
+
+
 def month_matrix(
     spark: SparkSession,
     location: str,
@@ -493,6 +555,24 @@ def late_arrival_report(spark: SparkSession, location: str, late_hours: int = 24
     return report(_sources(spark, location), late_hours)
 
 
+def late_arrival_months(spark: SparkSession, location: str) -> DataFrame:
+    """Per source table and event month, the rows that arrived after the month ended."""
+    from dosewatch.plans.incremental import late_arrival_months as report
+
+    events = {"spells": "admitted_at", "form_answers": "answered_at", "med_orders": "ordered_at", "ward_moves": "entered_at"}
+    return report({name: (read_source(spark, location, name), event) for name, event in events.items()})
+
+
+def stale_report_months(spark: SparkSession, location: str, since: TimeLike = None) -> DataFrame:
+    """Which admission months must be published again because of rows updated
+    after ``since``: per month and source, the spells they touch.  A change to the
+    flattened ward table shows as a change to the moves behind it."""
+    from dosewatch.plans.incremental import stale_report_months as stale
+
+    changed = {name: read_source(spark, location, name) for name in ("spells", "form_answers", "med_orders", "ward_moves")}
+    return stale(changed["spells"], changed, read_source(spark, location, "patient_changes"), since)
+
+
 # Streams ---------------------------------------------------------------------
 
 

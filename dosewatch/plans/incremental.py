@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dosewatch.functions.times import TimeLike, month_start, time_text, within
+from dosewatch.functions.times import TimeLike, month_start, ntz_literal, time_text, within
 from dosewatch.operators.doses import FIRST_DOSE_COLUMNS, first_dose_rows
 from dosewatch.operators.measures import compliance_summary_of
 from dosewatch.rules import DEFAULT_RULES, Rules
@@ -332,3 +332,62 @@ def late_arrival_report(sources: Sources, late_hours: int = 24) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Which months later arrivals reopen ---------------------------------------------------------
+
+
+def stale_report_months(
+    spells: DataFrame,
+    changed: dict[str, DataFrame],
+    patient_changes: DataFrame,
+    since: TimeLike = None,
+) -> DataFrame:
+    """Per admission month and source table, the spells with a row updated after
+    ``since`` (NULL: ever): the months to publish again.
+
+    ``changed`` holds the tables whose rows name a spell.  A change to a patient
+    touches all of that patient's spells.  Each table is reduced to distinct ids
+    before it meets the spells, so a spell or patient with very many changes joins
+    as one row."""
+
+    def ids(rows: DataFrame, key: str) -> DataFrame:
+        if since is not None:
+            rows = rows.filter(F.col("updated_at") > ntz_literal(since))
+        return rows.select(key).distinct()
+
+    known = spells.groupBy("spell_id").agg(F.first("patient_id").alias("patient_id"), F.first("admitted_at").alias("admitted_at"))
+    touched = None
+    for name, rows in changed.items():
+        named = ids(rows, "spell_id").select(F.lit(name).alias("source"), "spell_id")
+        touched = named if touched is None else touched.unionByName(named)
+    hits = known.join(touched, "spell_id").select("source", "admitted_at")
+    of_patients = known.join(ids(patient_changes, "patient_id"), "patient_id").select(
+        F.lit("patient_changes").alias("source"), "admitted_at"
+    )
+    return hits.unionByName(of_patients).groupBy(month_start("admitted_at").alias("month"), "source").agg(
+        F.count(F.lit(1)).alias("changed_spells")
+    )
+
+
+def late_arrival_months(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per table and month of the event that a row records: how many rows arrived
+    after that month had ended, and how many months later the last one came.
+
+    ``tables`` maps a name to its rows and the column that holds the event time."""
+    parts = None
+    for name, (rows, event) in tables.items():
+        month = month_start(event)
+        late = F.col("updated_at") >= F.add_months(month, 1).cast("timestamp_ntz")
+        counted = (
+            rows.filter(F.col(event).isNotNull())
+            .groupBy(F.lit(name).alias("table_name"), month.alias("month"))
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(late).alias("late_rows"),
+                F.max(F.when(late, F.col("updated_at"))).alias("last_arrival"),
+            )
+        )
+        parts = counted if parts is None else parts.unionByName(counted)
+    back = F.months_between(month_start("last_arrival"), "month").cast("int")
+    return parts.withColumn("months_back", F.coalesce(back, F.lit(0)))

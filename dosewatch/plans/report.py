@@ -50,6 +50,7 @@ from dosewatch.operators.forms import (
     yes_time,
 )
 from dosewatch.operators.measures import WARD_KEY, rate, with_ward_key
+from dosewatch.operators.ordering import number_rows
 from dosewatch.operators.orders import distinct_order_rows, drug_selected, with_dose_time
 from dosewatch.rules import ASSESSMENT_DONE, ASSESSMENT_NOT_DONE, DEFAULT_RULES, RISK_LABEL, Rules
 from dosewatch.sources.files import Sources
@@ -375,9 +376,27 @@ def _undosed_rows(attrs, okeys, rkeys, pkeys, wkeys) -> DataFrame:
     ).withColumn("notes_clean", clean_notes(F.col("notes")))
 
 
-def sort_detail(detail: DataFrame) -> DataFrame:
-    """The report's row order: spell id as text, then dose time, NULL first."""
-    return detail.orderBy(F.asc("spell_id"), F.asc_nulls_first("effective_dose_at"))
+def dose_times_shown(rows: DataFrame, form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """First-dose ``rows`` with each dose time that the report shows for them
+    (``effective_dose_at``): the first dose, or for an undosed spell each distinct
+    time at which a prescribing answer said yes, and NULL for other answers."""
+    answers = form_answers.filter(is_prescribing(rules)).select("spell_id", yes_time().alias("yes_at")).distinct()
+    undosed = F.col("first_dose_at").isNull()
+    shown = (
+        rows.filter(undosed).join(answers, "spell_id", "left").withColumnRenamed("yes_at", "effective_dose_at")
+        .unionByName(rows.filter(~undosed).withColumn("effective_dose_at", F.col("first_dose_at")))
+    )
+    return shown.drop("first_dose_at")
+
+
+def sort_detail(shown: DataFrame, patients: DataFrame) -> DataFrame:
+    """The report's rows with their ``position`` in the order it prints them: by
+    spell id as text, then dose time, then admission ward, NULLs first."""
+    named = shown.join(patients.select("patient_id", "full_name"), "patient_id", "left")
+    return number_rows(named, ["spell_id", "effective_dose_at", "admission_ward"], "position").select(
+        "position", "spell_id", "effective_dose_at", "admission_ward", "patient_id", "full_name", "admitted_at", "month",
+        "hours_to_dose", "breach",
+    )
 
 
 DETAIL_SUMMARY_COLUMNS = [

@@ -1,7 +1,7 @@
 """Reference SQL for the jobs, written independently of the DataFrame code.
 
 Each ``.sql`` file beside a module states in plain SQL (DuckDB dialect) what
-the job of the same name returns, over the five sources registered as views
+the job of the same name returns, over the sources registered as views
 under their own names.  Tests run both and compare.  ``{{start}}`` and
 ``{{end}}`` are the period bounds, ``{{include:NAME}}`` inlines another file
 as a subquery and ``{{include:NAME|key=value}}`` does so with a parameter
@@ -51,12 +51,16 @@ def _render(name: str, params: dict[str, str]) -> str:
     return _TOKEN.sub(sub, _load(name))
 
 
-def reference_sql(name: str, start: TimeLike = None, end: TimeLike = None, dose_col: str = "dose_at") -> str:
-    """The reference statement ``name`` for the period ``[start, end]``
-    (open where a bound is ``None``)."""
+def reference_sql(
+    name: str, start: TimeLike = None, end: TimeLike = None, dose_col: str = "dose_at", since: TimeLike = None
+) -> str:
+    """The reference statement ``name`` for the period ``[start, end]`` and, in
+    statements about changes, for rows updated after ``since`` (open where a bound
+    is ``None``)."""
     params = {
         "start": f"TIMESTAMP '{time_text(start) or OPEN_START}'",
         "end": f"TIMESTAMP '{time_text(end) or OPEN_END}'",
         "dose_col": dose_col,
+        "since": f"TIMESTAMP '{time_text(since) or OPEN_START}'",
     }
     return _render(name, params)

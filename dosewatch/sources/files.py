@@ -1,4 +1,4 @@
-"""Reading the five source relations from files or catalog tables.
+"""Reading the source relations from files or catalog tables.
 
 Every read checks the stored schema against the declared one and selects the
 declared columns in declared order, so column pruning still reaches the scan
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dosewatch.sources.schemas import SOURCE_SCHEMAS
+from dosewatch.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 
 
 class SourceSchemaError(ValueError):
@@ -48,7 +48,7 @@ def read_source(spark: SparkSession, location: str, name: str, fmt: str = "parqu
     part files), or ``catalog:<database>`` to read ``<database>.<name>`` from
     the session catalog.
     """
-    declared = SOURCE_SCHEMAS[name]
+    declared = (SOURCE_SCHEMAS | FEED_SCHEMAS)[name]
     if location.startswith("catalog:"):
         df = spark.table(f"{location[len('catalog:'):]}.{name}")
     else:

@@ -1,4 +1,4 @@
-"""Declared schemas of the five source relations and of the published outputs.
+"""Declared schemas of the source relations and of the published outputs.
 
 Nothing is inferred: a source that lacks a declared column, or holds it with
 another type, is rejected before any work starts.
@@ -79,6 +79,39 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "med_orders": MED_ORDERS,
 }
 
+# One bed that a spell occupied; the flattened ward table is made from these.
+WARD_MOVES = _struct(
+    ("move_id", L),
+    ("spell_id", S),
+    ("ward", S),
+    ("entered_at", NTZ),
+    ("left_at", NTZ),
+    ("updated_at", NTZ),
+)
+
+# One dose that fell due on the drug chart; a correction keeps the id.
+ADMINISTRATIONS = _struct(
+    ("administration_id", L),
+    ("order_id", L),
+    ("due_at", NTZ),
+    ("given_at", NTZ),
+    ("outcome", S),
+    ("updated_at", NTZ),
+)
+
+# When a patient's row was made or changed.
+PATIENT_CHANGES = _struct(
+    ("patient_id", S),
+    ("updated_at", NTZ),
+)
+
+# Feeds that only some jobs read, beside the report's five relations.
+FEED_SCHEMAS: dict[str, T.StructType] = {
+    "ward_moves": WARD_MOVES,
+    "administrations": ADMINISTRATIONS,
+    "patient_changes": PATIENT_CHANGES,
+}
+
 # Columns that must never be NULL, by the extract's own guarantees.
 REQUIRED_NOT_NULL: dict[str, tuple[str, ...]] = {
     "spells": ("spell_id", "patient_id", "admitted_at", "admitted_on", "updated_at"),

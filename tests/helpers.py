@@ -8,7 +8,7 @@ import math
 import pandas as pd
 
 from dosewatch.sources.files import Sources
-from dosewatch.sources.schemas import SOURCE_SCHEMAS
+from dosewatch.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 
 
 def ts(text: str | None) -> dt.datetime | None:
@@ -16,7 +16,7 @@ def ts(text: str | None) -> dt.datetime | None:
 
 
 def frame(spark, name: str, rows: list[dict]):
-    schema = SOURCE_SCHEMAS[name]
+    schema = (SOURCE_SCHEMAS | FEED_SCHEMAS)[name]
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
 
