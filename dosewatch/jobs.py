@@ -425,9 +425,9 @@ def compliance_summary(
     spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The report: seven measures by admission ward and month over report rows."""
-    from dosewatch.plans.report import compliance_summary as summary, timeliness_detail as detail
+    from dosewatch.plans.report import report_measures
 
-    return summary(detail(_sources(spark, location), start, end, rules))
+    return report_measures(_sources(spark, location), start, end, rules)
 
 
 def sort_detail(
@@ -452,10 +452,10 @@ def month_matrix(
     """Cross-tab of the report: a row per ward, a block of measures per month
     (``YYYY-MM``; by default every month of the period)."""
     from dosewatch.plans.incremental import _months_of
-    from dosewatch.plans.report import compliance_summary as summary, month_matrix as matrix, timeliness_detail as detail
+    from dosewatch.plans.report import month_matrix as matrix, report_measures
     from dosewatch.storage import stored_once
 
-    s = stored_once(summary(detail(_sources(spark, location), start, end, rules)), "summary")
+    s = stored_once(report_measures(_sources(spark, location), start, end, rules), "summary")
     if months is None:
         months = _months_of(s)
     return matrix(s, months)

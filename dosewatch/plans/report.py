@@ -29,7 +29,9 @@ the spell's sorted pairs, each repeated by the group's row count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewatch.functions.text import fold
@@ -101,39 +103,53 @@ def report_spells(
 FORM_PARTS = ("bleeding", "risk_yes", "risk", "prescribing", "assessment", "note")
 
 
-def form_components(form_answers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def form_components(
+    form_answers: DataFrame, rules: Rules = DEFAULT_RULES, kinds: tuple[str, ...] = FORM_PARTS, texts: bool = True
+) -> DataFrame:
     """Everything the report needs from the form log, in one pass.
 
     Each relevant answer is tagged with every part it feeds (bleeding flag,
     risk-yes flag, risk label, prescribing answer, assessment, review note)
     and its distinctness key; one partially aggregated group-by then keeps
     one row per spell, part and key with the number of answers behind it.
-    The parts are read off this one result, so the log is scanned once."""
+    The parts are read off this one result, so the log is scanned once.
+
+    ``kinds`` picks parts.  Without ``texts``, answers that give the same label
+    and times count as one, whatever their wording."""
     fa = F.col
     folded = [fold("form"), fold("section"), fold("field"), fold("value")]
     exact = [fa("form"), fa("section"), fa("field"), fa("value")]
     none_s, none_t = F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")
 
-    def part(cond, kind, label=none_s, t1=none_t, t2=none_t, keys=(none_s,) * 4):
+    def part(kind, label=none_s, t1=none_t, t2=none_t, keys=(none_s,) * 4):
+        if not texts:
+            keys = (none_s,) * 4
         body = F.struct(
             F.lit(kind).alias("kind"), label.alias("label"), t1.alias("t1"), t2.alias("t2"),
             *[k.alias(f"k{i}") for i, k in enumerate(keys)],
         )
-        return F.when(_true(cond), body)
-
-    parts = F.array(
-        part(is_bleeding_yes(rules), "bleeding"),
-        part(is_risk_yes(rules), "risk_yes"),
-        part(is_risk_answer(rules), "risk", label=risk_status(rules), keys=folded),
-        part(is_prescribing(rules), "prescribing", label=prescription_label(rules), t1=prescribed_time(rules),
-             t2=yes_time(), keys=folded),
-        part(is_assessment(rules), "assessment", t1=fa("answered_at")),
-        part(is_review(rules), "note", label=note_pair(), keys=exact),
-    )
-    relevant = (
-        is_bleeding_yes(rules) | is_risk_answer(rules) | is_prescribing(rules) | is_assessment(rules) | is_review(rules)
-    )
-    tagged = form_answers.filter(relevant).select("spell_id", F.explode(F.array_compact(parts)).alias("p"))
+        return F.when(_true(belongs[kind]), body)
+
+    belongs = {
+        "bleeding": is_bleeding_yes(rules),
+        "risk_yes": is_risk_yes(rules),
+        "risk": is_risk_answer(rules),
+        "prescribing": is_prescribing(rules),
+        "assessment": is_assessment(rules),
+        "note": is_review(rules),
+    }
+    parts = {
+        "bleeding": part("bleeding"),
+        "risk_yes": part("risk_yes"),
+        "risk": part("risk", label=risk_status(rules), keys=folded),
+        "prescribing": part("prescribing", label=prescription_label(rules), t1=prescribed_time(rules), t2=yes_time(),
+                            keys=folded),
+        "assessment": part("assessment", t1=fa("answered_at")),
+        "note": part("note", label=note_pair(), keys=exact),
+    }
+    relevant = reduce(Column.__or__, [belongs[k] for k in kinds])
+    chosen = F.array_compact(F.array(*[parts[k] for k in kinds]))
+    tagged = form_answers.filter(relevant).select("spell_id", F.explode(chosen).alias("p"))
     return tagged.groupBy("spell_id", "p.kind", "p.label", "p.t1", "p.t2", "p.k0", "p.k1", "p.k2", "p.k3").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -151,17 +167,24 @@ def flags_of(components: DataFrame) -> DataFrame:
     )
 
 
-def _order_keys(sources: Sources, rules: Rules) -> DataFrame:
-    """Per spell and order key (drug, display line, dose time, placed on
-    time): distinct order rows in it and their smallest spellings."""
+def _timed_orders(sources: Sources, rules: Rules) -> DataFrame:
+    """Distinct order rows of known spells with the keys that group them: folded
+    drug and display line, dose time, and whether they were placed on time."""
     orders = with_dose_time(distinct_order_rows(sources.med_orders.filter(drug_selected("drug", rules))), rules)
     admitted = unique_spells(sources.spells).select("spell_id", "admitted_at")
-    o = orders.join(admitted, "spell_id", "inner")
     hours = clock_hours("admitted_at", "ordered_at")
     placed = F.when(hours <= rules.dose_limit_hours, F.lit(1)).when(hours > rules.dose_limit_hours, F.lit(0))
+    return orders.join(admitted, "spell_id", "inner").withColumns(
+        {"order_on_time": placed, "drug_key": fold("drug"), "line_key": fold("display_line")}
+    )
+
+
+def _order_keys(sources: Sources, rules: Rules) -> DataFrame:
+    """Per spell and order key (drug, display line, dose time, placed on
+    time): distinct order rows in it and their smallest spellings."""
     return (
-        o.withColumn("order_on_time", placed)
-        .groupBy("spell_id", fold("drug").alias("drug_key"), fold("display_line").alias("line_key"), "dose_at", "order_on_time")
+        _timed_orders(sources, rules)
+        .groupBy("spell_id", "drug_key", "line_key", "dose_at", "order_on_time")
         .agg(
             F.count(F.lit(1)).alias("n_order"),
             F.min("drug").alias("drug"),
@@ -399,28 +422,12 @@ def sort_detail(shown: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
-DETAIL_SUMMARY_COLUMNS = [
-    "month", "admission_ward", "is_total", "total", "on_time_rate", "late", "on_time",
-    "administered_rate", "not_administered", "administered",
-]
-
-
-def compliance_summary(detail: DataFrame) -> DataFrame:
-    """The report's seven measures over report rows by admission month and
-    folded admission ward, plus an organisation row per month.
-
-    total counts rows; late sums the breach flag; on time and administered
-    sum the dose sequence (0 or 1), so undosed rows with a prescription time
-    fall in neither administered nor not administered."""
-    keyed = with_ward_key(detail)
-    agg = keyed.groupingSets([["month", WARD_KEY], ["month"]], "month", WARD_KEY).agg(
+def _summary_of(counts: DataFrame) -> DataFrame:
+    """The report's measures from rows that hold counts of report rows."""
+    agg = with_ward_key(counts).groupingSets([["month", WARD_KEY], ["month"]], "month", WARD_KEY).agg(
         F.grouping(WARD_KEY).alias("g"),
         F.min("admission_ward").alias("admission_ward"),
-        F.count("spell_id").alias("total"),
-        F.sum("breach").cast("long").alias("late"),
-        F.sum(F.when(F.col("breach") == 0, F.col("dose_seq")).otherwise(0)).cast("long").alias("on_time"),
-        F.sum("dose_seq").cast("long").alias("administered"),
-        F.count_if(F.col("effective_dose_at").isNull()).alias("not_administered"),
+        *[F.sum(c).cast("long").alias(c) for c in ("total", "late", "on_time", "administered", "not_administered")],
     )
     return agg.select(
         "month",
@@ -436,6 +443,95 @@ def compliance_summary(detail: DataFrame) -> DataFrame:
     )
 
 
+def compliance_summary(detail: DataFrame) -> DataFrame:
+    """The report's seven measures over report rows by admission month and
+    folded admission ward, plus an organisation row per month.
+
+    total counts rows; late sums the breach flag; on time and administered
+    sum the dose sequence (0 or 1), so undosed rows with a prescription time
+    fall in neither administered nor not administered."""
+    return _summary_of(detail.select(
+        "month", "admission_ward",
+        F.lit(1).alias("total"),
+        F.col("breach").alias("late"),
+        F.when(F.col("breach") == 0, F.col("dose_seq")).otherwise(0).alias("on_time"),
+        F.col("dose_seq").alias("administered"),
+        F.col("effective_dose_at").isNull().cast("int").alias("not_administered"),
+    ))
+
+
+def _order_counts(sources: Sources, rules: Rules) -> DataFrame:
+    """Per spell with orders: the earliest dose time and how many groups its
+    unreadable orders form (0: it counts as dosed).
+
+    Orders of one text placed in time, late and at an unknown time are a group
+    each, unless equally many rows stand behind them."""
+    placed = F.col("order_on_time")
+    by_text = _timed_orders(sources, rules).groupBy("spell_id", "drug_key", "line_key", "dose_at").agg(
+        F.array(F.count_if(placed == 1), F.count_if(placed == 0), F.count_if(placed.isNull())).alias("n")
+    )
+    groups = F.size(F.array_distinct(F.filter("n", lambda x: x > 0)))
+    return by_text.groupBy("spell_id").agg(
+        F.min("dose_at").alias("first_dose_at"),
+        F.sum(F.when(F.col("dose_at").isNull(), groups).otherwise(0)).alias("unreadable"),
+    )
+
+
+def _answer_counts(form_answers: DataFrame, rules: Rules) -> DataFrame:
+    """Per spell: the bleeding and risk flags, how many risk labels it has, and
+    how many different prescribing answers, with and without a yes-time."""
+    kind = F.col("kind")
+    parts = form_components(form_answers, rules, ("bleeding", "risk_yes", "risk", "prescribing"), texts=False)
+    return parts.groupBy("spell_id").agg(
+        F.max(kind == "bleeding").alias("bleeding"),
+        F.max(kind == "risk_yes").alias("risk_yes"),
+        F.count_if(kind == "risk").alias("labels"),
+        F.count_if(kind == "prescribing").alias("answers"),
+        F.count_if((kind == "prescribing") & F.col("t2").isNull()).alias("untimed"),
+    )
+
+
+def report_measures(
+    sources: Sources, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``compliance_summary`` of ``timeliness_detail``, without building its rows.
+
+    An undosed spell has a row for every combination of an unreadable order, a
+    risk label, a prescribing answer and a ward.  Their numbers are multiplied
+    here, so no step holds more rows than there are spells and wards."""
+    spells = unique_spells(sources.spells.filter(within("admitted_at", start, end))).filter(F.col("age") >= rules.min_age)
+    stay_ok = stay_crossed_midnight(rules)
+    facts = (
+        spells.join(_answer_counts(sources.form_answers, rules), "spell_id", "left")
+        .filter(~_true(F.col("bleeding")) & (stay_ok | _true(F.col("risk_yes"))))
+        .join(_order_counts(sources, rules), "spell_id", "left")
+    )
+    dosed = F.col("unreadable").eqNullSafe(0)
+    hours = clock_hours("admitted_at", "first_dose_at")
+
+    def at_least_one(c: str) -> Column:
+        return F.greatest(F.coalesce(c, F.lit(0)), F.lit(1))
+
+    # A stay that is too short keeps only its risk label.
+    others = at_least_one("unreadable") * F.when(stay_ok, at_least_one("labels")).otherwise(1)
+    no_time = F.when(F.coalesce("answers", F.lit(0)) == 0, 1).otherwise(F.col("untimed"))
+    counts = facts.select(
+        "spell_id",
+        month_start("admitted_at").alias("month"),
+        dosed.alias("dosed"),
+        F.when(dosed, 1).otherwise(others * at_least_one("answers")).alias("total"),
+        F.when(dosed & (hours > rules.dose_limit_hours), 1).otherwise(0).alias("late"),
+        F.when(dosed & (hours <= rules.dose_limit_hours), 1).otherwise(0).alias("on_time"),
+        dosed.cast("int").alias("administered"),
+        F.when(dosed, 0).otherwise(others * no_time).alias("not_administered"),
+    )
+    # A dosed spell shows the first of its wards only; there are never more rows
+    # here than pairs of ward names.
+    first = Window.partitionBy("spell_id").orderBy("adm_key", "last_key")
+    wards = _ward_keys(sources, rules).withColumn("place", F.row_number().over(first)).filter("ward_ok")
+    return _summary_of(counts.join(wards, "spell_id").filter(~F.col("dosed") | (F.col("place") == 1)))
+
+
 MATRIX_MEASURES = ("total", "on_time_rate", "late", "on_time", "administered_rate", "not_administered", "administered")
 
 

@@ -12,7 +12,7 @@ import itertools
 
 import pytest
 
-from dosewatch.plans.report import compliance_summary, timeliness_detail
+from dosewatch.plans.report import compliance_summary, report_measures, timeliness_detail
 from dosewatch.operators.doses import spell_first_dose
 from dosewatch.rules import DEFAULT_RULES
 from helpers import sources, ts
@@ -218,3 +218,21 @@ def test_report_reads_the_form_log_once(spark):
 
     plan = timeliness_detail(scan_sources(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert "form-parts" in plan and "form_answers.parquet" not in plan
+
+
+def test_measures_count_the_rows_of_the_detail(spark):
+    """An undosed spell has 2 unreadable orders (one text placed in time and late
+    counts once), 2 risk labels, 3 prescribing answers and 2 wards: 24 rows, 16 of
+    them without a yes-time.  The others: a short stay that keeps its risk label
+    only, a dosed spell with two wards, a late one, and one without anything."""
+    many = Case(wards=(("Ward A", "Ward B"), ("Ward A", "Ward C")))
+    many.order("no time").order("no time", placed="2025-06-12 09:00:00").order("none at all").risk("Yes").risk("No")
+    for field, value in (("VTE Prophylaxis Prescribed", "Yes"), ("VTE Prophylaxis Prescribed", "No"), ("Other", "x")):
+        many.answer("VTE Risk Assessment", "Prescribing", field, value, "2025-06-10 10:00:00")
+    short = Case(discharged="2025-06-10 20:00:00").risk("Yes").risk("No")
+    cases = [many, short, Case(wards=(("Ward B", "Ward C"), ("Ward A", "Ward B"))).dose("12:00:00"), Case().dose("23:30:00"), Case()]
+    tables = build(spark, cases)
+    got = report_measures(tables, *PERIOD)
+    total = got.filter("is_total").first()
+    assert (total.total, total.not_administered, total.administered, total.late, total.on_time) == (28, 18, 2, 1, 1)
+    assert sorted(map(str, got.collect())) == sorted(map(str, compliance_summary(timeliness_detail(tables, *PERIOD)).collect()))
