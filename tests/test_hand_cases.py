@@ -8,63 +8,14 @@ spell defaults to: admitted 2025-06-10 08:00 to Ward A, discharged
 
 from __future__ import annotations
 
-import itertools
-
 import pytest
 
 from dosewatch.plans.report import compliance_summary, report_measures, timeliness_detail
 from dosewatch.operators.doses import spell_first_dose
 from dosewatch.rules import DEFAULT_RULES
-from helpers import sources, ts
+from helpers import Case, build
 
 PERIOD = ("2025-06-01 00:00:00", "2025-06-30 23:59:59")
-_ids = itertools.count(1)
-
-
-class Case:
-    """Rows of one made-up spell."""
-
-    def __init__(self, admitted="2025-06-10 08:00:00", discharged="2025-06-12 10:00:00", age=50,
-                 wards=(("Ward A", "Ward B"),)):
-        self.spell = f"S{next(_ids):05d}"
-        self.patient = "P" + self.spell[1:]
-        self.spells = [dict(
-            spell_id=self.spell, patient_id=self.patient, admitted_at=ts(admitted),
-            discharged_at=ts(discharged), decided_at=None, admitted_on=ts(admitted).date(),
-            discharged_on=ts(discharged).date() if discharged else None, age=age,
-            admission_method="Emergency", updated_at=ts(admitted),
-        )]
-        self.patients = [dict(patient_id=self.patient, full_name="TEST, Patient", born_at=ts("1975-01-01 00:00:00"))]
-        self.ward_stays = [dict(spell_id=self.spell, admission_ward=a, last_ward=b) for a, b in wards]
-        self.form_answers = []
-        self.med_orders = []
-
-    def answer(self, form, section, field, value, at):
-        self.form_answers.append(dict(
-            answer_id=next(_ids), spell_id=self.spell, form=form, section=section, field=field,
-            value=value, answered_at=ts(at), updated_at=ts("2025-07-01 00:00:00"),
-        ))
-        return self
-
-    def order(self, line, drug="Dalteparin", placed="2025-06-10 09:00:00"):
-        self.med_orders.append(dict(
-            order_id=next(_ids), spell_id=self.spell, drug=drug, display_line=line, ordered_at=ts(placed),
-            strength="5,000", unit="unit(s)", order_status="Ordered", updated_at=ts("2025-07-01 00:00:00"),
-        ))
-        return self
-
-    def dose(self, clock, **kw):
-        return self.order(f"5,000 unit(s), subcutaneous, start 10/Jun/25 {clock}", **kw)
-
-    def risk(self, value, section="Risk"):
-        return self.answer("VTE Risk Assessment", section, "VTE Risk", value, "2025-06-10 08:30:00")
-
-
-def build(spark, cases):
-    tables = {name: [r for c in cases for r in getattr(c, name)] for name in
-              ("spells", "patients", "ward_stays", "form_answers", "med_orders")}
-    return sources(spark, **tables)
-
 
 def detail_by_spell(spark, cases, period=PERIOD, rules=DEFAULT_RULES):
     rows = timeliness_detail(build(spark, cases), *period, rules).collect()
