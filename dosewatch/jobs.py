@@ -590,11 +590,13 @@ def streaming_first_dose(spark: SparkSession, location: str, store: str | None =
     return run(spark, location, _store(spark, "streaming_first_dose", location, store, rules), rules)
 
 
-def streaming_breach_alerts(spark: SparkSession, location: str, store: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Alerts for adult admissions without a readable dose within the limit."""
+def streaming_breach_alerts(
+    spark: SparkSession, location: str, store: str | None = None, rules: Rules = DEFAULT_RULES, as_of: TimeLike = None
+) -> DataFrame:
+    """Alerts due at ``as_of`` for adult admissions without a readable dose within the limit."""
     from dosewatch.streaming.jobs import streaming_breach_alerts as run
 
-    return run(spark, location, _store(spark, "streaming_breach_alerts", location, store, rules), rules)
+    return run(spark, location, _store(spark, "streaming_breach_alerts", location, store, rules), rules, as_of)
 
 
 def streaming_compliance_counts(

@@ -1,15 +1,16 @@
 """Jobs that keep a table current as the extract changes.
 
-All of them write through ``TableStore``: a write lands in a new folder and
-becomes visible atomically with its manifest, so a rerun, or a restart after
-a stop mid-write, leaves exactly one consistent table.  Merges take the
-newest version per key with one partially aggregated ``max_by``, so no key
-ever needs its versions sorted in one task.
+They write tables kept in parts (see ``PartTable``), whose parts are replaced
+once their new rows are complete, so a rerun, or a restart after a stop
+mid-write, leaves exactly one consistent table.  Merges take the newest version
+per key with one partially aggregated ``max_by``, so no key ever needs its
+versions sorted in one task.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from dosewatch.rules import DEFAULT_RULES, Rules
 from dosewatch.sources.files import Sources
 from dosewatch.sources.schemas import DETAIL, SOURCE_SCHEMAS, SPELL_FIRST_DOSE, SUMMARY
 from dosewatch.sources.sinks import replace_months
-from dosewatch.storage import TableStore, stored_once
+from dosewatch.storage import PartTable, bucket, stored_once
 
 
 # Latest version per key -----------------------------------------------------------
@@ -50,20 +51,25 @@ def merge_latest(
     ever seen, so ``versions`` counts each version once however often a
     batch is replayed, and the result does not depend on batch order or
     splitting: it is the newest version per key over the union of all
-    batches.  A stored version newer than an incoming one is kept."""
-    rows_store = TableStore(spark, f"{store}/rows")
-    seen_store = TableStore(spark, f"{store}/versions")
-    columns = batch.columns
-    cur = rows_store.read(T.StructType([batch.schema[c] for c in columns]))
-    current = newest_per_key(cur.unionByName(batch), key, version)
-    rows_store.replace(current)
+    batches.  A stored version newer than an incoming one is kept.
+
+    Both are kept in buckets of the key, and a batch rewrites only those it
+    touches."""
+    part = bucket([key])
+    batch = stored_once(batch, "batch")
+    touched = [r[0] for r in batch.select(part).distinct().collect()]
+    rows, seen = PartTable(spark, f"{store}/rows"), PartTable(spark, f"{store}/versions")
+    schema, pairs = batch.schema, T.StructType([batch.schema[key], batch.schema[version]])
+    if touched:
+        rows.replace(newest_per_key(rows.read(schema, touched).unionByName(batch), key, version), part, touched)
+    current = rows.read(schema)
     if not with_versions:
-        return rows_store.read(current.schema)
-    pair_schema = T.StructType([batch.schema[key], batch.schema[version]])
-    seen = seen_store.read(pair_schema).unionByName(batch.select(key, version)).distinct()
-    seen_store.replace(seen)
-    counts = seen_store.read(pair_schema).groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
-    return rows_store.read(current.schema).join(counts, key, "left")
+        return current
+    if touched:
+        known = seen.read(pairs, touched).unionByName(batch.select(key, version)).distinct()
+        seen.replace(known, part, touched)
+    counts = seen.read(pairs).groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    return current.join(counts, key, "left")
 
 
 # Month refresh by high-water mark -------------------------------------------------
@@ -101,6 +107,16 @@ def _month_filter(months: list[str]) -> Column:
     return wanted
 
 
+WARD_STATE = T.StructType([T.StructField("spell_id", T.StringType()), T.StructField("wards", T.LongType())])
+
+
+def _ward_state(ward_stays: DataFrame) -> DataFrame:
+    """Per spell, one number that changes with its ward rows, in any order.  The
+    table carries no stamps, so this is how its changes show."""
+    one = F.pmod(F.xxhash64("admission_ward", "last_ward"), F.lit(1 << 40))
+    return ward_stays.groupBy("spell_id").agg(F.sum(one + 1).alias("wards"))
+
+
 def refresh_changed_months(
     spark: SparkSession,
     sources: Sources,
@@ -112,24 +128,28 @@ def refresh_changed_months(
     """Fold rows that arrived since the last run into the stored first-dose
     table, recomputing only the admission months they touch.
 
-    Rows updated after the stored mark name spells; every admission month of
-    such a spell is recomputed from all input rows and replaces that month
-    in the store, and the new mark is committed with the same manifest.
-    The first run (no mark) computes every month.  The store always holds whole
-    months of all history; ``start`` and ``end`` choose what is returned, so
-    the result doesn't depend on the periods of earlier runs.
+    Rows updated after the stored mark name spells, and so do ward rows that
+    differ from those of the last run.  Every admission month of such a spell is
+    recomputed from all input rows and replaces that month in the store; the new
+    mark is published with it.  The first run (no mark) computes every month.
+    The store always holds whole months of all history; ``start`` and ``end``
+    choose what is returned, so the result doesn't depend on the periods of
+    earlier runs.
     """
-    table = TableStore(spark, store)
-    mark = table.manifest()["meta"].get("mark")
-    new_mark = _latest_update(sources)
+    table, ward_table = PartTable(spark, f"{store}/months"), PartTable(spark, f"{store}/wards")
+    mark, new_mark = table.mark(), _latest_update(sources)
+    wards = stored_once(_ward_state(sources.ward_stays), "ward-state")
     if mark is None:
         months = _months_of(sources.spells.select(month_start("admitted_at").alias("month")))
     else:
         after = F.col("updated_at") > F.lit(mark).cast("timestamp_ntz")
+        known = ward_table.read(WARD_STATE).withColumnRenamed("wards", "known")
+        rewarded = wards.join(known, "spell_id", "full").filter(~F.col("wards").eqNullSafe(F.col("known")))
         touched = (
             sources.spells.filter(after).select("spell_id")
             .unionByName(sources.form_answers.filter(after).select("spell_id"))
             .unionByName(sources.med_orders.filter(after).select("spell_id"))
+            .unionByName(rewarded.select("spell_id"))
             .filter(F.col("spell_id").isNotNull())
             .distinct()
         )
@@ -137,17 +157,11 @@ def refresh_changed_months(
         before = table.read(SPELL_FIRST_DOSE).join(touched, "spell_id", "left_semi").select("month")
         months = _months_of(now.unionByName(before))
     if months:
-        month_sources = Sources(
-            spells=sources.spells.filter(_month_filter(months)),
-            patients=sources.patients,
-            ward_stays=sources.ward_stays,
-            form_answers=sources.form_answers,
-            med_orders=sources.med_orders,
-        )
-        rows = first_dose_rows(month_sources, rules=rules)
-        replace_months(table, rows, months, {"mark": new_mark})
+        rows = first_dose_rows(replace(sources, spells=sources.spells.filter(_month_filter(months))), rules=rules)
+        replace_months(table, rows, months, new_mark)
+        ward_table.replace(wards)  # last: a run that stops before it finds the same months again
     elif new_mark != mark:
-        table.set_meta(mark=new_mark)
+        table.set_mark(new_mark)
     return table.read(SPELL_FIRST_DOSE).filter(within("admitted_at", start, end)).select(*FIRST_DOSE_COLUMNS)
 
 
@@ -172,37 +186,30 @@ def backfill_history(
     """Rebuild the spell summary for every admission month from the earliest
     to the latest admission, a few months per pass.
 
-    A month is complete once the manifest that names its partition is
-    committed, which happens only after its rows are written; a restart
-    of a run that stopped midway reads the manifest and skips those months.
-    A call after a finished run starts again, so it sees rows that came since.  A spell's result never
-    depends on other spells, so each pass filters the spells to its months
-    and every month equals the single run over the whole span."""
-    table = TableStore(spark, store)
+    Every pass publishes its months when their rows are complete, with a mark that
+    names the months done so far, so a restart of a run that stopped midway skips
+    them.  A call after a finished run starts again, so it sees rows that came
+    since.  A spell's result never depends on other spells, so each pass filters
+    the spells to its months and every month equals the single run over the whole
+    span."""
+    table = PartTable(spark, store)
     bounds = sources.spells.agg(F.min("admitted_at"), F.max("admitted_at")).first()
     if bounds[0] is not None:
-        meta = table.manifest()["meta"]
-        done = set() if meta.get("finished") else set(meta.get("complete", []))
+        done = (table.mark() or "").split()
         pending = [m for m in _month_range(bounds[0], bounds[1]) if m not in done]
         for i in range(0, len(pending), months_per_pass):
             chunk = pending[i:i + months_per_pass]
-            chunk_sources = Sources(
-                spells=sources.spells.filter(_month_filter(chunk)),
-                patients=sources.patients,
-                ward_stays=sources.ward_stays,
-                form_answers=sources.form_answers,
-                med_orders=sources.med_orders,
+            summary = compliance_summary_of(
+                first_dose_rows(replace(sources, spells=sources.spells.filter(_month_filter(chunk))), rules=rules)
             )
-            summary = compliance_summary_of(first_dose_rows(chunk_sources, rules=rules))
-            done |= set(chunk)
-            replace_months(table, summary, chunk, {"complete": sorted(done), "finished": i + months_per_pass >= len(pending)})
+            done = done + chunk if i + months_per_pass < len(pending) else []
+            replace_months(table, summary, chunk, " ".join(done))
     return table.read(SUMMARY)
 
 
 # Quarantine ------------------------------------------------------------------------------
 
 MISSING_SPELL, UNKNOWN_SPELL, UNKNOWN_PATIENT, REPEAT = "missing_spell", "unknown_spell", "unknown_patient", "repeat"
-BROADCAST_LIMIT = 2_000_000
 
 
 def _flag_known(df: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:
@@ -210,13 +217,11 @@ def _flag_known(df: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame
 
     The unknown keys are found by comparing the distinct keys of both sides
     (one row per key, so no hot key survives), and rows are then flagged by
-    joining to that short list: broadcast when its size is proven small,
-    otherwise a shuffle join that adaptive execution splits on skew."""
+    joining to that short list, which adaptive execution broadcasts if it is
+    small and otherwise shuffles, splitting skewed keys."""
     keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
     unknown = keys.join(ids.select(key).distinct(), key, "left_anti").withColumn(name, F.lit(False))
-    n = unknown.count()
-    side = F.broadcast(unknown) if n <= BROADCAST_LIMIT else unknown
-    return df.join(side, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(True)))
+    return df.join(unknown, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(True)))
 
 
 def quarantine_rows(sources: Sources) -> dict[str, DataFrame]:
@@ -255,8 +260,8 @@ def quarantine_bad_rows(spark: SparkSession, sources: Sources, store: str) -> Da
         bad = rows.withColumn("reason", F.coalesce("reason", F.lit(REPEAT))).withColumn(
             "copies", F.when(F.col("reason") == REPEAT, F.col("copies") - 1).otherwise(F.col("copies"))
         ).filter(F.col("copies") > 0)
-        TableStore(spark, f"{store}/clean/{name}").replace(clean)
-        TableStore(spark, f"{store}/quarantine/{name}").replace(_expand(bad, "copies").select(*cols, "reason"))
+        PartTable(spark, f"{store}/clean/{name}").replace(clean)
+        PartTable(spark, f"{store}/quarantine/{name}").replace(_expand(bad, "copies").select(*cols, "reason"))
         counts.append(
             bad.groupBy("reason").agg(F.sum("copies").cast("long").alias("rows"))
             .select(F.lit(name).alias("source_table"), "reason", "rows")
@@ -269,11 +274,11 @@ def quarantine_bad_rows(spark: SparkSession, sources: Sources, store: str) -> Da
 
 def read_quarantine(spark: SparkSession, store: str, name: str) -> DataFrame:
     schema = T.StructType(list(SOURCE_SCHEMAS[name].fields) + [T.StructField("reason", T.StringType())])
-    return TableStore(spark, f"{store}/quarantine/{name}").read(schema)
+    return PartTable(spark, f"{store}/quarantine/{name}").read(schema)
 
 
 def read_clean(spark: SparkSession, store: str, name: str) -> DataFrame:
-    return TableStore(spark, f"{store}/clean/{name}").read(SOURCE_SCHEMAS[name])
+    return PartTable(spark, f"{store}/clean/{name}").read(SOURCE_SCHEMAS[name])
 
 
 # Publishing the report rows ----------------------------------------------------------------
@@ -297,9 +302,9 @@ def publish_detail(
     months from ``start`` to ``end``; these months are replaced, and those
     without rows become empty."""
     typed = stored_once(detail.to(DETAIL), "report-rows")
-    table = TableStore(spark, store)
+    table = PartTable(spark, store)
     first, last = (None if t is None else f"{t:%Y-%m}" for t in whole_months(start, end))
-    covered = {m for m in table.partitions() if (first is None or m >= first) and (last is None or m <= last)}
+    covered = {m for m in table.parts() if (first is None or m >= first) and (last is None or m <= last)}
     months = sorted(covered | set(_months_of(typed)))
     if months:
         replace_months(table, typed, months)

@@ -1,15 +1,11 @@
-"""Writing results as versioned tables: whole-table replacement and
-month-partitioned publishing.  Nothing earlier is deleted; a new version
-becomes visible atomically when its manifest is committed."""
+"""Writing results as stored tables: whole, or by calendar month."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewatch.storage import TableStore, store_path
-
-PERIOD_COLUMN = "period"
+from dosewatch.storage import PartTable, store_path
 
 
 def replace_table(
@@ -17,18 +13,17 @@ def replace_table(
 ) -> DataFrame:
     """Write ``df`` as the job's table, replacing the earlier version whole,
     and return the table as read back (which also cuts the lineage)."""
-    table = TableStore(spark, store or store_path(spark, job, location))
+    table = PartTable(spark, store or store_path(spark, job, location))
     table.replace(df)
     return table.read(df.schema)
 
 
-def period_key(month_col: str = "month"):
-    """Partition value of a month: ``YYYY-MM`` text, independent of time zones."""
-    return F.date_format(F.col(month_col), "yyyy-MM")
+def month_key(column: str = "month") -> Column:
+    """A month as ``YYYY-MM`` text, independent of time zones."""
+    return F.date_format(column, "yyyy-MM")
 
 
-def replace_months(table: TableStore, df: DataFrame, months: list[str], meta: dict | None = None,
-                   month_col: str = "month") -> dict:
-    """Replace the listed months (``YYYY-MM``) of a month-partitioned table
-    with the rows of ``df``; other months stay as stored."""
-    return table.replace_partitions(df.withColumn(PERIOD_COLUMN, period_key(month_col)), PERIOD_COLUMN, months, meta)
+def replace_months(table: PartTable, df: DataFrame, months: list[str], mark: str | None = None) -> None:
+    """Replace the listed months (``YYYY-MM``) of a table kept by month with the
+    rows of ``df``; other months stay as stored."""
+    table.replace(df, month_key(), months, mark)

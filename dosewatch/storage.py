@@ -1,10 +1,9 @@
-"""Where jobs keep the tables they own, and small file-system helpers.
+"""Where jobs keep the tables they own.
 
 Stored tables live under the session's checkpoint folder, which a cluster
 points at shared storage (``spark.checkpoint.dir``), in a folder per job and
-per input location, so two extracts never mix.  All file access goes through
-Hadoop's FileSystem so the same code works on local disk, HDFS or object
-stores.
+per input location, so two extracts never mix.  Spark reads and writes all of
+them, so they can lie on local disk, HDFS or object stores.
 """
 
 from __future__ import annotations
@@ -12,7 +11,10 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class StorageNotConfigured(RuntimeError):
@@ -48,144 +50,79 @@ def store_path(spark: SparkSession, job: str, location: str, rules: object = Non
     return f"{checkpoint_root(spark)}/dosewatch/{job}/{tag}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+#: Parts that a table kept by key has; a batch rewrites only those it touches.
+BUCKETS = 64
+WHOLE = "all"
 
+_PUBLISHED = "part string, run string, turn long, mark string"
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
 
+def bucket(keys: list[str]) -> Column:
+    """The part that a key belongs to in a table kept by key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("string")
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` (empty if it is missing)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file, replacing any earlier one."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode()))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
+def _read_if_stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     try:
-        data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return str(data)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    return bool(fs.rename(s, d))
-
-
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
-
-
-class TableStore:
-    """A table kept as immutable versions under one folder.
-
-    Every write goes to a new folder; a write becomes visible only when its
-    manifest is committed, as one small file renamed into place.  Readers
-    follow the newest manifest, so a stop mid-write leaves the previous
-    table intact, reruns never see half a write, and nothing is ever
-    deleted: superseded folders stay until an operator prunes them.
-
-    A manifest maps partition values to the folder holding them (``"*"`` for
-    an unpartitioned table) and carries free-form ``meta`` such as a
-    high-water mark or the last applied stream batch.
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+class PartTable:
+    """A table that is replaced part by part: by months, by buckets of a key, or whole.
+
+    It is two Parquet tables that are only ever added to.  ``rows`` is partitioned
+    by part and by the run that wrote it.  ``published`` says, once a run's rows are
+    all written, which parts they replace.  Readers take each part from the run that
+    published it last, so a run that stops midway changes nothing, and one that is
+    repeated replaces its own rows.  Each publication may carry a ``mark`` of how far
+    the job has come.  One job at a time may write a table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    # manifests ----------------------------------------------------------------
-
-    def _commits(self) -> list[str]:
-        return sorted(f for f in list_files(self.spark, f"{self.path}/_commits") if f.endswith(".json"))
-
-    def manifest(self) -> dict:
-        import json
-
-        commits = self._commits()
-        if not commits:
-            return {"version": 0, "parts": {}, "meta": {}}
-        return json.loads(read_text(self.spark, f"{self.path}/_commits/{commits[-1]}"))
-
-    def _commit(self, parts: dict, meta: dict) -> dict:
-        import json
-        version = self.manifest()["version"] + 1
-        body = {"version": version, "parts": parts, "meta": meta}
-        tmp = f"{self.path}/_commits/.{version:010d}-{uuid.uuid4().hex}.tmp"
-        write_text(self.spark, tmp, json.dumps(body, sort_keys=True))
-        if not rename(self.spark, tmp, f"{self.path}/_commits/{version:010d}.json"):
-            raise RuntimeError(f"another writer committed version {version} of {self.path} first")
-        return body
-
-    def _new_folder(self) -> str:
-        return f"data-{self.manifest()['version'] + 1:010d}-{uuid.uuid4().hex[:12]}"
-
-    # writes -------------------------------------------------------------------
-
-    def replace(self, df, meta: dict | None = None) -> dict:
-        """Make ``df`` the whole table."""
-        folder = self._new_folder()
-        df.write.parquet(f"{self.path}/{folder}")
-        return self._commit({"*": folder}, {**self.manifest()["meta"], **(meta or {})})
-
-    def replace_partitions(self, df, column: str, values: list[str], meta: dict | None = None) -> dict:
-        """Replace the partitions ``values`` of ``column`` with the rows of
-        ``df`` (a listed value without rows becomes empty); other partitions
-        stay as they are."""
-        folder = self._new_folder()
-        df.write.partitionBy(column).parquet(f"{self.path}/{folder}")
-        current = self.manifest()
-        parts = {k: v for k, v in current["parts"].items() if k not in set(values)}
-        written = set(list_dirs(self.spark, f"{self.path}/{folder}"))
-        for value in values:
-            if f"{column}={value}" in written:
-                parts[value] = folder
-        return self._commit(parts, {**current["meta"], **(meta or {}), "partition_column": column})
-
-    def set_meta(self, **meta) -> dict:
-        current = self.manifest()
-        return self._commit(current["parts"], {**current["meta"], **meta})
-
-    # reads --------------------------------------------------------------------
-
-    def read(self, schema):
-        """The committed table with ``schema`` (partition column excluded)."""
-        m = self.manifest()
-        parts = m["parts"]
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        if "*" in parts:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{parts['*']}")
-        column = m["meta"]["partition_column"]
-        paths = [f"{self.path}/{folder}/{column}={value}" for value, folder in sorted(parts.items())]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def partitions(self) -> list[str]:
-        return sorted(k for k in self.manifest()["parts"] if k != "*")
+    def _published(self) -> DataFrame:
+        return _read_if_stored(self.spark, f"{self.path}/published", _PUBLISHED)
+
+    def mark(self) -> str | None:
+        """The latest mark, NULL if there is none yet."""
+        return self._published().agg(F.max_by("mark", F.when(F.col("mark").isNotNull(), F.col("turn")))).first()[0]
+
+    def parts(self) -> dict[str, str]:
+        """Each published part and the run that holds its rows."""
+        latest = self._published().filter(F.col("part").isNotNull()).groupBy("part").agg(F.max_by("run", "turn"))
+        return dict(map(tuple, latest.collect()))  # a row per part
+
+    def replace(self, df: DataFrame, part: str | Column = WHOLE, parts: list[str] | None = None,
+                mark: str | None = None) -> None:
+        """Replace the listed ``parts`` by the rows of ``df``, which ``part`` deals to
+        them; a part without rows becomes empty.  Without ``parts``, ``df`` is the
+        whole table."""
+        run = uuid.uuid4().hex
+        parts = [WHOLE] if parts is None else parts
+        if parts:
+            dealt = df.withColumns({"part": F.lit(part) if isinstance(part, str) else part, "run": F.lit(run)})
+            dealt.write.partitionBy("part", "run").mode("append").parquet(f"{self.path}/rows")
+        self._publish([(p, run) for p in parts] or [(None, run)], mark)
+
+    def set_mark(self, mark: str) -> None:
+        """Note how far the job has come when it had nothing to write."""
+        self._publish([(None, None)], mark)
+
+    def _publish(self, parts: list[tuple[str | None, str | None]], mark: str | None) -> None:
+        turn = (self._published().agg(F.max("turn")).first()[0] or 0) + 1
+        rows = [(part, run, turn, mark) for part, run in parts]
+        self.spark.createDataFrame(rows, _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{self.path}/published")
+
+    def read(self, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
+        """The table as last published, or only some of its ``parts``."""
+        held = {p: run for p, run in self.parts().items() if parts is None or p in parts}
+        stored = T.StructType([*schema.fields, T.StructField("part", T.StringType()), T.StructField("run", T.StringType())])
+        rows = _read_if_stored(self.spark, f"{self.path}/rows", stored)
+        current = F.concat_ws("/", "part", "run").isin([f"{p}/{run}" for p, run in held.items()])
+        return rows.filter(current).select(*schema.fieldNames())

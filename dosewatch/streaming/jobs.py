@@ -3,18 +3,19 @@
 Rows may arrive in any order and at any delay, and none is dropped for
 lateness, so there is no watermark: per-key state is kept by streaming
 aggregation (checkpointed with the query) or re-derived from keyed stores.
-Each micro-batch is folded into a ``TableStore`` by key through
+Each micro-batch is folded into a stored table by key through
 ``foreachBatch``.  Values written are totals, never increments, and the
-store records the last batch applied, so replaying a batch after a restart
+table's mark is the last batch applied, so replaying a batch after a restart
 writes the same rows again rather than doubling them.
 
-Stores are bucketed by a hash of their key; a batch rewrites only the
+Tables are kept in buckets of their key; a batch rewrites only the
 buckets it touches, so a small late batch does not rewrite the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,7 @@ from dosewatch.rules import DEFAULT_RULES, Rules
 from dosewatch.sources.files import Sources
 from dosewatch.sources.schemas import SOURCE_SCHEMAS, SPELL_FIRST_DOSE
 from dosewatch.sources.sinks import replace_months
-from dosewatch.storage import TableStore
-
-BUCKETS = 64
-BUCKET = "bucket"
+from dosewatch.storage import PartTable, bucket
 
 
 def source_stream(spark: SparkSession, location: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -45,36 +43,22 @@ def source_stream(spark: SparkSession, location: str, name: str, max_files: int
     return reader.parquet(f"{location.rstrip('/')}/{name}[.]parquet")
 
 
-def _bucket(keys: list[str]):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(BUCKETS)).cast("string")
-
-
-def upsert_by_key(store: TableStore, rows: DataFrame, keys: list[str], schema: T.StructType,
-                  drop_keys: DataFrame | None = None, meta: dict | None = None) -> None:
-    """Replace the stored rows of every key in ``rows`` (and in ``drop_keys``,
-    which may only remove) with ``rows``, rewriting only touched buckets."""
-    touched = rows.select(*keys)
-    if drop_keys is not None:
-        touched = touched.unionByName(drop_keys.select(*keys))
-    touched = touched.distinct().withColumn(BUCKET, _bucket(keys))
-    buckets = sorted(r[0] for r in touched.select(BUCKET).distinct().collect())
-    if not buckets:
-        if meta:
-            store.set_meta(**meta)
-        return
-    current = store.read(schema).withColumn(BUCKET, _bucket(keys)).filter(F.col(BUCKET).isin(buckets))
-    kept = current.join(touched.drop(BUCKET), keys, "left_anti")
-    merged = kept.unionByName(rows.select(*schema.fieldNames()).withColumn(BUCKET, _bucket(keys)))
-    store.replace_partitions(merged, BUCKET, buckets, meta)
+def upsert_by_key(store: PartTable, rows: DataFrame, keys: list[str], schema: T.StructType,
+                  mark: str | None = None) -> None:
+    """Replace the stored rows of every key in ``rows`` with ``rows``, rewriting
+    only the buckets they touch."""
+    touched = rows.select(*keys).distinct()
+    buckets = [r[0] for r in touched.select(bucket(keys)).distinct().collect()]
+    kept = store.read(schema, buckets).join(touched, keys, "left_anti")
+    store.replace(kept.unionByName(rows.select(*schema.fieldNames())), bucket(keys), buckets, mark)
 
 
-def _exactly_once(store: TableStore, apply: Callable[[DataFrame, int], None]):
+def _exactly_once(store: PartTable, apply: Callable[[DataFrame, int], None]):
     """Wrap a batch function so a batch already applied is skipped."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if store.manifest()["meta"].get("last_batch", -1) >= batch_id:
-            return
-        apply(batch, batch_id)
+        if int(store.mark() or -1) < batch_id:
+            apply(batch, batch_id)
 
     return run
 
@@ -98,7 +82,7 @@ FORM_COPIES = T.StructType(list(SOURCE_SCHEMAS["form_answers"].fields) + [T.Stru
 def streaming_form_dedup(spark: SparkSession, location: str, store: str, max_files: int | None = None) -> DataFrame:
     """Land the streamed form log with each distinct row once and the number
     of times it arrived."""
-    table = TableStore(spark, f"{store}/landing")
+    table = PartTable(spark, f"{store}/landing")
     keys = ["answer_id", "updated_at"]
     others = [c for c in SOURCE_SCHEMAS["form_answers"].fieldNames() if c not in keys]
     counted = source_stream(spark, location, "form_answers", max_files).groupBy(*keys).agg(
@@ -107,7 +91,7 @@ def streaming_form_dedup(spark: SparkSession, location: str, store: str, max_fil
     rows = counted.select(*keys, *[F.col(f"r.{c}").alias(c) for c in others], "copies")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(table, batch, keys, FORM_COPIES, meta={"last_batch": batch_id})
+        upsert_by_key(table, batch, keys, FORM_COPIES, mark=str(batch_id))
 
     _run(rows, f"{store}/checkpoint", _exactly_once(table, apply))
     return table.read(FORM_COPIES).select(*keys, *others, "copies")
@@ -137,8 +121,8 @@ def streaming_first_dose(
 
     Streaming state is per order (a bounded key, unlike a spell); per-spell
     rows are re-derived for the spells a batch touches."""
-    orders_store = TableStore(spark, f"{store}/orders")
-    spells_store = TableStore(spark, f"{store}/spells")
+    orders_store = PartTable(spark, f"{store}/orders")
+    spells_store = PartTable(spark, f"{store}/spells")
     orders = with_dose_time(
         source_stream(spark, location, "med_orders", max_files).filter(
             drug_selected("drug", rules) & F.col("spell_id").isNotNull()
@@ -162,7 +146,7 @@ def streaming_first_dose(
                 F.count_if(F.col("unreadable_versions") > 0).alias("unreadable"),
             )
         )
-        upsert_by_key(spells_store, spells, ["spell_id"], SPELL_DOSE, meta={"last_batch": batch_id})
+        upsert_by_key(spells_store, spells, ["spell_id"], SPELL_DOSE, mark=str(batch_id))
 
     _run(per_order, f"{store}/checkpoint", _exactly_once(spells_store, apply))
     return spells_store.read(SPELL_DOSE)
@@ -176,13 +160,6 @@ ALERT_STATE = T.StructType([
     T.StructField("age", T.IntegerType()),
     T.StructField("first_dose_at", T.TimestampNTZType()),
 ])
-ALERTS = T.StructType([
-    T.StructField("spell_id", T.StringType()),
-    T.StructField("admitted_at", T.TimestampNTZType()),
-    T.StructField("alert_at", T.TimestampNTZType()),
-    T.StructField("first_dose_at", T.TimestampNTZType()),
-])
-
 
 def alerts_of(state: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Adult admissions whose earliest readable dose is missing or later than
@@ -195,15 +172,17 @@ def alerts_of(state: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def streaming_breach_alerts(spark: SparkSession, location: str, store: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Raise an alert per adult admission without a readable prophylaxis dose
-    within the limit.  Spells and orders arrive as one tagged stream; the
-    per-spell state (admission, age, earliest dose) is kept by streaming
-    aggregation, and each batch re-derives the alerts of the spells it
-    touches, adding and withdrawing alerts as late rows arrive.  Readers
-    show an alert once its ``alert_at`` has passed."""
-    state_store = TableStore(spark, f"{store}/state")
-    alerts_store = TableStore(spark, f"{store}/alerts")
+def streaming_breach_alerts(
+    spark: SparkSession, location: str, store: str, rules: Rules = DEFAULT_RULES, as_of: TimeLike = None
+) -> DataFrame:
+    """Alerts due at ``as_of`` (by default, after all data) for adult admissions
+    without a readable prophylaxis dose within the limit.
+
+    Spells and orders arrive as one tagged stream.  The per-spell state
+    (admission, age, earliest dose) is kept by streaming aggregation and stored,
+    and alerts are read off it: one appears once its ``alert_at`` has passed, even
+    if no row arrived since, and is withdrawn if a dose in time arrives late."""
+    state_store = PartTable(spark, f"{store}/state")
     spells = source_stream(spark, location, "spells").select(
         "spell_id", "admitted_at", "age", F.lit(None).cast("timestamp_ntz").alias("dose_at")
     )
@@ -216,13 +195,10 @@ def streaming_breach_alerts(spark: SparkSession, location: str, store: str, rule
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(state_store, batch, ["spell_id"], ALERT_STATE)
-        alerts = alerts_of(batch, rules)
-        upsert_by_key(alerts_store, alerts, ["spell_id"], ALERTS, drop_keys=batch.select("spell_id"),
-                      meta={"last_batch": batch_id})
+        upsert_by_key(state_store, batch, ["spell_id"], ALERT_STATE, mark=str(batch_id))
 
-    _run(state, f"{store}/checkpoint", _exactly_once(alerts_store, apply))
-    return alerts_store.read(ALERTS)
+    _run(state, f"{store}/checkpoint", _exactly_once(state_store, apply))
+    return alerts_of(state_store.read(ALERT_STATE), rules).filter(within("alert_at", None, as_of))
 
 
 # Live compliance counts -------------------------------------------------------------------
@@ -244,8 +220,8 @@ def streaming_compliance_counts(
     same partition) and recomputes only the first doses of the admission
     months of the spells it names, from everything landed so far.  The period
     applies to what is returned, not to what is kept."""
-    landing = {t: TableStore(spark, f"{store}/landing/{t}") for t in LIVE_TABLES}
-    first_doses = TableStore(spark, f"{store}/first-doses")
+    landing = {t: PartTable(spark, f"{store}/landing/{t}") for t in LIVE_TABLES}
+    first_doses = PartTable(spark, f"{store}/first-doses")
     empty = {t: F.lit(None).cast(SOURCE_SCHEMAS[t]) for t in LIVE_TABLES}
     tagged = None
     for t in LIVE_TABLES:
@@ -257,8 +233,8 @@ def streaming_compliance_counts(
         batch = batch.persist()
         touched = None
         for t in LIVE_TABLES:
-            rows = batch.filter(F.col(t).isNotNull()).select(f"{t}.*").withColumn("batch", F.lit(str(batch_id)))
-            landing[t].replace_partitions(rows, "batch", [str(batch_id)])
+            rows = batch.filter(F.col(t).isNotNull()).select(f"{t}.*")
+            landing[t].replace(rows, str(batch_id), [str(batch_id)])
             ids = rows.select("spell_id")
             touched = ids if touched is None else touched.unionByName(ids)
         landed = Sources(
@@ -269,15 +245,10 @@ def streaming_compliance_counts(
             landed.spells.join(touched.distinct(), "spell_id", "left_semi").select(F.trunc("admitted_at", "month").alias("month"))
         )
         if months:
-            month_sources = Sources(
-                spells=landed.spells.filter(_month_filter(months)),
-                patients=landed.patients, ward_stays=landed.ward_stays,
-                form_answers=landed.form_answers, med_orders=landed.med_orders,
-            )
-            rows = first_dose_rows(month_sources, rules=rules)
-            replace_months(first_doses, rows, months, {"last_batch": batch_id})
+            rows = first_dose_rows(replace(landed, spells=landed.spells.filter(_month_filter(months))), rules=rules)
+            replace_months(first_doses, rows, months, str(batch_id))
         else:
-            first_doses.set_meta(last_batch=batch_id)
+            first_doses.set_mark(str(batch_id))
         batch.unpersist()
 
     _run(tagged, f"{store}/checkpoint", _exactly_once(first_doses, apply), output_mode="append")

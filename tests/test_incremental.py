@@ -19,6 +19,7 @@ from dosewatch.plans.incremental import (
     refresh_changed_months,
 )
 from dosewatch.sources.files import Sources, read_source, scan_sources
+from dosewatch.storage import PartTable
 from helpers import as_rows
 
 LOC = data_dir("sf0.01")
@@ -143,3 +144,35 @@ def test_late_arrival_report_counts_by_arrival_day(spark):
         ("form_answers", None): (1, 0, 0),
         ("med_orders", d): (2, 1, 0),
     }
+
+
+def test_refresh_sees_changed_ward_rows(spark, scratch):
+    """The ward table has no stamps: a changed, a new and a missing row each show."""
+    full = scan_sources(spark, data_dir("sf0.001"))
+    ids = [r[0] for r in full.ward_stays.select("spell_id").distinct().orderBy("spell_id").limit(90).collect()]
+    ward = F.when(F.col("spell_id").isin(ids[:30]), F.lit("New Ward")).otherwise(F.col("admission_ward"))
+    changed = full.ward_stays.filter(~F.col("spell_id").isin(ids[60:])).withColumn("admission_ward", ward)
+    for wards in (full.ward_stays.filter(~F.col("spell_id").isin(ids[30:60])), changed, full.ward_stays):
+        sources = replace(full, ward_stays=wards)
+        got = refresh_changed_months(spark, sources, f"{scratch}/store")
+        assert as_rows(got.toPandas()) == as_rows(first_dose_rows(sources).toPandas())
+
+
+def test_stored_parts(spark, scratch):
+    """Parts are replaced alone, a stopped run changes nothing, and a part can end empty."""
+    table = PartTable(spark, f"{scratch}/table")
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int")
+
+    def stored(*parts):
+        return sorted(tuple(r) for r in table.read(rows.schema, list(parts) or None).collect())
+
+    assert stored() == [] and table.mark() is None
+    table.replace(rows, F.col("k"), ["a", "b"], "first")
+    assert stored() == [("a", 1), ("a", 2), ("b", 3)] and stored("b") == [("b", 3)]
+    # As a run leaves it that wrote its rows and stopped.
+    rows.withColumns({"part": F.col("k"), "run": F.lit("stopped")}).write.partitionBy("part", "run").mode("append").parquet(f"{scratch}/table/rows")
+    assert len(stored()) == 3
+    table.replace(rows.filter("v = 2"), F.col("k"), ["a"])
+    assert stored() == [("a", 2), ("b", 3)] and table.mark() == "first"
+    table.replace(table.read(rows.schema).filter("k = 'a'"), F.col("k"), ["a", "b"], "last")
+    assert stored() == [("a", 2)] and table.mark() == "last"

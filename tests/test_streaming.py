@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from dosewatch.reference_sql import reference_sql
-from dosewatch.streaming.jobs import streaming_first_dose, streaming_form_dedup
-from helpers import as_rows
+from dosewatch.streaming.jobs import streaming_breach_alerts, streaming_first_dose, streaming_form_dedup
+from helpers import Case, as_rows, build
 
 
 def split_copy(spark, src, dst, name, parts, extra=None):
@@ -48,3 +48,26 @@ def test_first_dose_over_batches(spark, scratch):
     got = streaming_first_dose(spark, loc, f"{scratch}/store", max_files=1).toPandas()
     assert as_rows(got) == as_rows(want(loc, "streaming_first_dose")[list(got.columns)])
     assert len(got) > 0
+
+
+def test_alerts_appear_when_due(spark, scratch):
+    """Made-up spells admitted at 08:10, whose alerts are due at 23:00: one dosed in
+    time, one late, one never, and a child.  A time that passes raises alerts without
+    new rows, and a dose that arrives late withdraws one."""
+    cases = [Case(admitted="2025-06-10 08:10:00", age=age) for age in (50, 50, 50, 10)]
+    cases[0].dose("20:00:00")
+    cases[1].dose("23:30:00")
+    tables = build(spark, cases)
+    for name in ("spells", "med_orders"):
+        getattr(tables, name).coalesce(1).write.parquet(f"{scratch}/feed/{name}.parquet")
+
+    def alerts(as_of):
+        got = streaming_breach_alerts(spark, f"{scratch}/feed", f"{scratch}/store", as_of=as_of)
+        return {(r.spell_id, str(r.alert_at)) for r in got.collect()}
+
+    late, never = ((cases[i].spell, "2025-06-10 23:00:00") for i in (1, 2))
+    assert alerts("2025-06-10 22:59:59") == set()
+    assert alerts("2025-06-10 23:00:00") == {late, never} == alerts(None)
+    cases[2].dose("09:00:00")
+    build(spark, [cases[2]]).med_orders.coalesce(1).write.mode("append").parquet(f"{scratch}/feed/med_orders.parquet")
+    assert alerts(None) == {late}
