@@ -107,7 +107,8 @@ class PartTable:
         parts = [WHOLE] if parts is None else parts
         if parts:
             dealt = df.withColumns({"part": F.lit(part) if isinstance(part, str) else part, "run": F.lit(run)})
-            dealt.write.partitionBy("part", "run").mode("append").parquet(f"{self.path}/rows")
+            # Files of a sensible size, whatever the number of parts and their sizes.
+            dealt.hint("rebalance", F.col("part")).write.partitionBy("part", "run").mode("append").parquet(f"{self.path}/rows")
         self._publish([(p, run) for p in parts] or [(None, run)], mark)
 
     def set_mark(self, mark: str) -> None:
