@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewatch.llm import byte_bpe, code_search, exact_dedup, langid, near_dedup, packing, passage_dedup, toxicity, url_rules, warc
+from dosewatch.llm import (
+    alignment,
+    byte_bpe,
+    code_search,
+    exact_dedup,
+    fill_in_middle,
+    langid,
+    near_dedup,
+    packing,
+    passage_dedup,
+    personal_data,
+    toxicity,
+    url_rules,
+    warc,
+)
 from dosewatch.llm.common import held_out, read_table, scratch_path, staged
 
 #: The curated address rules of the page filter.
@@ -104,3 +118,31 @@ def nearest_embeddings(spark: SparkSession, location: str, k: int = 10) -> DataF
     vectors = read_table(spark, location, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     return code_search.nearest_codes(vectors, vectors.where("id % 100 = 0"), dimensions, k)
+
+
+def fill_in_middle_round_trip(spark: SparkSession, location: str) -> DataFrame:
+    """Rearranges every document for training on missing middles and rebuilds its text
+    from the result; both are given as digests."""
+    out = fill_in_middle.rearrange_texts(read_table(spark, location, "documents"))
+    back = fill_in_middle.restored("output", "form")
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(back, 256).alias("restored_sha256"))
+
+
+def personal_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the spans that strict
+    patterns find, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, location, "documents"))
+    return found.withColumn("base_sha256", F.sha2("base", 256)).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "n_added")
+
+
+def aligned_vocabularies(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how often their
+    links recur in others."""
+    with open(_tokenizer_file("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(_tokenizer_file("piece_bpe_32k.model", tokenizers), "rb") as file:
+        pieces = file.read()
+    aligned = alignment.align_tokens(read_table(spark, location, "documents"), byte_level, pieces, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
