@@ -182,7 +182,7 @@ def train(proposals: DataFrame) -> tuple[PipelineModel, dict[int, float]] | None
     if sample.select("label").distinct().count() < 2:
         return None
     features = VectorAssembler(inputCols=["kind", *FORMAT, *AROUND], outputCol="features")
-    trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1).fit(features.transform(sample))
+    trees = GBTClassifier(maxIter=20, maxDepth=4, minInstancesPerNode=20, seed=1).fit(features.transform(sample))
     model = PipelineModel([features, trees])
     scores = (score(proposals.where(held), model).groupBy("kind", F.floor(F.col("score") * 200).cast("int").alias("step"))
               .agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect())  # at most 201 rows a kind
