@@ -5,6 +5,10 @@ space and the text, a piece model (B) adds that space itself.  Each token ends w
 the tokenizer's own span says, unless it ends within a character or stands for a
 single byte; such tokens take as many bytes as they decode to.
 
+Neither vocabulary holds a token that goes on from a word over a space, so texts are
+parted there.  New words are encoded joined into one text, and what they give is
+remembered.
+
 Offsets where tokens of both end part the text into aligned groups.  Tokens whose
 bytes overlap are linked.  A pair of ids counts once per document that links it, and
 each link is held against the commonest partner of its A id.
@@ -20,8 +24,10 @@ back byte for byte.  Rows that repeat a document are aligned, and counted, once
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +41,9 @@ from dosewatch.llm.common import remembered, staged
 #: Characters of text in a block.
 BLOCK_CHARS = 4 << 20
 
+#: Words that a task remembers, and the longest that it does.
+MEMO_ENTRIES, MEMO_CHARS = 250_000, 100
+
 _DOC_FIELDS = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups")
 _BLOCK = "block string, docs binary, links binary, pairs binary, held binary"
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -89,6 +98,60 @@ class Aligner:
         single = np.array([self._b.is_byte(i) for i in ids])
         names = map(self._b.id_to_piece, ids)
         self.b = Side([bytes([int(n[3:5], 16)]) if one else n.replace("▁", " ").encode() for n, one in zip(names, single)], single)
+        over = re.compile("[\\w!-~\ufffd] ")
+        whole = any(over.search(t.decode(errors="replace")) for side in (self.a, self.b) for t in side.tokens)
+        self._parts = re.compile(r"(?!)" if whole else r"(?<=[\w!-~]) (?=[\w!-~])")
+        self._memo: dict[str, tuple] = {}
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, int, bytes, str] | None]:
+        """For each text: tokens of either side, groups, linked id pairs (as 64-bit
+        numbers) and the groups as text; nothing if a side loses bytes."""
+        if len(self._memo) > MEMO_ENTRIES:
+            self._memo.clear()
+        memo, parted = self._memo, [self._parts.split(t) for t in texts]
+        new = list(set().union(*parted).difference(memo))
+        inner = [w for w in new if self._parts.search(f"{w[-1:]} {w[:1]}")]  # these can stand side by side
+        memo.update(self._align_words(inner))
+        for word in set(new).difference(inner):
+            memo.update(self._align_words([word]))
+        results = []
+        for words in parted:
+            found = list(map(memo.__getitem__, words))
+            if None in found:
+                results.append(None)
+                continue
+            n_a, n_b, n_groups, links, groups = zip(*found)
+            results.append((sum(n_a), sum(n_b), sum(n_groups), b"".join(links), ";".join(groups)))
+        for word in new:
+            if len(word) > MEMO_CHARS:
+                del memo[word]
+        return results
+
+    def _align_words(self, words: list[str]) -> Iterator[tuple[str, tuple | None]]:
+        """Each word with what ``align`` gives for it alone."""
+        if not words:
+            return
+        raw = [b" " + w.encode() for w in words]
+        encoded = self.encode(" ".join(words), b"".join(raw))
+        if encoded is None:  # find out which words lose bytes
+            if len(words) == 1:
+                yield words[0], None
+            else:
+                half = len(words) // 2
+                yield from self._align_words(words[:half])
+                yield from self._align_words(words[half:])
+            return
+        ids_a, ends_a, ids_b, ends_b = encoded
+        cuts = np.union1d(ends_a, ends_b)  # each stretch between cuts lies in one token of either side
+        links = (ids_a[np.searchsorted(ends_a, cuts)] << 32 | ids_b[np.searchsorted(ends_b, cuts)]).tobytes()
+        shared, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        groups = self.groups(ids_a, ids_b, last_a, last_b)
+        ends = np.cumsum([len(r) for r in raw])
+        a, b, g, c = (np.append(0, np.searchsorted(e, ends, "right")) for e in (ends_a, ends_b, shared, cuts))
+        counts = zip(np.diff(a).tolist(), np.diff(b).tolist(), np.diff(g).tolist())
+        g, c = g.tolist(), (8 * c).tolist()
+        for k, (word, n) in enumerate(zip(words, counts)):
+            yield word, (*n, links[c[k]:c[k + 1]], ";".join(groups[g[k]:g[k + 1]]))
 
     def encode(self, text: str, raw: bytes) -> tuple[np.ndarray, ...] | None:
         """Ids and byte ends of both sides, or nothing if a side loses bytes."""
@@ -108,8 +171,8 @@ class Aligner:
         ids_a, ids_b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
         return ids_a, self.a.ends(ids_a, ends_a), ids_b, self.b.ends(ids_b, ends_b)
 
-    def groups(self, ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
-        """``a1,a2|b1;a3|b2,b3``: ids by group, of which ``last_a`` and ``last_b`` are
+    def groups(self, ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
+        """``a1,a2|b1``: the ids of each group, of which ``last_a`` and ``last_b`` are
         the places of the last tokens."""
         a, b = (list(map(side.names.__getitem__, ids.tolist())) for side, ids in ((self.a, ids_a), (self.b, ids_b)))
         ends = zip((last_a + 1).tolist(), (last_b + 1).tolist())
@@ -117,26 +180,25 @@ class Aligner:
         for j, m in ends:
             parts.append((a[i] if j - i == 1 else ",".join(a[i:j])) + "|" + (b[k] if m - k == 1 else ",".join(b[k:m])))
             i, k = j, m
-        return ";".join(parts)
+        return parts
 
 
 def _block(aligner: Aligner, docs: list[tuple[int | None, str | None]], digest: bool) -> list:
     """A row of the block table."""
     columns = {name: [] for name in _DOC_FIELDS}
     links, rows = [], []
+    some = [text for _, text in docs if text]
+    given = chain.from_iterable(aligner.align(some[at:at + 64]) for at in range(0, len(some), 64))
     for row, (doc_id, text) in enumerate(docs):
-        encoded = aligner.encode(text, b" " + text.encode()) if text else None
+        aligned = next(given) if text else None
         counts, groups = (0, 0, 0, 0), ""
-        if encoded:
-            ids_a, ends_a, ids_b, ends_b = encoded
-            cuts = np.union1d(ends_a, ends_b)  # each stretch between cuts lies in one token of either side
-            links.append(ids_a[np.searchsorted(ends_a, cuts)] << 32 | ids_b[np.searchsorted(ends_b, cuts)])
-            rows.append(np.full(len(cuts), row))
-            shared, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-            groups = aligner.groups(ids_a, ids_b, last_a, last_b)
+        if aligned:
+            *counts, found, groups = aligned
+            links.append(np.frombuffer(found, np.int64))
+            rows.append(np.full(len(links[-1]), row))
+            counts.append(len(links[-1]))
             if digest:
                 groups = hashlib.sha256(groups.encode()).hexdigest()
-            counts = (len(ids_a), len(ids_b), len(shared), len(cuts))
         for name, value in zip(_DOC_FIELDS, (doc_id, *counts, groups)):
             columns[name].append(value)
     table = pa.table({n: pa.array(v, pa.large_string() if n == "groups" else pa.int64()) for n, v in columns.items()})
@@ -163,7 +225,7 @@ def align_tokens(
     """One row per row of ``docs`` (``doc_id``, ``text``): tokens, aligned groups and
     links; ``n_best``, the links whose pair is held by as many documents as any with
     the same A id; ``count_sum``, the documents that hold each link's pair, summed over
-    links; and the ``groups`` as text, or with ``digest`` its SHA-256."""
+    links; and the ``groups`` as text (``a1,a2|b1;a3|b2,b3``), or with ``digest`` its SHA-256."""
     shared = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
