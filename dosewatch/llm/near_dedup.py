@@ -7,12 +7,17 @@ class and are represented by their smallest ``doc_id`` from then on.
 Independent trees branch the classes: each node chooses one or two of the
 documents' minwise tokens, by a hash of its own path, and a document goes to the
 child of each token it has there.  That keeps similar pairs together at any
-depth while others part.  The members of small nodes are all compared.  In a
-larger node, all are compared with the most central one, which is the member that
-the most such nodes share.  If that doesn't link them all, as among texts that
-share a template, the others branch again, until no large node is left.  Members
-that are linked already aren't compared again.  Every candidate pair is confirmed
-on the full sets before it links anything.
+depth while others part.  The members of nodes that are still too large are compared
+with a few of them, its hubs, and branch again, by one token a level, so that the work
+stays in proportion.  Members of such a family part more often, but have more partners
+to stay with.
+
+All members of other nodes are compared by short signatures.  Links are then confirmed
+on the full sets in two steps, so that a large group of copies costs no more than a
+few comparisons for each member.  First each class meets the most similar one of
+those with a smaller id, which joins nearly all.  What is still in different groups,
+but looks similar, is compared fully: as pairs in nodes with few members, and
+within the node in others, where only links that join groups are given out.
 
 Null texts and texts without words have an empty set and are linked with nothing.
 Rows that repeat a document share its component.
@@ -21,8 +26,7 @@ Rows that repeat a document share its component.
 from __future__ import annotations
 
 import hashlib
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -39,9 +43,14 @@ from dosewatch.llm.common import remembered, staged
 TOKENS, TREES, LEVELS = 128, 10, 3
 #: Where a tree starts.
 ROOT = "cast(tree as long) * 7919 + 1"
-#: Largest node whose members are all compared, at first and once it has branched
-#: again: then its members have much in common and part slowly.
-SMALL_NODE, SMALL_FAMILY = 32, 128
+#: Nodes up to this size are compared pair by pair, up to the next one member by
+#: member, and larger ones branch again.
+FEW, MOST = 16, 2048
+#: Members of a larger node that all its others are compared with.
+HUBS = 8
+#: Bits of each token that a signature keeps, and how far the similarity by signatures
+#: may lie below the threshold: more than four standard deviations.
+BITS, SLACK = 2, 0.18
 #: Words that a task remembers the hashes of.
 MEMO_ENTRIES = 200_000
 
@@ -108,42 +117,52 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, set_digest binary, tokens binary")
 
 
-def trees_for(depth: int) -> int:
-    """Trees that a pair of similarity 0.8 escapes as rarely at ``depth`` levels as
-    it escapes TREES at the first LEVELS."""
-    parted, first = 0.0, 0.0
-    for level in range(1, depth + 1):
-        one = 0.2 + 0.8 * parted  # through one token: it differs, or they part below
-        parted = 0.75 * one + 0.25 * one * one
-        if level == LEVELS:
-            first = parted
-    return math.ceil(TREES * math.log(first) / math.log(parted))
+def signature(tokens: np.ndarray) -> np.ndarray:
+    """The lowest BITS of each token in rows of ``tokens``, packed into bytes."""
+    bits = (tokens[:, :, None] >> np.arange(BITS, dtype=np.uint16)) & 1
+    return np.packbits(bits.astype(bool).transpose(0, 2, 1).reshape(len(tokens), -1), axis=1)
 
 
-def branch(nodes: DataFrame) -> DataFrame:
-    """The nodes that each row of ``nodes`` (``node``, ``id``, ``n_shingles``,
-    ``group``, ``tokens``) reaches LEVELS further down."""
+def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The similarity that signatures point to: the share of tokens that agree,
+    without those that agree by chance.  ``a`` and ``b`` hold signatures as 64-bit
+    words in their last axis."""
+    differ = a ^ b
+    words = differ.shape[-1] // BITS
+    either = differ[..., :words]
+    for bit in range(1, BITS):
+        either = either | differ[..., bit * words:(bit + 1) * words]
+    agree = 1 - np.bitwise_count(either).sum(-1, dtype=np.int32) / TOKENS
+    chance = 0.5 ** BITS
+    return ((agree - chance) / (1 - chance)).astype(np.float32)
+
+
+def branch(nodes: DataFrame, spread: bool) -> DataFrame:
+    """The nodes that each row of ``nodes`` (``node``, ``id``, ``tokens``) reaches
+    LEVELS further down, with its signature.  With ``spread``, some nodes choose two
+    tokens."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "<u2").reshape(-1, TOKENS).astype(np.uint64)
+            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "<u2").reshape(-1, TOKENS)
+            signatures = pa.array([s.tobytes() for s in signature(tokens)], pa.binary())
+            tokens = tokens.astype(np.uint64)
             row, node = np.arange(batch.num_rows), batch.column("node").to_numpy().view(np.uint64)
             for _ in range(LEVELS):
                 # One token, or two at every fourth node: 1.25 on average, so
                 # that a pair of similarity 0.8 stays together in one child.
-                twice = np.flatnonzero(_mixed(node + np.uint64(7)) % np.uint64(4) == 0)
+                twice = np.flatnonzero(_mixed(node + np.uint64(7)) % np.uint64(4) == 0) if spread else []
                 second = np.r_[np.zeros(len(node), np.uint64), np.ones(len(twice), np.uint64)]
-                row, node = np.r_[row, row[twice]], np.r_[node, node[twice]]
+                row, node = np.r_[row, row[twice]] if spread else row, np.r_[node, node[twice]] if spread else node
                 choice = _mixed(node + second) % np.uint64(TOKENS)
                 node = _mixed(_mixed(node) ^ (choice << np.uint64(16) | tokens[row, choice.astype(int)]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(node.view(np.int64)), *[batch.column(c).take(pa.array(row)) for c in ("id", "n_shingles", "group")]],
-                names=["node", "id", "n_shingles", "group"])
+                [pa.array(node.view(np.int64)), batch.column("id").take(pa.array(row)), signatures.take(pa.array(row))],
+                names=["node", "id", "signature"])
 
-    return nodes.select("node", "id", "n_shingles", "group", "tokens").mapInArrow(
-        descend, "node long, id long, n_shingles long, group long")
+    return nodes.select("node", "id", "tokens").mapInArrow(descend, "node long, id long, signature binary")
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -177,89 +196,200 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
                   .select("a", "b", "x", "y").mapInArrow(confirm, "a long, b long"), "confirmed-links")
 
 
-def _alike(n: str, other: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar."""
-    return 100 * F.least(n, other) >= percent * F.greatest(n, other)
-
-
-def _undecided(members: DataFrame) -> DataFrame:
-    """The nodes of ``members`` that hold more than one group, with their ``size``."""
-    return (members.groupBy("node").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-            .where("low < high").select("node", "size"))
-
+def _by_node(members: DataFrame, work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``work`` on tables that hold whole nodes of ``members``, sorted by node and id."""
 
-def compare_with_hubs(large: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links between the most central member of each node in ``large`` and the
-    others, and what is left to compare: the other members of nodes that these
-    links don't join, with their new ``group``."""
-    # Members of no group yet go first: the others have been compared with a hub.
-    central = large.groupBy("id").agg(F.count("*").alias("nodes"))
-    hubs = (large.join(central, "id").groupBy("node")
-            .agg(F.max(F.struct((F.col("group") == F.col("id")).alias("single"), "nodes", (-F.col("id")).alias("least"),
-                                F.col("group").alias("hub_group"), F.col("n_shingles").alias("n_hub"))).alias("hub"))
-            .select("node", (-F.col("hub.least")).alias("hub"), "hub.hub_group", "hub.n_hub"))
-    stars = staged(large.join(hubs, "node").where("id != hub")
-                   .withColumns({"a": F.least("id", "hub"), "b": F.greatest("id", "hub")}), "stars")
-    links = confirmed_links(stars.where((F.col("group") != F.col("hub_group")) & _alike("n_shingles", "n_hub", percent))
-                            .select("a", "b").distinct(), sets, percent)
-    rest = staged(stars.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").select(
-        "node", "id", F.when(F.col("linked"), F.col("hub_group")).otherwise(F.col("group")).alias("group")), "compared")
-    return links, rest.join(_undecided(rest).select("node"), "node", "left_semi")
-
-
-def _grouped(rows: DataFrame, links: DataFrame | None) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            node = batch.column("node").to_numpy()
+            first = int(np.searchsorted(node, node[-1]))  # the last node may go on in the next batch
+            if first or (waiting and waiting[-1].column("node")[0].as_py() != node[0]):
+                yield from work(pa.Table.from_batches([*waiting, batch.slice(0, first)]))
+                waiting = []
+            waiting.append(batch.slice(first))
+        if waiting:
+            yield from work(pa.Table.from_batches(waiting))
+
+    # The node's number alone deals the rows: no node holds more than MOST.
+    return members.repartition("node").sortWithinPartitions("node", "id").mapInArrow(run, schema)
+
+
+def _bounds(node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each node's members begin and end."""
+    starts = np.append(0, np.flatnonzero(np.diff(node)) + 1) if len(node) else np.zeros(0, int)
+    return starts, np.append(starts[1:], len(node)) if len(node) else starts
+
+
+def _large(node: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Begin and end of the nodes with more than FEW members."""
+    starts, ends = _bounds(node)
+    large = ends - starts > FEW
+    return zip(starts[large].tolist(), ends[large].tolist())
+
+
+def _close_pairs(node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs within the other nodes, smaller place first."""
+    starts, ends = _bounds(node)
+    small = np.repeat(ends - starts <= FEW, ends - starts)
+    pairs = [np.flatnonzero((node[step:] == node[:-step]) & small[:-step]) for step in range(1, FEW)]
+    return np.concatenate(pairs), np.concatenate([at + step for step, at in enumerate(pairs, 1)])
+
+
+def _words(table: pa.Table | pa.RecordBatch | dict[str, pa.Array]) -> np.ndarray:
+    signatures = table["signature"].to_pylist()
+    return np.frombuffer(b"".join(signatures), np.uint64).reshape(len(signatures), -1)
+
+
+def nearest_before(members: DataFrame, least: float) -> DataFrame:
+    """For each id, the most similar one with a smaller id that shares a node with it, if
+    signatures say that they may be similar: ``a`` < ``b``."""
+
+    def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not len(table):
+            return
+        node, ids, words = table["node"].to_numpy(), table["id"].to_numpy(), _words(table)
+        a, b = _close_pairs(node)
+        like = likeness(words[a], words[b])
+        keep = (like >= least) & (ids[a] != ids[b])  # a path that takes a token twice repeats a member
+        found = [(a[keep], b[keep], like[keep])]
+        for start, end in _large(node):
+            for at in range(start, end, 128):
+                rows = np.arange(at, min(at + 128, end))
+                like = likeness(words[rows, None], words[None, start:rows[-1] + 1])
+                like[ids[None, start:rows[-1] + 1] >= ids[rows, None]] = -1
+                best = like.argmax(1)
+                most = like[np.arange(len(rows)), best]
+                keep = most >= least
+                found.append((start + best[keep], rows[keep], most[keep]))
+        a, b, like = (np.concatenate(x) for x in zip(*found))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(like, pa.float32())], names=["a", "b", "like"])
+
+    pairs = _by_node(members, work, "a long, b long, like float")
+    return pairs.groupBy("b").agg(F.max(F.struct("like", "a")).alias("best")).select("best.a", "b")
+
+
+def still_apart(members: DataFrame, least: float) -> DataFrame:
+    """Pairs in different groups that signatures take for similar: as ``a`` < ``b`` in
+    nodes of few members, and as the ``node`` of either in others."""
+
+    def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not len(table):
+            return
+        node, ids, group, words = *(table[c].to_numpy() for c in ("node", "id", "group")), _words(table)
+        a, b = _close_pairs(node)
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+        keep = likeness(words[a], words[b]) >= least
+        a, b = ids[a[keep]], ids[b[keep]]
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()), pa.array(a), pa.array(b)], names=["node", "a", "b"])
+        for start, end in _large(node):
+            if (group[start:end] == group[start]).all():
+                continue
+            near = np.zeros(end - start, bool)
+            for at in range(start, end, 128):
+                rows = slice(at, min(at + 128, end))
+                like = likeness(words[rows, None], words[None, start:end]) >= least
+                near[rows.start - start:rows.stop - start] = (like & (group[rows, None] != group[None, start:end])).any(1)
+            open_ids = ids[start:end][near]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(open_ids), node[start])), pa.array(open_ids), pa.nulls(len(open_ids), pa.int64())],
+                                             names=["node", "a", "b"])
+
+    return _by_node(members, work, "node long, a long, b long")
+
+
+def links_within(members: DataFrame, percent: int) -> DataFrame:
+    """Links that join the groups of ``members`` (``node``, ``id``, ``group``,
+    ``shingles``) of each node, by comparing full sets."""
+
+    def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        node, ids, group = table["node"].to_numpy(), table["id"].to_numpy(), table["group"].to_numpy()
+        found = []
+        for start, end in zip(*(x.tolist() for x in _bounds(node))):
+            mine, named = group[start:end].copy(), ids[start:end]
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"].slice(start, end - start)]
+            sizes = np.array([len(s) for s in sets])
+            shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(shingles, kind="stable")
+            shingles, owner = shingles[order], owner[order]
+            groups, members = np.unique(mine, return_counts=True)
+            for k in np.flatnonzero(mine != groups[members.argmax()]):
+                # Against all others, by looking up whose sets hold this one's shingles.
+                low, high = np.searchsorted(shingles, sets[k]), np.searchsorted(shingles, sets[k], "right")
+                both = np.bincount(np.concatenate([owner[i:j] for i, j in zip(low, high)]), minlength=len(sets))
+                for other in np.flatnonzero(100 * both >= percent * (sizes + sizes[k] - both)):
+                    if mine[other] != mine[k]:
+                        found.append(sorted((int(named[k]), int(named[other]))))
+                        mine[mine == mine[other]] = mine[k]
+        a, b = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return staged(_by_node(members, work, "a long, b long").distinct(), "links-within")
+
+
+def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
     """``rows`` with the ``group`` of each ``id``: the smallest id that ``links`` reach."""
-    if links is None:
-        return rows.withColumn("group", F.col("id"))
     return rows.join(components(links), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
 
 
-def similar_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a`` < ``b`` that join all similar ``classes`` (``id``, ``n_shingles``, ``tokens``).
-
-    Members of nodes have a ``group``: an id that links join them with, at first
-    their own."""
-    small, links, sets = [], [], []
-
-    def grow(nodes: DataFrame) -> list[DataFrame]:
-        """Adds the small nodes below ``nodes`` and the links of hubs.  Returns the
-        ids that had to branch again, with the ``trees`` that their depth takes."""
-        deep, depth = [], LEVELS
-        while True:
-            members = staged(branch(nodes), "tree-nodes")
-            members = staged(members.join(_undecided(members), "node").distinct(), "shared-nodes")
-            most = SMALL_NODE if depth == LEVELS else SMALL_FAMILY
-            small.append(members.where(F.col("size") <= most).select("node", "id", "n_shingles"))
-            large = members.where(F.col("size") > most)
-            if large.isEmpty():
-                return deep
-            if not sets:  # later large nodes hold no other documents
-                sets.append(shingle_sets(docs, large.select(F.col("id").alias("doc_id")), words))
-            found, rest = compare_with_hubs(large, sets[0], percent)
-            links.append(found)
-            rest = staged(rest, "open-nodes")
-            if rest.isEmpty():
-                return deep
-            depth += LEVELS
-            deep.append(rest.select("id", F.lit(trees_for(depth)).alias("trees")).distinct())
-            nodes = rest.join(classes, "id")
-
-    def joined(frames: list[DataFrame]) -> DataFrame | None:
-        return reduce(DataFrame.unionByName, frames) if frames else None
+def nearest_hub(large: DataFrame, least: float) -> DataFrame:
+    """For each member of ``large`` nodes, the most similar hub of its nodes, if
+    signatures say that they may be similar: ``a`` < ``b``."""
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids, words, hubs = batch.column("id").to_numpy(), _words(batch), batch.column("hubs").flatten()
+            own, other = ids[:, None], hubs.field("id").to_numpy().reshape(len(ids), -1)
+            like = likeness(words[:, None], _words({"signature": hubs.field("signature")}).reshape(*other.shape, -1))
+            like[own == other] = -1
+            best = like.argmax(1)
+            like, other = like[np.arange(len(ids)), best], other[np.arange(len(ids)), best]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(other), pa.array(like, pa.float32())],
+                                             names=["id", "other", "like"]).filter(pa.array(like >= least))
+
+    chosen = [F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("order"), "id", "signature")) for k in range(HUBS)]
+    pairs = (large.join(large.groupBy("node").agg(F.array(*chosen).alias("hubs")), "node").select("id", "signature", "hubs")
+             .mapInArrow(compare, "id long, other long, like float"))
+    best = pairs.groupBy("id").agg(F.max(F.struct("like", "other")).alias("best"))
+    return best.select(F.least("id", "best.other").alias("a"), F.greatest("id", "best.other").alias("b"))
+
+
+def tree_nodes(classes: DataFrame, least: float) -> tuple[DataFrame, list[DataFrame]]:
+    """Members (``node``, ``id``, ``signature``) of nodes with at most MOST of them, and
+    pairs of members of larger nodes with hubs."""
     first = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    deep = joined(grow(_grouped(classes, None).withColumn("tree", first).withColumn("node", F.expr(ROOT))))
-    if deep is not None:  # pairs part more often further down, which more trees make up for
-        more = deep.groupBy("id").agg(F.max("trees").alias("trees")).select("id", F.explode(F.sequence(F.lit(TREES), F.col("trees") - 1)).alias("tree"))
-        grow(_grouped(classes, joined(links)).join(more, "id").withColumn("node", F.expr(ROOT)))
-    # What hubs have joined needs no more comparing.
-    members = _grouped(joined(small), joined(links))
-    other = members.select("node", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("group").alias("group_b"))
-    pairs = staged(members.join(other, "node")
-                   .where((F.col("id") < F.col("b")) & (F.col("group") != F.col("group_b")) & _alike("n_shingles", "n_b", percent))
-                   .select(F.col("id").alias("a"), "b").distinct(), "candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    return joined([*links, confirmed_links(pairs, shingle_sets(docs, ids, words), percent)])
+    members = staged(branch(classes.select("id", "tokens", first.alias("tree")).withColumn("node", F.expr(ROOT)), True), "tree-nodes")
+    done, pairs = [], []
+    while True:
+        large = staged(members.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > MOST).select("node"), "large-nodes")
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, done, members), pairs
+        done.append(members.join(large, "node", "left_anti"))
+        unfinished = staged(members.join(large, "node", "left_semi"), "unfinished-nodes")
+        pairs.append(staged(nearest_hub(unfinished, least), "hub-pairs"))
+        members = staged(branch(unfinished.select("node", "id").distinct().join(classes, "id"), False), "tree-nodes")
+
+
+def similar_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a`` < ``b`` that join all similar ``classes`` (``id``, ``n_shingles``, ``tokens``)."""
+    least = percent / 100 - SLACK
+    members, pairs = tree_nodes(classes, least)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        return confirmed_links(pairs, shingle_sets(docs, ids, words), percent)
+
+    nearest = reduce(DataFrame.unionByName, pairs, nearest_before(members, least)).distinct()
+    links = confirmed(staged(nearest, "nearest"))
+    apart = staged(still_apart(_grouped(members, links), least), "still-apart")
+    links = links.unionByName(confirmed(staged(apart.where("node is null").select("a", "b").distinct(), "candidates")))
+    rest = apart.where("node is not null").select("node", F.col("a").alias("id"))
+    sets = shingle_sets(docs, rest.select(F.col("id").alias("doc_id")), words)
+    return links.unionByName(links_within(_grouped(rest, links).join(sets.withColumnRenamed("doc_id", "id"), "id"), percent))
 
 
 def components(links: DataFrame) -> DataFrame:

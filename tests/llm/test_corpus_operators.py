@@ -132,8 +132,19 @@ def test_near_copies_within_a_large_template_family(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
 
 
-def test_deeper_trees_are_more():
-    assert [near_dedup.trees_for(depth) for depth in (3, 6, 9)] == [10, 16, 22]
+def test_near_copies_in_nodes_that_branch_again(spark, monkeypatch):
+    """A family too large for one node: most texts are near copies of the first."""
+    monkeypatch.setattr(near_dedup, "MOST", 40)
+    rnd = random.Random(12)
+    words = sentence(rnd, 150).split()
+    texts = [" ".join(words)]
+    for k in range(300):
+        copy = list(words)
+        for _ in range(rnd.randint(0, 6)):
+            copy[rnd.randrange(150)] = f"edit{k}"
+        texts.append(" ".join(copy))
+    rows = near_dedup.near_duplicates(docs(spark, texts), words=2).collect()
+    assert {r.component_id for r in rows} == {0}
 
 
 def test_suffix_order():
