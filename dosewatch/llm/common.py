@@ -63,3 +63,12 @@ def chosen(df: DataFrame, rows: int, *per: str) -> DataFrame:
         return df.select("doc_id").orderBy(*order).limit(rows)
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return df.select("doc_id", *per).withColumn("place", place).where(F.col("place") <= rows).select("doc_id")
+
+
+def excerpt(text: str, chars: int, pieces: int = 20) -> Column:
+    """The texts of a column, of which those over ``chars`` characters give that many
+    from ``pieces`` places spread over their whole length.  For fitting models on texts
+    of any length with bounded memory."""
+    step = F.floor(F.length(text) / pieces).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda k: F.substr(F.col(text), k * step + 1, F.lit(chars // pieces)))
+    return F.when(F.length(text) <= chars, F.col(text)).otherwise(F.array_join(parts, " "))

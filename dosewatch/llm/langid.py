@@ -24,14 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dosewatch.llm.common import chosen, remembered
+from dosewatch.llm.common import chosen, excerpt, remembered
 
 UNDETERMINED = "und"
 #: Longest n-gram; characters that stand for a word's start and end.
 ORDER, START, END = 4, "\x02", "\x03"
-#: Labelled documents per language that the models are fitted on, and their
-#: longest text; a further quarter as many set the rejection limits.
-SAMPLE_DOCS, SAMPLE_CHARS = 400, 20_000
+#: Labelled documents per language that the models are fitted on, fewer if there are
+#: more languages than that many documents in all allow; a further quarter as many set
+#: the rejection limits.
+SAMPLE_DOCS, ALL_SAMPLE_DOCS = 400, 20_000
+#: Characters of each that are used; longer texts give some from all over.
+SAMPLE_CHARS = 20_000
 #: Labelled documents that a language needs for a rejection limit.
 FEWEST_DOCS = 5
 #: A text is rejected at this multiple of the highest cross-entropy seen, if it
@@ -192,18 +195,20 @@ class Identifier:
         return names, score, least, empty | far
 
 
-def train(labelled: DataFrame) -> CharacterModels:
+def train(labelled: DataFrame) -> CharacterModels | None:
     """Models learnt from a bounded sample of the rows of ``labelled``
-    (``doc_id``, ``text``, ``lang``) that have a text and a language."""
-    usable = labelled.select("doc_id", "text", "lang").where(
-        F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    ids = chosen(usable.where(F.length("text") > 0), SAMPLE_DOCS + SAMPLE_DOCS // 4, "lang")
-    rows = usable.join(F.broadcast(ids), "doc_id", "left_semi").collect()
+    (``doc_id``, ``text``, ``lang``) that have a text and a language; nothing if there
+    are none."""
+    usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    languages = usable.agg(F.approx_count_distinct("lang")).first()[0] or 1
+    docs = max(1, min(SAMPLE_DOCS, ALL_SAMPLE_DOCS // languages))
+    ids = chosen(usable, docs + docs // 4, "lang")
+    rows = usable.join(F.broadcast(ids), "doc_id", "left_semi").withColumn("text", excerpt("text", SAMPLE_CHARS)).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: r.doc_id):
         texts.setdefault(row.lang, []).append(row.text)
     if not texts:
-        raise ValueError("no document has both a text and a language to learn from")
+        return None
     models = fit_models({lang: [t for k, t in enumerate(ts) if k % 5 or len(ts) < FEWEST_DOCS] for lang, ts in texts.items()})
     limits = []
     for k, lang in enumerate(models.languages):
@@ -217,9 +222,14 @@ def train(labelled: DataFrame) -> CharacterModels:
     return models
 
 
-def identify_languages(docs: DataFrame, models: CharacterModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: CharacterModels | None) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1, how far the language leads),
-    ``cross_entropy`` and ``rejected`` for every row of ``docs``."""
+    ``cross_entropy`` and ``rejected`` for every row of ``docs``.  Without ``models``
+    every language is undetermined, and only texts without letters are rejected."""
+    if models is None:
+        return docs.select(
+            "doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("cross_entropy"),
+            (~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).alias("rejected"))
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,11 +60,14 @@ class WordTokens:
         self._western, self._any = _word_pattern(255), _word_pattern(sys.maxunicode)
         self._memo: dict[str, bytes] = {}
 
-    def _words(self, text: str) -> list[str]:
+    def _words(self, text: str) -> list[str] | None:
+        """The words of ``text``, or nothing if it holds a letter that becomes two in
+        lower case, of different kinds, so that words show only in the whole text."""
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
-            return self._any.findall(unicodedata.normalize("NFC", text))
+            text = unicodedata.normalize("NFC", text)  # which can make that letter out of two
+            return None if "\u0130" in text else self._any.findall(text)
         return self._western.findall(text.lower())
 
     def _encode(self, text: str) -> np.ndarray:
@@ -83,13 +86,14 @@ class WordTokens:
         if len(self._memo) > MEMO_ENTRIES:
             self._memo.clear()
         memo = self._memo
-        # In lower case this letter becomes two characters, of different kinds, so
-        # what a word is shows only in the whole text.
-        whole = {k: self._encode(t).tobytes() for k, t in enumerate(texts) if t and "\u0130" in t}
-        words = [[] if k in whole else self._words(t or "") for k, t in enumerate(texts)]
-        new = list(set().union(*words).difference(memo))
-        memo.update(zip(new, self._encode_new(new), strict=True))
-        return [whole.get(k) or b"".join(map(memo.__getitem__, one)) for k, one in enumerate(words)]
+        parted = [self._words(t or "") for t in texts]
+        new = list(set().union(*[w for w in parted if w is not None]).difference(memo))
+        ids = self._encode_new(new)
+        if len(ids) != len(new):  # a word isn't what the tokenizer takes for one
+            return [self._encode(t or "").tobytes() for t in texts]
+        memo.update(zip(new, ids))
+        return [self._encode(t).tobytes() if words is None else b"".join(map(memo.__getitem__, words))
+                for t, words in zip(texts, parted)]
 
 
 def tokenised_pieces(docs: DataFrame, definition: str, size: int = 2048, closing_id: int = 1) -> DataFrame:

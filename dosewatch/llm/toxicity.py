@@ -23,9 +23,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewatch.llm.common import chosen, remembered
+from dosewatch.llm.common import chosen, excerpt, remembered
 
-#: Labelled documents that are learnt from, and their longest text.
+#: Labelled documents that are learnt from, and characters of each; longer texts give
+#: some from all over.
 SAMPLE_DOCS, SAMPLE_CHARS = 16_000, 20_000
 #: Word beginnings of this many characters, the blank before them included,
 #: make up the dictionaries.
@@ -119,23 +120,25 @@ def fit_detector(texts: list[str], toxic: list[int]) -> Detector:
     return detector
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Detector:
+def train(docs: DataFrame, labels: DataFrame) -> Detector | None:
     """A detector learnt from a bounded sample of the documents that ``labels``
-    (``doc_id``, ``toxic``) covers."""
+    (``doc_id``, ``toxic``) covers; nothing if it covers none."""
     labelled = docs.select("doc_id", "text").join(
         labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
-    usable = labelled.where(F.length("text") <= SAMPLE_CHARS)
+    usable = labelled.where(F.col("text").isNotNull())
     rows = usable.join(F.broadcast(chosen(usable, SAMPLE_DOCS)), "doc_id", "left_semi").select(
-        "doc_id", "text", "toxic").collect()
+        "doc_id", excerpt("text", SAMPLE_CHARS).alias("text"), "toxic").collect()
     rows.sort(key=lambda r: r.doc_id)
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        return None
     return fit_detector([r.text for r in rows], [r.toxic for r in rows])
 
 
-def score_toxicity(docs: DataFrame, detector: Detector) -> DataFrame:
+def score_toxicity(docs: DataFrame, detector: Detector | None) -> DataFrame:
     """``doc_id`` and ``score`` (the probability that a text is toxic) for every
-    row of ``docs``."""
+    row of ``docs``; 0 without a ``detector``."""
+    if detector is None:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(detector)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

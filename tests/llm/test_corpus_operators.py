@@ -281,3 +281,41 @@ def test_nearest_codes_match_brute_force(spark):
         near = sorted((sum((a > 0) != (b > 0) for a, b in zip(v, vectors[i])), j) for j, v in enumerate(vectors))
         assert sorted(got) == near[:3]
     assert code_search.nearest_codes(frame.where("id < 0"), frame.where("id < 0"), 20).count() == 0
+
+
+def test_word_ids_match_the_tokenizer_in_every_script():
+    """Batches of made-up texts in mixed scripts, with letters written as one or as two
+    characters, among them the dotted capital I."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain = Tokenizer.from_str(definition)
+    plain.encode_special_tokens = True
+    tokens = packing.WordTokens(definition)
+    rnd = random.Random(3)
+    letters = ["\u0130", "I\u0307", "i", "I", "\u0307", "e\u0301", "\u00e9", "\u0391", "\u03a3", "\u4e2d", "\u0e01", "\u0ba8\u0bbf",
+               "\U0001f600", "\u200d", "7", "\u0664", "\u00bd", "'s", "'", " ", "  ", "\n", "\u00a0", "\u2028", "\x1c", "-", "_", "\u1e9e", "\ufb01"]
+    for _ in range(60):
+        texts = [None, *["".join(rnd.choices(letters, k=rnd.randrange(1, 12))) for _ in range(20)]]
+        got = [np.frombuffer(b, "<u4").tolist() for b in tokens.encode_batch(texts)]
+        assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_models_learn_from_long_texts_and_from_nothing(spark):
+    """A language and a label that only very long texts have are learnt; without any
+    labelled row nothing is, and that gives a result too."""
+    rnd = random.Random(9)
+    rows = [(i, sentence(rnd, 60, "abcdefgh"), "short") for i in range(30)]
+    rows += [(100 + i, sentence(rnd, 9000, "rstuvwxyz"), "long") for i in range(12)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = langid.train(frame)
+    found = {r.doc_id: r.lang_pred for r in langid.identify_languages(frame, models).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+    nothing = frame.withColumn("lang", F.lit(None).cast("string"))
+    assert langid.train(nothing) is None and langid.train(frame.limit(0)) is None
+    got = langid.identify_languages(frame.unionByName(frame.limit(1).withColumn("text", F.lit("12 3"))), None).collect()
+    assert {r.lang_pred for r in got} == {"und"} and sum(r.rejected for r in got) == 1
+    labels = frame.select("doc_id", F.when(F.col("lang") == "long", 1).otherwise(0).alias("toxic"))
+    scores = toxicity.score_toxicity(frame, toxicity.train(frame, labels)).collect()
+    assert min(r.score for r in scores if r.doc_id >= 100) > max(r.score for r in scores if r.doc_id < 100)
+    assert toxicity.train(frame, labels.limit(0)) is None
+    assert {r.score for r in toxicity.score_toxicity(frame, None).collect()} == {0.0}
