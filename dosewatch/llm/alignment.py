@@ -42,7 +42,7 @@ from dosewatch.llm.common import remembered, staged
 BLOCK_CHARS = 4 << 20
 
 #: Words that a task remembers, and the longest that it does.
-MEMO_ENTRIES, MEMO_CHARS = 250_000, 100
+MEMO_ENTRIES, MEMO_CHARS = 500_000, 100
 
 _DOC_FIELDS = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups")
 _BLOCK = "block string, docs binary, links binary, pairs binary, held binary"

@@ -49,8 +49,8 @@ FEW, MOST = 16, 2048
 #: Members of a larger node that all its others are compared with.
 HUBS = 8
 #: Bits of each token that a signature keeps, and how far the similarity by signatures
-#: may lie below the threshold: more than four standard deviations.
-BITS, SLACK = 2, 0.18
+#: may lie below the threshold: nearly four standard deviations.
+BITS, SLACK = 2, 0.16
 #: Words that a task remembers the hashes of.
 MEMO_ENTRIES = 200_000
 
@@ -175,7 +175,8 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array([shingler(t).tobytes() for t in batch.column("text").to_pylist()], pa.binary())],
                 names=["doc_id", "shingles"])
 
-    return staged(docs.select("doc_id", "text").join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Joined alike at every size: at scale the ids are too many for a broadcast.
+    return staged(docs.select("doc_id", "text").join(ids.distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
 
 
@@ -244,8 +245,8 @@ def _words(table: pa.Table | pa.RecordBatch | dict[str, pa.Array]) -> np.ndarray
 
 
 def nearest_before(members: DataFrame, least: float) -> DataFrame:
-    """For each id, the most similar one with a smaller id that shares a node with it, if
-    signatures say that they may be similar: ``a`` < ``b``."""
+    """For each id (``b``) that signatures take for similar to another one in a node, the
+    most similar one with a smaller id (``a``), NULL if there is only a larger one."""
 
     def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if not len(table):
@@ -254,7 +255,7 @@ def nearest_before(members: DataFrame, least: float) -> DataFrame:
         a, b = _close_pairs(node)
         like = likeness(words[a], words[b])
         keep = (like >= least) & (ids[a] != ids[b])  # a path that takes a token twice repeats a member
-        found = [(a[keep], b[keep], like[keep])]
+        found, partnered = [(a[keep], b[keep], like[keep])], [a[keep]]
         for start, end in _large(node):
             for at in range(start, end, 128):
                 rows = np.arange(at, min(at + 128, end))
@@ -264,8 +265,12 @@ def nearest_before(members: DataFrame, least: float) -> DataFrame:
                 most = like[np.arange(len(rows)), best]
                 keep = most >= least
                 found.append((start + best[keep], rows[keep], most[keep]))
+                partnered.append(start + np.flatnonzero((like >= least).any(0)))
         a, b, like = (np.concatenate(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(like, pa.float32())], names=["a", "b", "like"])
+        alone = np.unique(ids[np.concatenate(partnered)])
+        yield pa.RecordBatch.from_arrays([
+            pa.chunked_array([ids[a], pa.nulls(len(alone), pa.int64())]).combine_chunks(), pa.array(np.append(ids[b], alone)),
+            pa.array(np.append(like, np.full(len(alone), -1, np.float32)), pa.float32())], names=["a", "b", "like"])
 
     pairs = _by_node(members, work, "a long, b long, like float")
     return pairs.groupBy("b").agg(F.max(F.struct("like", "a")).alias("best")).select("best.a", "b")
@@ -379,17 +384,15 @@ def similar_links(docs: DataFrame, classes: DataFrame, words: int, percent: int)
     least = percent / 100 - SLACK
     members, pairs = tree_nodes(classes, least)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-        return confirmed_links(pairs, shingle_sets(docs, ids, words), percent)
-
-    nearest = reduce(DataFrame.unionByName, pairs, nearest_before(members, least)).distinct()
-    links = confirmed(staged(nearest, "nearest"))
+    nearest = staged(reduce(DataFrame.unionByName, pairs, nearest_before(members, least)).distinct(), "nearest")
+    # Whatever is compared from here on is among these.
+    sets = shingle_sets(docs, nearest.select(F.explode(F.array_compact(F.array("a", "b"))).alias("doc_id")), words)
+    links = confirmed_links(nearest.where("a is not null"), sets, percent)
+    members = members.join(sets.select(F.col("doc_id").alias("id")).hint("merge"), "id", "left_semi")
     apart = staged(still_apart(_grouped(members, links), least), "still-apart")
-    links = links.unionByName(confirmed(staged(apart.where("node is null").select("a", "b").distinct(), "candidates")))
-    rest = apart.where("node is not null").select("node", F.col("a").alias("id"))
-    sets = shingle_sets(docs, rest.select(F.col("id").alias("doc_id")), words)
-    return links.unionByName(links_within(_grouped(rest, links).join(sets.withColumnRenamed("doc_id", "id"), "id"), percent))
+    links = links.unionByName(confirmed_links(apart.where("node is null").select("a", "b").distinct(), sets, percent))
+    rest = _grouped(apart.where("node is not null").select("node", F.col("a").alias("id")), links)
+    return links.unionByName(links_within(rest.join(sets.withColumnRenamed("doc_id", "id"), "id"), percent))
 
 
 def components(links: DataFrame) -> DataFrame:
