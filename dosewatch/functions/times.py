@@ -60,6 +60,16 @@ def clock_hours(start: str | Column, end: str | Column) -> Column:
     return (F.datediff(end, start) * 24 + F.hour(end) - F.hour(start)).cast("int")
 
 
+def elapsed_hours(start: str | Column, end: str | Column) -> Column:
+    """Hours that pass from ``start`` to ``end``, with fractions."""
+
+    def seconds(c: str | Column) -> Column:
+        c = col(c)
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c).cast("double")
+
+    return F.datediff(col(end), col(start)) * 24 + (seconds(end) - seconds(start)) / 3600
+
+
 def month_start(c: str | Column) -> Column:
     """Midnight on the first day of the month of ``c``, as ``timestamp_ntz``."""
     return F.trunc(col(c), "month").cast("timestamp_ntz")

@@ -21,6 +21,8 @@ from dosewatch.operators import forms as FM
 from dosewatch.operators import measures as M
 from dosewatch.operators import moves as MV
 from dosewatch.operators import orders as O
+from dosewatch.operators import revisions as R
+from dosewatch.operators import waits as W
 from dosewatch.plans import analyses as A
 from dosewatch.rules import DEFAULT_RULES, Rules
 from dosewatch.sources.files import Sources, read_source, scan_sources
@@ -409,6 +411,56 @@ def report_accuracy(spark: SparkSession, location: str, start: TimeLike = None,
     return CH.report_accuracy(_rows(spark, location, start, end, rules), delays, rules)
 
 
+def dose_worklist(
+    spark: SparkSession, location: str, as_of: TimeLike = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Patients in hospital at ``as_of`` (the latest admission, if not given) still
+    without a first prophylaxis dose, with their ward and deadline."""
+    read = {name: read_source(spark, location, name)
+            for name in ("spells", "form_answers", "med_orders", "administrations", "ward_moves")}
+    if as_of is None:
+        as_of = read["spells"].agg(F.max("admitted_at")).first()[0]
+    return CH.dose_worklist(**read, as_of=as_of, rules=rules)
+
+
+def prophylaxis_coverage(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per spell, days with and without a charted dose once prophylaxis had begun."""
+    return CH.prophylaxis_coverage(
+        read_source(spark, location, "spells"),
+        read_source(spark, location, "med_orders"),
+        read_source(spark, location, "administrations"),
+        rules,
+    )
+
+
+# Waits and revisions ---------------------------------------------------------
+
+
+def late_dose_delays(spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Hours that late first doses waited for the assessment, the order and the dose."""
+    s = _sources(spark, location)
+    return W.late_dose_delays(D.first_dose_rows(s, start, end, rules), s.form_answers, s.med_orders, rules)
+
+
+def expected_late_doses(spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Late first doses per ward against those to expect from how and when its
+    patients were admitted."""
+    return W.expected_late_doses(_rows(spark, location, start, end, rules, keep=("admission_method",)))
+
+
+def form_timeliness(spark: SparkSession, location: str, limit: int = 14) -> DataFrame:
+    """Per month, ward and clinical form, spells with the form charted in time."""
+    s = _sources(spark, location)
+    return W.form_timeliness(s.spells, s.ward_stays, s.form_answers, limit)
+
+
+def report_revisions(
+    spark: SparkSession, location: str, start: TimeLike = None, end: TimeLike = None, days: int = 0, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The spell summary as first reported, ``days`` after each month's end, and now."""
+    return R.report_revisions(_sources(spark, location), start, end, days, rules)
+
+
 # The report ------------------------------------------------------------------
 
 
