@@ -60,9 +60,13 @@ def _record_id(page_id: int) -> str:
     return f"<urn:uuid:{uuid.UUID(int=page_id & (1 << 64) - 1)}>"
 
 
-def _page_id(record_id: str) -> int:
-    value = uuid.UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int
-    return value - (1 << 64) if value >> 63 else value
+def _page_id(record_id: str) -> int | None:
+    """The page that a record id names; None for ids that other writers gave."""
+    try:
+        value = uuid.UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int
+    except ValueError:
+        return None
+    return None if value >> 64 else value - (1 << 64) if value >> 63 else value
 
 
 def build_record(page_id: int, url: str | None, payload: bytes, digest: bytes, refers_to: int | None, date: str) -> bytes:
@@ -86,24 +90,53 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode().split("\r\n")) if k}
 
 
+def _size(headers: dict[str, str]) -> int:
+    length = headers.get("content-length", "")
+    if not length.isdecimal():
+        raise InvalidArchive(f"{headers.get('warc-record-id')}: Content-Length is {length!r}")
+    return int(length)
+
+
 def parse_record(record: bytes) -> tuple:
-    """The fields of RECORD_SCHEMA, after checking lengths and digest."""
+    """The fields of RECORD_SCHEMA, after checking headers, lengths and digest.
+
+    HTTP responses and revisits give the page; what else an archive may hold, such as
+    a ``warcinfo`` or ``request`` record, has its whole block as payload.  A digest
+    that isn't SHA-1, or is of a page sent in chunks, isn't checked."""
     head, found, rest = record.partition(b"\r\n\r\n")
     version, _, lines = head.partition(b"\r\n")
     if not found or not version.startswith(b"WARC/1."):
         raise InvalidArchive(f"not a WARC record: {record[:40]!r}")
     headers = _headers(lines)
-    length = int(headers["content-length"])
+    missing = [h for h in ("warc-record-id", "warc-type", "warc-date") if h not in headers]
+    if missing:
+        raise InvalidArchive(f"{headers.get('warc-record-id')}: no {', '.join(missing)}")
+    name, kind, length = headers["warc-record-id"], headers["warc-type"], _size(headers)
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-        raise InvalidArchive(f"{headers.get('warc-record-id')}: {len(rest) - 4} bytes, not {length}")
-    status, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(_headers(status.partition(b"\r\n")[2])["content-length"])
-    digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:"))
-    if headers["warc-type"] == "response" and (len(payload) != size or hashlib.sha1(payload).digest() != digest):
-        raise InvalidArchive(f"{headers['warc-record-id']}: the payload doesn't match its length or digest")
+        raise InvalidArchive(f"{name}: {len(rest) - 4} bytes, not {length}")
+    payload, sent = rest[:length], {}
+    if kind in ("response", "revisit") and payload.startswith(b"HTTP/"):
+        status, _, payload = payload.partition(b"\r\n\r\n")
+        sent = _headers(status.partition(b"\r\n")[2])
+    size = _size(sent) if "content-length" in sent else len(payload)
+    method, _, code = headers.get("warc-payload-digest", "").partition(":")
+    try:
+        given = base64.b32decode(code).hex() if method == "sha1" else None
+    except ValueError as error:
+        raise InvalidArchive(f"{name}: digest {code!r}") from error
+    digest = given if kind == "revisit" else hashlib.sha1(payload).hexdigest()
+    if kind == "response" and "transfer-encoding" not in sent and (len(payload) != size or given not in (None, digest)):
+        raise InvalidArchive(f"{name}: the payload doesn't match its length or digest")
     refers_to = headers.get("warc-refers-to")
-    return (_page_id(headers["warc-record-id"]), headers.get("warc-target-uri"), headers["warc-type"],
-            None if refers_to is None else _page_id(refers_to), size, digest.hex(), payload)
+    return (_page_id(name), headers.get("warc-target-uri"), kind, None if refers_to is None else _page_id(refers_to),
+            size, digest, payload)
+
+
+def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary in an archive's first frame, which may itself be compressed."""
+    if content[:4] == struct.pack("<I", FRAME_MAGIC):
+        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+    return zstandard.ZstdCompressionDict(content)
 
 
 def read_records(archive: bytes) -> Iterator[bytes]:
@@ -114,18 +147,23 @@ def read_records(archive: bytes) -> Iterator[bytes]:
             raise InvalidArchive(f"cut off at byte {at}")
         magic, size = struct.unpack_from("<II", view, at)
         if magic >> 4 == GAP_MAGIC >> 4:
+            if len(view) - at < 8 + size:
+                raise InvalidArchive(f"cut off at byte {at}")
             if magic == DICTIONARY_MAGIC and not at and size:
-                dictionary = zstandard.ZstdCompressionDict(bytes(view[8:8 + size]))
+                dictionary = _dictionary(bytes(view[8:8 + size]))
             at += 8 + size
             continue
         if magic != FRAME_MAGIC:
             raise InvalidArchive(f"no frame at byte {at}")
         decoder = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
-        parts = []
+        parts, begin = [], at
         while not decoder.eof:
             if at >= len(view):
                 raise InvalidArchive("the last frame is cut off")
-            parts.append(decoder.decompress(view[at:at + STEP]))
+            try:
+                parts.append(decoder.decompress(view[at:at + STEP]))
+            except zstandard.ZstdError as error:
+                raise InvalidArchive(f"damaged frame at byte {begin}") from error
             at = min(at + STEP, len(view))
         at -= len(decoder.unused_data)
         yield b"".join(parts)
@@ -162,7 +200,8 @@ def write_archives(pages: DataFrame, path: str, date: dt.datetime | None = None)
                 out = []
 
     (archive_decisions(pages).mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", GAP.decode("ascii")).text(path))
+     .write.option("maxRecordsPerFile", 0)  # a further file of a task would lack the dictionary
+     .option("lineSep", GAP.decode("ascii")).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -2,8 +2,11 @@
 exact round trips or held-out accuracy."""
 
 import hashlib
+import itertools
 import os
 import random
+import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -213,6 +216,37 @@ def test_damaged_archives_are_refused():
         warc.parse_record(record.replace(b"text", b"tixt"))
 
 
+def test_every_archive_file_has_its_dictionary(spark, scratch):
+    rnd = random.Random(3)
+    pages = spark.createDataFrame([(i, None, sentence(rnd, 1500)) for i in range(60)], "page_id long, url string, html string")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 7)
+    try:
+        assert warc.train_dictionary(pages)
+        warc.write_archives(pages, f"{scratch}/archives")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert {r.page_id for r in warc.read_archives(spark, f"{scratch}/archives").collect()} == set(range(60))
+
+
+def test_archives_of_other_writers():
+    """A compressed dictionary, a record about the archive, ids of other kinds and a
+    digest by another method."""
+    rnd = random.Random(4)
+    dictionary = zstandard.train_dictionary(2000, [sentence(rnd, 40).encode() for _ in range(200)])
+    about = (b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:ffffffff-0000-4000-8000-000000000001>\r\n"
+             b"WARC-Date: 2024-01-01T00:00:00Z\r\nContent-Length: 9\r\n\r\nsoftware:\r\n\r\n")
+    page = about.replace(b"warcinfo", b"response\r\nWARC-Payload-Digest: md5:00").replace(b"software:", b"HTTP/1.1 200 OK\r\n\r\npage").replace(b": 9", b": 23")
+    packed = zstandard.compress(dictionary.as_bytes())
+    compress = zstandard.ZstdCompressor(dict_data=dictionary).compress
+    archive = struct.pack("<II", warc.DICTIONARY_MAGIC, len(packed)) + packed + compress(about) + compress(page)
+    found = [warc.parse_record(r) for r in warc.read_records(archive)]
+    assert found == [(None, None, kind, None, len(body), hashlib.sha1(body).hexdigest(), body)
+                     for kind, body in (("warcinfo", b"software:"), ("response", b"page"))]
+    for header in (b"WARC-Type", b"WARC-Record-ID", b"WARC-Date", b"Content-Length"):
+        with pytest.raises(warc.InvalidArchive):
+            warc.parse_record(about.replace(header, b"X"))
+
+
 def test_languages_are_told_apart(spark):
     rnd = random.Random(5)
     alphabets = {"aa": "abcde", "bb": "defgh"}
@@ -268,6 +302,51 @@ def test_many_combinations_crowd_out_no_other(spark):
     assert set(found) == {(frozenset([f"path:{k}"]), "block") for k in range(10)} | {(frozenset(["path:news"]), "allow")}
 
 
+def brute_force_verdicts(judged, asked):
+    """The verdict of the surest set of up to three tokens, counted for all sets."""
+    total, counts = len(judged), {}
+    for tokens, verdict in judged:
+        for size in (1, 2, 3):
+            for part in itertools.combinations(sorted(set(tokens)), size):
+                counts.setdefault(part, Counter())[verdict] += 1
+    sure = {}
+    for part, seen in counts.items():
+        verdict, n = seen.most_common(1)[0]
+        if n >= url_rules.SUPPORT * total and n >= url_rules.CONFIDENCE * seen.total():
+            sure[part] = (n / seen.total(), n, verdict)
+
+    def decide(tokens):
+        fits = [rule for part, rule in sure.items() if set(part) <= set(tokens)]
+        best = max((rule[:2] for rule in fits), default=None)
+        return {rule[2] for rule in fits if rule[:2] == best}  # several if equally sure ones disagree
+
+    return [decide(tokens) for tokens in asked]
+
+
+def test_combinations_match_brute_force(spark):
+    rnd = random.Random(21)
+    judged = [(rnd.sample("abcdefg", rnd.randint(1, 3)), rnd.choice(["allow", "block"])) for _ in range(60)]
+    judged += [(["p", "q", "r"][:rnd.randint(2, 3)], "block" if rnd.random() < 0.9 else "allow") for _ in range(40)]
+    asked = [list(t) for n in (1, 2, 3) for t in itertools.combinations("abcdefgpqr", n)]
+    found = url_rules.learn_combinations(spark.createDataFrame(judged, "tokens array<string>, verdict string"))
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(asked)], "i int, tokens array<string>").select(
+        "i", url_rules.combination_verdict(F.col("tokens"), found).alias("verdict")).orderBy("i").collect()
+    for tokens, row, want in zip(asked, got, brute_force_verdicts(judged, asked)):
+        assert row.verdict in (want or {None}), tokens
+
+
+def test_long_common_paths(spark):
+    """Pages that share a path of 18 parts and have both verdicts don't make a
+    combination of every set of the parts."""
+    path = "/".join(f"part{k}" for k in range(18))
+    urls = [f"http://s.com/{path}/{'good' if i % 3 else 'bad'}/{i}" for i in range(30)]
+    urls += [f"http://other.net/part7/bad/{i}" for i in range(2)] + ["http://other.net/part7/x", "http://other.net/good"]
+    rules = [url_rules.UrlRule("allow", f"s.com/{path}/good/"), url_rules.UrlRule("block", f"s.com/{path}/bad/")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = [r.verdict for r in url_rules.judge_urls(pages, rules).orderBy("page_id").collect()]
+    assert got == ["allow" if i % 3 else "block" for i in range(30)] + ["block", "block", "allow", "allow"]
+
+
 def test_nearest_codes_match_brute_force(spark):
     rnd = random.Random(8)
     vectors = [[rnd.uniform(-1, 1) for _ in range(20)] for _ in range(60)]
