@@ -216,11 +216,12 @@ def _flag_known(df: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame
     """Add ``name``: whether ``df[key]`` is among ``ids``.
 
     The unknown keys are found by comparing the distinct keys of both sides
-    (one row per key, so no hot key survives), and rows are then flagged by
-    joining to that short list, which adaptive execution broadcasts if it is
-    small and otherwise shuffles, splitting skewed keys."""
+    (one row per key, so no hot key survives) and stored, and rows are then
+    flagged by joining to that short list.  Spark knows the size of what is stored,
+    so it broadcasts a small list without shuffling the rows first."""
     keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
-    unknown = keys.join(ids.select(key).distinct(), key, "left_anti").withColumn(name, F.lit(False))
+    unknown = keys.join(ids.select(key).distinct(), key, "left_anti")
+    unknown = stored_once(unknown, "unknown-ids").withColumn(name, F.lit(False))
     return df.join(unknown, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(True)))
 
 
@@ -244,41 +245,40 @@ def quarantine_rows(sources: Sources) -> dict[str, DataFrame]:
     return out
 
 
-def _expand(df: DataFrame, times: str) -> DataFrame:
-    """Each row repeated ``times`` times."""
-    return df.withColumn("_n", F.explode(F.array_repeat(F.lit(1), F.col(times).cast("int")))).drop("_n")
+CLEAN, SET_ASIDE = "clean", "quarantine"
+
+
+def _with_reason(name: str) -> T.StructType:
+    return T.StructType([*SOURCE_SCHEMAS[name].fields, T.StructField("reason", T.StringType())])
 
 
 def quarantine_bad_rows(spark: SparkSession, sources: Sources, store: str) -> DataFrame:
     """Set aside rows that cannot be used, with a reason, write clean and
     quarantined rows per table, and count quarantined rows per table and
-    reason.  Of exact copies of a usable row, one stays clean."""
-    counts = []
+    reason.  Of exact copies of a usable row, one stays clean.
+
+    Both kinds of rows of a table are the two parts of one stored table, so each
+    source is compared and written once, and the counts are taken from what is stored."""
+    result = None
     for name, rows in quarantine_rows(sources).items():
-        cols = [c for c in rows.columns if c not in ("copies", "reason")]
-        clean = _expand(rows.filter(F.col("reason").isNull()).withColumn("copies", F.lit(1)), "copies").select(*cols)
-        bad = rows.withColumn("reason", F.coalesce("reason", F.lit(REPEAT))).withColumn(
-            "copies", F.when(F.col("reason") == REPEAT, F.col("copies") - 1).otherwise(F.col("copies"))
-        ).filter(F.col("copies") > 0)
-        PartTable(spark, f"{store}/clean/{name}").replace(clean)
-        PartTable(spark, f"{store}/quarantine/{name}").replace(_expand(bad, "copies").select(*cols, "reason"))
-        counts.append(
-            bad.groupBy("reason").agg(F.sum("copies").cast("long").alias("rows"))
-            .select(F.lit(name).alias("source_table"), "reason", "rows")
-        )
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
+        times = F.col("copies").cast("int")
+        reasons = F.when(F.col("reason").isNotNull(), F.array_repeat("reason", times)).otherwise(
+            F.concat(F.array(F.lit(None).cast("string")), F.array_repeat(F.lit(REPEAT), times - 1)))
+        arrived = rows.withColumn("reason", F.explode(reasons)).select(*_with_reason(name).fieldNames())
+        part = F.when(F.col("reason").isNull(), CLEAN).otherwise(SET_ASIDE)
+        PartTable(spark, f"{store}/{name}").replace(arrived, part, [CLEAN, SET_ASIDE], gather=False)
+        counts = read_quarantine(spark, store, name).groupBy(F.lit(name).alias("source_table"), "reason").agg(
+            F.count(F.lit(1)).alias("rows"))
+        result = counts if result is None else result.unionByName(counts)
     return result
 
 
 def read_quarantine(spark: SparkSession, store: str, name: str) -> DataFrame:
-    schema = T.StructType(list(SOURCE_SCHEMAS[name].fields) + [T.StructField("reason", T.StringType())])
-    return PartTable(spark, f"{store}/quarantine/{name}").read(schema)
+    return PartTable(spark, f"{store}/{name}").read(_with_reason(name), [SET_ASIDE])
 
 
 def read_clean(spark: SparkSession, store: str, name: str) -> DataFrame:
-    return PartTable(spark, f"{store}/clean/{name}").read(SOURCE_SCHEMAS[name])
+    return PartTable(spark, f"{store}/{name}").read(SOURCE_SCHEMAS[name], [CLEAN])
 
 
 # Publishing the report rows ----------------------------------------------------------------

@@ -99,16 +99,21 @@ class PartTable:
         return dict(map(tuple, latest.collect()))  # a row per part
 
     def replace(self, df: DataFrame, part: str | Column = WHOLE, parts: list[str] | None = None,
-                mark: str | None = None) -> None:
+                mark: str | None = None, gather: bool = True) -> None:
         """Replace the listed ``parts`` by the rows of ``df``, which ``part`` deals to
         them; a part without rows becomes empty.  Without ``parts``, ``df`` is the
-        whole table."""
+        whole table.
+
+        Rows of a part are gathered first, so that many parts don't make many small
+        files.  A single part, or a few without ``gather``, is written from where its
+        rows are."""
         run = uuid.uuid4().hex
         parts = [WHOLE] if parts is None else parts
         if parts:
             dealt = df.withColumns({"part": F.lit(part) if isinstance(part, str) else part, "run": F.lit(run)})
-            # Files of a sensible size, whatever the number of parts and their sizes.
-            dealt.hint("rebalance", F.col("part")).write.partitionBy("part", "run").mode("append").parquet(f"{self.path}/rows")
+            if gather and not isinstance(part, str):
+                dealt = dealt.hint("rebalance", F.col("part"))
+            dealt.write.partitionBy("part", "run").mode("append").parquet(f"{self.path}/rows")
         self._publish([(p, run) for p in parts] or [(None, run)], mark)
 
     def set_mark(self, mark: str) -> None:

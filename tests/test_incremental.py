@@ -107,6 +107,26 @@ def test_quarantine_keeps_every_row(spark, scratch):
         assert both.count() == source.count() and both.exceptAll(source).isEmpty()
 
 
+def test_quarantine_writes_each_source_once(spark, scratch):
+    """Without comparing or moving the rows again for the clean rows, the others and the counts."""
+    full = scan_sources(spark, LOC)
+    plan = quarantine_bad_rows(spark, full, scratch)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan" in line]
+    assert len(scans) == 5 and all(scratch in line and "ReadSchema: struct<reason:string>" in line for line in scans)
+    assert "Join" not in plan
+
+
+def test_one_part_is_written_from_all_its_tasks(spark, scratch):
+    """Also where adaptive execution is off, as it can be in streams."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 1000, numPartitions=4)
+    table = PartTable(session, scratch)
+    table.replace(rows, "7", ["7"])
+    stored = table.read(rows.schema)
+    assert stored.count() == 1000 and stored.select(F.input_file_name()).distinct().count() == 4
+
+
 def test_late_arrival_report_counts_by_arrival_day(spark):
     """Made-up rows: an answer exactly 24 hours old on arrival is on time, one
     second more is late, a row without an event time is untimed, a row with no
