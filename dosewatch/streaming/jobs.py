@@ -204,6 +204,14 @@ def streaming_breach_alerts(
 # Live compliance counts -------------------------------------------------------------------
 
 LIVE_TABLES = ("spells", "ward_stays", "form_answers", "med_orders")
+#: A landed row has the fields of its own table, and the others are null.
+LANDED = T.StructType([T.StructField(t, SOURCE_SCHEMAS[t]) for t in LIVE_TABLES])
+
+
+def landed_rows(landing: PartTable, table: str, batches: list[int] | None = None) -> DataFrame:
+    """The rows of ``table`` that landed, or those of some ``batches``."""
+    parts = [p for p in landing.parts() if p.startswith(f"{table}-")] if batches is None else [f"{table}-{b}" for b in batches]
+    return landing.read(LANDED, parts).select(f"{table}.*")
 
 
 def streaming_compliance_counts(
@@ -216,11 +224,11 @@ def streaming_compliance_counts(
 ) -> DataFrame:
     """Keep the spell-level summary current as spells, ward rows, answers and
     orders arrive.  The four feeds form one tagged stream; each batch lands
-    its rows (as a partition named by the batch, so a replay rewrites the
-    same partition) and recomputes only the first doses of the admission
+    its rows in one pass (as a part per table named by the batch, so a replay
+    rewrites the same parts) and recomputes only the first doses of the admission
     months of the spells it names, from everything landed so far.  The period
     applies to what is returned, not to what is kept."""
-    landing = {t: PartTable(spark, f"{store}/landing/{t}") for t in LIVE_TABLES}
+    landing = PartTable(spark, f"{store}/landing")
     first_doses = PartTable(spark, f"{store}/first-doses")
     empty = {t: F.lit(None).cast(SOURCE_SCHEMAS[t]) for t in LIVE_TABLES}
     tagged = None
@@ -230,16 +238,15 @@ def streaming_compliance_counts(
         tagged = s if tagged is None else tagged.unionByName(s)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        table = F.coalesce(*[F.when(F.col(t).isNotNull(), t) for t in LIVE_TABLES])
+        landing.replace(batch, F.concat(table, F.lit(f"-{batch_id}")), [f"{t}-{batch_id}" for t in LIVE_TABLES], gather=False)
         touched = None
         for t in LIVE_TABLES:
-            rows = batch.filter(F.col(t).isNotNull()).select(f"{t}.*")
-            landing[t].replace(rows, str(batch_id), [str(batch_id)])
-            ids = rows.select("spell_id")
+            ids = landed_rows(landing, t, [batch_id]).select("spell_id")
             touched = ids if touched is None else touched.unionByName(ids)
         landed = Sources(
             patients=spark.createDataFrame([], SOURCE_SCHEMAS["patients"]),
-            **{t: landing[t].read(SOURCE_SCHEMAS[t]) for t in LIVE_TABLES},
+            **{t: landed_rows(landing, t) for t in LIVE_TABLES},
         )
         months = _months_of(
             landed.spells.join(touched.distinct(), "spell_id", "left_semi").select(F.trunc("admitted_at", "month").alias("month"))
@@ -249,7 +256,6 @@ def streaming_compliance_counts(
             replace_months(first_doses, rows, months, str(batch_id))
         else:
             first_doses.set_mark(str(batch_id))
-        batch.unpersist()
 
     _run(tagged, f"{store}/checkpoint", _exactly_once(first_doses, apply), output_mode="append")
     return compliance_summary_of(first_doses.read(SPELL_FIRST_DOSE).filter(within("admitted_at", start, end)))

@@ -7,8 +7,10 @@ import duckdb
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from dosewatch import jobs
 from dosewatch.reference_sql import reference_sql
-from dosewatch.streaming.jobs import streaming_breach_alerts, streaming_first_dose, streaming_form_dedup
+from dosewatch.streaming.jobs import (
+    streaming_breach_alerts, streaming_compliance_counts, streaming_first_dose, streaming_form_dedup)
 from helpers import Case, as_rows, build
 
 
@@ -71,3 +73,21 @@ def test_alerts_appear_when_due(spark, scratch):
     cases[2].dose("09:00:00")
     build(spark, [cases[2]]).med_orders.coalesce(1).write.mode("append").parquet(f"{scratch}/feed/med_orders.parquet")
     assert alerts(None) == {late}
+
+
+def test_live_counts_follow_late_rows_without_caching_the_feed(spark, scratch, monkeypatch):
+    """A batch can be far larger than what one task should hold."""
+    loc, store = f"{scratch}/feed", f"{scratch}/store"
+    for name in ("spells", "ward_stays", "form_answers", "med_orders"):
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        late = F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == 0
+        rows.filter(~late).write.parquet(f"{loc}/{name}.parquet")
+        rows.filter(late).write.parquet(f"{scratch}/late/{name}.parquet")
+    cached = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df) or df)
+    streaming_compliance_counts(spark, loc, store)
+    for name in ("spells", "ward_stays", "form_answers", "med_orders"):
+        spark.read.parquet(f"{scratch}/late/{name}.parquet").write.mode("append").parquet(f"{loc}/{name}.parquet")
+    got = streaming_compliance_counts(spark, loc, store).toPandas()
+    expected = jobs.spell_compliance_summary(spark, data_dir("sf0.001"), store=f"{scratch}/batch").toPandas()
+    assert len(got) and as_rows(got) == as_rows(expected[list(got.columns)]) and not cached
