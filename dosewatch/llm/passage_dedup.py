@@ -39,10 +39,11 @@ LENGTH, ANCHOR = 50, 24
 #: Each string has its anchor and at least so many bytes before and after it, for
 #: one of these: 0 to 5 before and so 21 or more after, 6 to 12 before, and so on.
 AROUND = ((0, 21), (6, 14), (13, 7), (20, 0))
-#: Text whose pieces one task matches, and text that is suffix-sorted at a time.
-MATCH_BYTES, SORT_BYTES = 1 << 25, 1 << 16
-#: Text that is scanned for anchors at a time.
-SCAN_BYTES = 1 << 20
+#: Text whose pieces one task matches, and text that is suffix-sorted at a time: what
+#: fits into a processor's cache is sorted fastest.
+MATCH_BYTES, SORT_BYTES = 1 << 24, 1 << 14
+#: Text that is scanned for anchors at a time, which takes some 100 times as much memory.
+SCAN_BYTES = 1 << 17
 
 _ENTRY = np.dtype([("anchor", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("size", "u1"),
                    ("inset", "u1")])  # where the anchor is in the piece
@@ -142,8 +143,8 @@ def find_pieces(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     """The pieces of ``texts``, as entries with their anchor and a digest of the piece."""
     sizes = np.array([len(t) for t in texts])
     joined = np.frombuffer(b"".join(texts), np.uint8)
-    begins = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(texts)), sizes)
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
     found = []
     for low in range(0, max(len(joined) - LENGTH + 1, 0), SCAN_BYTES):
         block = joined[low:low + SCAN_BYTES + LENGTH - 1]
@@ -159,7 +160,9 @@ def find_pieces(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
         least = (hashes & ~bits) | np.arange(len(hashes), dtype=np.uint64)
         for step in (1, 2, 4, 8, 11):  # 27 anchors begin in each string
             least = np.minimum(least[:-step], least[step:])
-        inside = np.flatnonzero(owner[low:low + len(least)] == owner[low + LENGTH - 1:low + LENGTH - 1 + len(least)])
+        a, b = np.searchsorted(ends, (low, low + len(block) - 1), "right")
+        owner = np.repeat(np.arange(a, b + 1), np.diff(np.r_[low, np.minimum(ends[a:b + 1], low + len(block))]))
+        inside = np.flatnonzero(owner[:len(least)] == owner[LENGTH - 1:])
         if not len(inside):
             continue
         place = (least[inside] & bits).astype(np.int64)
@@ -171,7 +174,7 @@ def find_pieces(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
             digest = _mixed(digest + hashes[start + np.minimum(offset, size - ANCHOR)])
         entries = np.empty(len(new), _ENTRY)
         entries["anchor"], entries["digest"] = hashes[place[new]], digest >> np.uint64(16)  # zero bytes compress well
-        doc = owner[low + start]
+        doc = owner[start]
         entries["doc"], entries["start"] = ids[doc], low + start - begins[doc]
         entries["size"] = size
         entries["inset"] = place[new] - inside[new]
@@ -211,7 +214,7 @@ def _packed(entries: np.ndarray) -> bytes:
     return zstandard.compress(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes(), 1)
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
+def _unpacked(packed: bytes | pa.Buffer) -> np.ndarray:
     columns = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_ENTRY.itemsize, -1)
     return np.ascontiguousarray(columns.T).view(_ENTRY)[:, 0]
 
@@ -267,8 +270,8 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in batches:
-            for settled, packed in zip(batch.column("settled").to_pylist(), batch.column("entries").to_pylist()):
-                entries = _unpacked(packed)
+            for settled, packed in zip(batch.column("settled").to_pylist(), batch.column("entries")):
+                entries = _unpacked(packed.as_buffer())
                 if settled:
                     yield _spans(entries, False)
                 else:
@@ -279,7 +282,7 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
             yield _spans(_contested(first), True)
 
     return (docs.select("doc_id", "text").mapInArrow(deal, "bucket long, settled boolean, entries binary")
-            .repartition(buckets, "bucket").mapInArrow(match, "doc_id long, start long, stop long, anchor long, inset int"))
+            .repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(match, "doc_id long, start long, stop long, anchor long, inset int"))
 
 
 def shared_strings(text: bytes, ends: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -191,6 +192,30 @@ def test_every_occurrence_of_a_passage_goes(spark):
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == without_repeats(texts)
 
 
+def test_scanning_for_anchors_takes_little_memory():
+    """However much text there is, besides what is found."""
+    rnd = np.random.default_rng(4)
+    texts = [bytes(rnd.integers(97, 123, size, np.uint8)) for size in (3_000_000, 20, 0, 1_000_000, 70)]
+    tracemalloc.start()
+    found = passage_dedup.find_pieces(texts, np.arange(len(texts)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 50e6
+    assert {i: int(found["start"][found["doc"] == i].min()) for i in set(found["doc"].tolist())} == {0: 0, 3: 0, 4: 0}
+    last = found["start"] + found["size"]
+    assert {i: int(last[found["doc"] == i].max()) for i in (0, 3, 4)} == {0: 3_000_000, 3: 1_000_000, 4: 70}
+
+
+def test_each_task_matches_one_share_of_the_anchors(spark):
+    """So that no task has to hold several shares at once."""
+    rnd = random.Random(11)
+    shared = [sentence(rnd, 9) for _ in range(200)]
+    texts = [f"{sentence(rnd, 9)} {part} {sentence(rnd, 9)}" for part in shared * 2]
+    found = passage_dedup.repeated_pieces(docs(spark, texts)).where("anchor is not null")
+    shares = found.select(F.spark_partition_id().alias("task"), F.expr("pmod(anchor, 8)").alias("share")).distinct().collect()
+    assert len(shares) == len({r.task for r in shares}) == 8
+
+
 def test_archives_round_trip(spark, scratch):
     html = [None, "", "short", "short", "é" * 600, "é" * 600, "é" * 600, *[f"<p>{k}</p>" * 200 for k in range(40)]]
     pages = spark.createDataFrame([(i, f"http://a.example/ {i}" if i else None, h) for i, h in enumerate(html)],
